@@ -59,7 +59,8 @@ def forecast_from_indices(seasonality: DataFrame, keys: list[str], horizon=12,
     ``seasonality`` carries ``month``, ``seasonal_index``, ``slope``,
     ``intercept`` and the series end (``last_t``, ``last_year``,
     ``last_month``).  Returns ``(*keys, t, year, month, trend,
-    seasonal_index, forecast, *carry)``; the forecast is not clamped at zero.
+    seasonal_index, forecast, step, *carry)`` where ``step`` counts months
+    after the series end; the forecast is not clamped at zero.
     """
     h = _horizon(horizon)
     first_step = (F.pmod(F.col("month") - F.col("last_month") - 1, F.lit(12)) + 1).cast("int")
@@ -71,7 +72,8 @@ def forecast_from_indices(seasonality: DataFrame, keys: list[str], horizon=12,
     trend = F.col("slope") * t + F.col("intercept")
     return rows.select(*keys, t.alias("t"), year.alias("year"), "month",
                        trend.alias("trend"), "seasonal_index",
-                       (trend * F.col("seasonal_index")).alias("forecast"), *carry)
+                       (trend * F.col("seasonal_index")).alias("forecast"),
+                       F.col("_h").cast("int").alias("step"), *carry)
 
 
 def check_percentages(pessimistic_pct: int, optimistic_pct: int) -> None:
