@@ -12,14 +12,15 @@ from salescast.sources import invoice_feed as feed
 from salescast.sources.tables import read_table
 
 
-def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.kept_lines(read_table(spark, data_dir, "invoice_lines"))
+def _kept(spark: SparkSession, data_dir: str, *fields: str, first_loaded: bool = False) -> DataFrame:
+    lines = read_table(spark, data_dir, "invoice_lines")
+    return feed.kept_lines(lines, fields or ("invoice_ts", "net_amount", "product_id"), first_loaded)
 
 
 def latest_line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current version of every line with version and copy counts."""
     lines = read_table(spark, data_dir, "invoice_lines")
-    return feed.latest_versions(lines, ("net_amount",)).select(
+    return feed.latest_versions(lines, ("net_amount",), stats=True).select(
         "line_id", "loaded_ts", "net_amount", "first_loaded_ts", "n_versions", "n_rows")
 
 
@@ -47,13 +48,13 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlet_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.outlet_series(_kept(spark, data_dir)).select(
+    return feed.outlet_series(_kept(spark, data_dir, "outlet_id")).select(
         "outlet_id", "year", "month", "t", "sales", "n_lines")
 
 
 def channel_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     outlets = read_table(spark, data_dir, "outlets")
-    return feed.channel_series(_kept(spark, data_dir), outlets).select(
+    return feed.channel_series(_kept(spark, data_dir, "outlet_id"), outlets).select(
         "channel", "year", "month", "t", "sales", "n_lines")
 
 
@@ -81,7 +82,7 @@ def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     Late and total amounts come out of one aggregation, so the share needs
     no join back to the monthly table.
     """
-    kept = _kept(spark, data_dir).withColumn("_late", feed.late_flag())
+    kept = _kept(spark, data_dir, "product_id", first_loaded=True).withColumn("_late", feed.late_flag())
     by_product = (kept.groupBy("product_id", "t")
                   .agg(F.sum("net_amount").alias("amount_sum"),
                        F.sum(F.when(F.col("_late"), F.col("net_amount"))).alias("late_sum"),

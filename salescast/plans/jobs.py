@@ -94,7 +94,8 @@ def run_invoice_line_ingest(spark: SparkSession, data_dir: str, out_dir: str) ->
     """
     feed = read_table(spark, data_dir, "invoice_lines")
     products = read_table(spark, data_dir, "products")
-    kept = invoice_feed.kept_lines(feed)
+    kept = invoice_feed.kept_lines(feed, ("invoice_id", "invoice_ts", "outlet_id", "product_id", "quantity",
+                                          "net_amount"))
     clean = (kept.join(invoice_feed.product_family(products), "product_id", "left")
              .select("line_id", "invoice_id", "invoice_ts", "loaded_ts", "outlet_id", "product_id",
                      "quantity", "net_amount", "family", "t"))

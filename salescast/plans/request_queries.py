@@ -110,5 +110,5 @@ def scenario_request_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every valid request once with its scope, horizon and percentages."""
     requests = read_table(spark, data_dir, "scenario_requests")
     checked = validate_requests(requests, _targets(spark, data_dir))
-    kept = feed.kept_lines(read_table(spark, data_dir, "invoice_lines"))
+    kept = feed.kept_lines(read_table(spark, data_dir, "invoice_lines"), ("product_id", "outlet_id"))
     return answer_requests(checked.filter("valid"), kept, read_table(spark, data_dir, "products"))

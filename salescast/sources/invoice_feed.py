@@ -28,20 +28,26 @@ LINE_FIELDS = ("invoice_id", "invoice_ts", "outlet_id", "product_id", "quantity"
                "unit_price", "net_amount", "line_note")
 
 
-def latest_versions(feed: DataFrame, fields=LINE_FIELDS) -> DataFrame:
-    """One row per ``line_id``: its current version plus version statistics.
-
-    Columns: ``line_id, loaded_ts, <fields>, first_loaded_ts, n_versions,
-    n_rows``.  Identical copies share ``loaded_ts`` and count once as a
-    version.
+def latest_versions(feed: DataFrame, fields=LINE_FIELDS, stats: bool = False,
+                    first_loaded: bool = False) -> DataFrame:
+    """One row per ``line_id``: ``loaded_ts`` and ``fields`` of its current version.
+
+    Each field is taken with ``max_by(field, loaded_ts)``: identical copies
+    share ``loaded_ts``, so ties are harmless, and a null value of the
+    current version stays null.  Only the requested fields are read, and for
+    numeric and time fields the aggregation is hash-based with partial
+    aggregation before the shuffle.  With ``stats`` the row also carries
+    ``first_loaded_ts``, ``n_versions`` (distinct load times) and ``n_rows``;
+    ``first_loaded`` adds only ``first_loaded_ts``.
     """
-    latest = F.max(F.struct(F.col("loaded_ts"), *[F.col(c) for c in fields]))
-    return (feed.groupBy("line_id")
-            .agg(latest.alias("_v"),
-                 F.min("loaded_ts").alias("first_loaded_ts"),
-                 F.size(F.collect_set("loaded_ts")).cast("bigint").alias("n_versions"),
-                 F.count(F.lit(1)).alias("n_rows"))
-            .select("line_id", "_v.*", "first_loaded_ts", "n_versions", "n_rows"))
+    aggs = [F.max("loaded_ts").alias("loaded_ts")]
+    aggs += [F.max_by(c, "loaded_ts").alias(c) for c in fields]
+    if stats or first_loaded:
+        aggs.append(F.min("loaded_ts").alias("first_loaded_ts"))
+    if stats:
+        aggs += [F.size(F.collect_set("loaded_ts")).cast("bigint").alias("n_versions"),
+                 F.count(F.lit(1)).alias("n_rows")]
+    return feed.groupBy("line_id").agg(*aggs)
 
 
 def invalid_reason() -> F.Column:
@@ -49,11 +55,15 @@ def invalid_reason() -> F.Column:
             .when(F.col("net_amount").isNull(), F.lit("missing_amount")))
 
 
-def kept_lines(feed: DataFrame, fields=LINE_FIELDS) -> DataFrame:
-    """Current versions that can be placed in a month and valued, with ``t``."""
+def kept_lines(feed: DataFrame, fields=("invoice_ts", "net_amount", "product_id"),
+               first_loaded: bool = False) -> DataFrame:
+    """Current versions that can be placed in a month and valued, with
+    ``year``, ``month`` and ``t``.  ``fields`` must include ``invoice_ts``
+    and ``net_amount``; ``first_loaded`` adds the line's first load time."""
     year, month = utc_year_month("invoice_ts")
-    return (latest_versions(feed, fields)
-            .filter(F.col("invoice_ts").isNotNull() & F.col("net_amount").isNotNull())
+    wanted = tuple(dict.fromkeys(("invoice_ts", "net_amount", *fields)))
+    latest = latest_versions(feed, wanted, first_loaded=first_loaded)
+    return (latest.filter(F.col("invoice_ts").isNotNull() & F.col("net_amount").isNotNull())
             .withColumn("year", year).withColumn("month", month)
             .withColumn("t", period_index("year", "month", ORIGIN_YEAR)))
 
