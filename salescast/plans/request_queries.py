@@ -70,23 +70,22 @@ def scenario_request_validation(spark: SparkSession, data_dir: str) -> DataFrame
 def scope_series(kept: DataFrame, products: DataFrame, wanted: DataFrame) -> DataFrame:
     """Monthly series keyed by ``(scope, target)`` for the requested scopes only.
 
-    Kept lines are aggregated once by product, outlet and month; the global,
-    family and outlet series are all re-aggregations of that table, and a
-    semi-join keeps only scopes that some valid request asks for.
+    Kept lines are aggregated once by product, outlet and month.  Each of
+    those rows then counts towards three scopes (global, its family, its
+    outlet) - the same as grouping sets - and one more aggregation yields
+    every scope series, so the feed is read and shuffled once.  A semi-join
+    keeps only scopes that some valid request asks for.
     """
     base = feed.line_totals(kept, ["product_id", "outlet_id"])
-    fam = feed.product_family(products)
-    with_family = base.join(fam, "product_id", "left")
-    glob = regroup_totals(with_family.withColumn("scope", F.lit("global"))
-                          .withColumn("target", F.lit("")), ["scope", "target"])
-    family = regroup_totals(with_family.filter(F.col("family").isNotNull())
-                            .withColumn("scope", F.lit("family")).withColumn("target", F.col("family")),
-                            ["scope", "target"])
-    outlet = regroup_totals(with_family.filter(F.col("outlet_id").isNotNull())
-                            .withColumn("scope", F.lit("outlet"))
-                            .withColumn("target", F.col("outlet_id").cast("string")), ["scope", "target"])
-    totals = glob.unionByName(family).unionByName(outlet)
-    totals = totals.join(wanted, ["scope", "target"], "left_semi")
+    with_family = base.join(feed.product_family(products), "product_id", "left")
+    scopes = F.array(
+        F.struct(F.lit("global").alias("scope"), F.lit("").alias("target")),
+        F.struct(F.lit("family").alias("scope"), F.col("family").alias("target")),
+        F.struct(F.lit("outlet").alias("scope"), F.col("outlet_id").cast("string").alias("target")))
+    spread = (with_family.select("year", "month", "t", "amount_sum", "n_lines", F.inline(scopes))
+              .filter(F.col("target").isNotNull()))
+    totals = regroup_totals(spread, ["scope", "target"]).join(
+        wanted.select("scope", "target"), ["scope", "target"], "left_semi")
     return to_series(totals, ["scope", "target"]).join(wanted, ["scope", "target"])
 
 
