@@ -26,8 +26,10 @@ FIRST_ORIGIN, LAST_ORIGIN = 48, 59
 
 def as_of_series(lines: DataFrame, products: DataFrame, first: int = FIRST_ORIGIN,
                  last: int = LAST_ORIGIN) -> DataFrame:
-    versions = (lines.select("line_id", "loaded_ts", "invoice_ts", "net_amount", "product_id")
-                .repartition("line_id").dropDuplicates(["line_id", "loaded_ts"]))
+    # Copies are dropped first (aggregated map-side), so the per-line window
+    # only ever sees distinct versions.
+    versions = (lines.groupBy("line_id", "loaded_ts")
+                .agg(*[F.first(c).alias(c) for c in ("invoice_ts", "net_amount", "product_id")]))
     nxt = F.lead("loaded_ts").over(Window.partitionBy("line_id").orderBy("loaded_ts"))
     ly, lm = utc_year_month("loaded_ts")
     ny, nm = utc_year_month("_next")

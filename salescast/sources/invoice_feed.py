@@ -36,17 +36,25 @@ def latest_versions(feed: DataFrame, fields=LINE_FIELDS, stats: bool = False,
     share ``loaded_ts``, so ties are harmless, and a null value of the
     current version stays null.  Only the requested fields are read, and for
     numeric and time fields the aggregation is hash-based with partial
-    aggregation before the shuffle.  With ``stats`` the row also carries
-    ``first_loaded_ts``, ``n_versions`` (distinct load times) and ``n_rows``;
-    ``first_loaded`` adds only ``first_loaded_ts``.
+    aggregation before the shuffle.  ``first_loaded`` adds the line's first
+    load time.  With ``stats`` the row also carries ``first_loaded_ts``,
+    ``n_versions`` (distinct load times) and ``n_rows``: copies are first
+    counted per ``(line_id, loaded_ts)``, so even a version delivered
+    millions of times is reduced map-side before anything is grouped by line.
     """
+    if stats:
+        versions = (feed.groupBy("line_id", "loaded_ts")
+                    .agg(*[F.first(c).alias(c) for c in fields], F.count(F.lit(1)).alias("_copies")))
+        return (versions.groupBy("line_id")
+                .agg(F.max("loaded_ts").alias("loaded_ts"),
+                     *[F.max_by(c, "loaded_ts").alias(c) for c in fields],
+                     F.min("loaded_ts").alias("first_loaded_ts"),
+                     F.count(F.lit(1)).alias("n_versions"),
+                     F.sum("_copies").cast("bigint").alias("n_rows")))
     aggs = [F.max("loaded_ts").alias("loaded_ts")]
     aggs += [F.max_by(c, "loaded_ts").alias(c) for c in fields]
-    if stats or first_loaded:
+    if first_loaded:
         aggs.append(F.min("loaded_ts").alias("first_loaded_ts"))
-    if stats:
-        aggs += [F.size(F.collect_set("loaded_ts")).cast("bigint").alias("n_versions"),
-                 F.count(F.lit(1)).alias("n_rows")]
     return feed.groupBy("line_id").agg(*aggs)
 
 

@@ -8,9 +8,9 @@ from batch to batch in the report's progress log, so the result does not
 depend on how the stream is cut and a restart neither loses nor recounts.
 
 Within a batch the running maximum is computed without a global sort: the
-maximum invoice time per load instant is folded per UTC load day (one
-small row per day, a bounded set) and then within each day ordered by load
-time, partitioned by day.
+distinct load instants are cut into slices of equal size at quantile
+boundaries, folded within each slice, and joined up through the maxima of
+earlier slices (one row per slice).
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescast.functions.calendar import period_index, utc_date, utc_year_month
+from salescast.functions.calendar import period_index, utc_year_month
 from salescast.sources.invoice_feed import ORIGIN_YEAR
 from salescast.streaming.sources import stream_table
 
@@ -29,20 +29,37 @@ PROGRESS = "batch_id bigint, max_invoice_ts timestamp, result_dir string"
 RESULT = "t int, n_late_rows bigint, late_sum decimal(28,2)"
 
 
-def late_rows(batch: DataFrame, carried_max, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+def late_rows(batch: DataFrame, carried_max, delay_seconds: int = DELAY_SECONDS,
+              ranges: int | None = None) -> DataFrame:
     """Rows of ``batch`` that are too late, given the maximum invoice time of
-    all earlier batches (``carried_max``: timestamp or None)."""
-    instants = batch.groupBy("loaded_ts").agg(F.max("invoice_ts").alias("m"))
-    instants = instants.withColumn("day", utc_date("loaded_ts"))
-    days = instants.groupBy("day").agg(F.max("m").alias("day_max"))
-    before_day = F.max("day_max").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
-    days = days.withColumn("prev_days", before_day).select("day", "prev_days")
-    within = F.max("m").over(Window.partitionBy("day").orderBy("loaded_ts")
+    all earlier batches (``carried_max``: timestamp or None).
+
+    The running maximum over load instants is computed in ``ranges`` slices
+    of equal size: slice boundaries are quantiles of the load instants (a
+    bounded list of ``ranges - 1`` numbers), each slice folds its own
+    instants in order, and a prefix over the slice maxima (one row per
+    slice) joins them up.  No slice is hot, whatever the load pattern.
+    """
+    spark = batch.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    instants = (batch.groupBy("loaded_ts").agg(F.max("invoice_ts").alias("m"))
+                .withColumn("_us", F.unix_micros("loaded_ts")))
+    if n > 1:
+        qs = [i / n for i in range(1, n)]
+        bounds = instants.agg(F.percentile_approx("_us", qs, 10_000)).first()[0] or []
+        cuts = F.array(*[F.lit(int(b)) for b in sorted(set(bounds))]) if bounds else F.array().cast("array<bigint>")
+        instants = instants.withColumn("_slice", F.size(F.filter(cuts, lambda b: b < F.col("_us"))))
+    else:
+        instants = instants.withColumn("_slice", F.lit(0))
+    slices = instants.groupBy("_slice").agg(F.max("m").alias("slice_max"))
+    earlier_slices = F.max("slice_max").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
+    slices = slices.withColumn("prev_slices", earlier_slices).select("_slice", "prev_slices")
+    within = F.max("m").over(Window.partitionBy("_slice").orderBy("loaded_ts")
                              .rowsBetween(Window.unboundedPreceding, -1))
     carried = F.lit(carried_max).cast("timestamp") if carried_max is not None else F.lit(None).cast("timestamp")
-    marks = (instants.withColumn("prev_same_day", within)
-             .join(F.broadcast(days), "day")
-             .select("loaded_ts", F.greatest("prev_same_day", "prev_days", carried).alias("prev_max")))
+    marks = (instants.withColumn("prev_same_slice", within)
+             .join(F.broadcast(slices), "_slice")
+             .select("loaded_ts", F.greatest("prev_same_slice", "prev_slices", carried).alias("prev_max")))
     limit = F.col("prev_max") - F.make_dt_interval(secs=F.lit(delay_seconds))
     return (batch.join(marks, "loaded_ts")
             .filter(F.col("invoice_ts").isNotNull() & F.col("prev_max").isNotNull()
