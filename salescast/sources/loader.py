@@ -68,10 +68,32 @@ def load_sales(upload_lines: DataFrame | None = None, binary_files: DataFrame |
     return out.select(*OUTPUT)
 
 
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    """Every file below ``path``, including files inside dataset folders."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            .select("path", "content"))
+
+
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Cleaned monthly rows of every CSV file under ``path`` (a folder or glob).
+
+    Files are read whole as binary (one upload is one small file) and split
+    into lines, so each file's own header decides its column order.
+    """
+    listing = _listing(spark, path)
+    return csv_sales(csv_uploads.lines_from_text_files(listing))
+
+
+def read_sales_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """Cleaned monthly rows of the global sales sheet of every workbook under ``path``."""
+    return workbook_sales(workbooks.read_workbook_files(spark, path))
+
+
 def load_sales_files(spark: SparkSession, path: str) -> DataFrame:
     """Read every file under ``path``: ``.parquet`` as tables, ``.csv`` as text,
-    anything else as a workbook."""
-    listing = spark.read.format("binaryFile").load(path).select("path", "content")
+    anything else as a workbook.  Only the Parquet file names reach the
+    driver, to open them as one table."""
+    listing = _listing(spark, path)
     parquet_names = [r.path for r in listing.filter(F.col("path").endswith(".parquet"))
                      .select("path").collect()]
     parquet = spark.read.parquet(*parquet_names) if parquet_names else None

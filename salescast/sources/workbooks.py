@@ -212,5 +212,5 @@ def failures(decoded: DataFrame) -> DataFrame:
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """A folder or glob of ``.xlsx`` files as a binary-file listing."""
-    return (spark.read.format("binaryFile").load(path)
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
             .select("path", F.col("modificationTime").alias("modified_at"), "length", "content"))
