@@ -23,9 +23,9 @@ def linear_fit(series: DataFrame, keys: list[str], value: str = "sales") -> Data
 def with_linear_trend(df: DataFrame, keys: list[str], value: str = "sales") -> DataFrame:
     """Attach the series' ``slope``, ``intercept`` and ``trend_ols`` to each row."""
     w = by_series(keys)
-    return (df.withColumn("slope", F.regr_slope(value, "t").over(w))
-            .withColumn("intercept", F.regr_intercept(value, "t").over(w))
-            .withColumn("trend_ols", F.col("slope") * F.col("t") + F.col("intercept")))
+    fitted = df.select("*", F.regr_slope(value, "t").over(w).alias("slope"),
+                       F.regr_intercept(value, "t").over(w).alias("intercept"))
+    return fitted.withColumn("trend_ols", F.col("slope") * F.col("t") + F.col("intercept"))
 
 
 def with_moving_average(df: DataFrame, keys: list[str], window: int = 12,

@@ -29,7 +29,7 @@ from salescast.operators.forecast import forecast_from_indices, with_scenarios
 from salescast.operators.outliers import flag_outliers, repair_outliers, with_month_stats, with_outlier_rank
 from salescast.operators.seasonality import with_seasonal_indices, with_seasonal_ratio
 from salescast.operators.smoothing import with_ses_fit, with_ses_fitted
-from salescast.operators.trend import with_linear_trend, with_moving_average
+from salescast.operators.trend import with_moving_average
 
 SERIES_LEVEL = ("n", "slope", "intercept", "last_t", "last_year", "last_month")
 
@@ -51,11 +51,12 @@ def analyse(series: DataFrame, keys: list[str], outliers: int = 2, window: int =
     df = with_month_stats(base, keys)
     df = flag_outliers(with_outlier_rank(df, keys), keys, outliers)
     df = repair_outliers(df)
-    df = (df.withColumn("n", F.count(F.lit(1)).over(w))
-          .withColumn("last_t", F.max("t").over(w))
-          .withColumn("last_year", F.max_by("year", "t").over(w))
-          .withColumn("last_month", F.max_by("month", "t").over(w)))
-    df = with_linear_trend(df, keys)
+    df = df.select("*", F.count(F.lit(1)).over(w).alias("n"), F.max("t").over(w).alias("last_t"),
+                   F.max_by("year", "t").over(w).alias("last_year"),
+                   F.max_by("month", "t").over(w).alias("last_month"),
+                   F.regr_slope("sales", "t").over(w).alias("slope"),
+                   F.regr_intercept("sales", "t").over(w).alias("intercept"))
+    df = df.withColumn("trend_ols", F.col("slope") * F.col("t") + F.col("intercept"))
     df = with_moving_average(df, keys, window)
     df = with_seasonal_indices(with_seasonal_ratio(df), keys)
     methods = METHODS
@@ -66,9 +67,9 @@ def analyse(series: DataFrame, keys: list[str], outliers: int = 2, window: int =
     else:
         methods = tuple(m for m in METHODS if m[0] != "ses")
     if scores:
-        for name, fitted, _ in methods:
-            df = (df.withColumn(f"mape_{name}", mape("sales", fitted, w))
-                  .withColumn(f"n_{name}", n_scored("sales", fitted, w)))
+        df = df.select("*", *[c for name, fitted, _ in methods
+                              for c in (mape("sales", fitted, w).alias(f"mape_{name}"),
+                                        n_scored("sales", fitted, w).alias(f"n_{name}"))])
     return df
 
 

@@ -1,7 +1,10 @@
-"""Every query with an equivalent SQL statement agrees with DuckDB at sf0.01."""
+"""Every query with an equivalent SQL statement agrees with DuckDB, at sf0.01
+and on the small copy of the tables with nulls, repeats and odd keys."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from salescast.plans import equivalent_sql as sql
@@ -10,6 +13,7 @@ from salescast.plans import feed_queries as feq
 from salescast.plans import request_queries as rq
 from salescast.plans import series_queries as sq
 from tests.compare import assert_same_rows, duck
+from tests.conftest import data_root
 
 CASES = [
     ("family_monthly_sales", feq.family_monthly_sales, sql.FAMILY_MONTHLY_SALES_SQL, ["family", "t"]),
@@ -57,14 +61,22 @@ CASES = [
 ]
 
 
+FOLDERS = ["sf0.01", "odd"]
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def connections():
+    return {}
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,query,statement,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql(spark, sf001, con, name, query, statement, key):
-    df = query(spark, sf001)
+def test_matches_sql(spark, connections, folder, name, query, statement, key):
+    data_dir = f"{data_root()}/{folder}"
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} folder")
+    con = connections.setdefault(folder, duck(data_dir))
+    df = query(spark, data_dir)
     rel = con.sql(statement)
     assert df.columns == rel.columns, f"{name}: columns {df.columns} vs {rel.columns}"
     assert_same_rows(df.collect(), rel.fetchall(), rel.columns, key, rel=1e-9, abs_=1e-9)
