@@ -360,3 +360,48 @@ WITH req AS (
   FROM norm
 )
 SELECT request_id, reason IS NULL AS valid, reason FROM checked"""
+
+# -- checks on forecasts -----------------------------------------------------------------
+
+HOLDOUT_BACKTEST_SQL = _with(
+    FAMILY_SERIES_CTE.replace("series AS", "full_series AS"),
+    """
+series AS (
+  SELECT s.family, s.year, s.month, s.t, s.sales
+  FROM full_series s JOIN (SELECT family, max(t) AS last_t FROM full_series GROUP BY family) m
+    ON s.family IS NOT DISTINCT FROM m.family
+  WHERE s.t <= m.last_t - 12
+)""",
+    pipeline_cte(["family"]),
+    """
+scored AS (
+  SELECT f.family, f.forecast, a.sales AS actual,
+         a.sales IS NOT NULL AND a.sales <> 0 AND f.forecast IS NOT NULL AS ok
+  FROM forecast f LEFT JOIN full_series a ON f.family IS NOT DISTINCT FROM a.family AND f.t = a.t
+)""") + """
+SELECT tr.family, count(s.ok) FILTER (WHERE s.ok) AS n_scored,
+       100 * avg(abs((s.actual - s.forecast) / s.actual)) FILTER (WHERE s.ok) AS mape,
+       avg(s.forecast - s.actual) FILTER (WHERE s.ok) AS bias
+FROM (SELECT DISTINCT family FROM series) tr
+LEFT JOIN scored s ON tr.family IS NOT DISTINCT FROM s.family
+GROUP BY tr.family"""
+
+DEGENERATE_SERIES_REPORT_SQL = _with(OUTLET_SERIES_CTE, pipeline_cte(["outlet_id"]), """
+hist AS (SELECT outlet_id, count(*) AS n_months, count(DISTINCT t) AS n_t FROM series GROUP BY outlet_id),
+fut AS (SELECT outlet_id, count(*) AS n_rows, count(forecast) AS n_forecast FROM forecast GROUP BY outlet_id)""") + """
+SELECT h.outlet_id, h.n_months, COALESCE(f.n_forecast, 0) AS n_forecast,
+       CASE WHEN h.n_t < 2 THEN 'too_short' WHEN COALESCE(f.n_rows, 0) < 12 THEN 'missing_months'
+            ELSE 'null_values' END AS reason
+FROM hist h LEFT JOIN fut f ON h.outlet_id IS NOT DISTINCT FROM f.outlet_id
+WHERE COALESCE(f.n_forecast, 0) < 12"""
+
+SCENARIO_DISPLAY_SQL = FAMILY_PIPELINE + """,
+band AS (SELECT family, t, year, month, forecast * 0.9 AS p, forecast AS c, forecast * 1.1 AS o FROM forecast)
+SELECT family, t,
+       list_extract(['Jan', 'Fév', 'Mar', 'Avr', 'Mai', 'Jun', 'Jul', 'Aoû', 'Sep', 'Oct', 'Nov', 'Déc'], month)
+         || ' ' || lpad(CAST(year AS VARCHAR), 4, '0') AS month_label,
+       printf('%.1f kMAD', round(p, 1) + 0.0) AS pessimistic_text,
+       printf('%.1f kMAD', round(c, 1) + 0.0) AS central_text,
+       printf('%.1f kMAD', round(o, 1) + 0.0) AS optimistic_text,
+       -10 AS pessimistic_pct, 10 AS optimistic_pct
+FROM band"""

@@ -58,6 +58,9 @@ CASES = [
     ("part_type_forecast", sq.part_type_forecast, sql.PART_TYPE_FORECAST_SQL, ["p_type", "t"]),
     ("scenario_request_validation", rq.scenario_request_validation, sql.SCENARIO_REQUEST_VALIDATION_SQL,
      ["request_id"]),
+    ("holdout_backtest", fq.holdout_backtest, sql.HOLDOUT_BACKTEST_SQL, ["family"]),
+    ("degenerate_series_report", sq.degenerate_series_report, sql.DEGENERATE_SERIES_REPORT_SQL, ["outlet_id"]),
+    ("scenario_display", fq.scenario_display, sql.SCENARIO_DISPLAY_SQL, ["family", "t"]),
 ]
 
 
