@@ -18,7 +18,7 @@ from salescast.functions.calendar import month_label
 from salescast.operators import accuracy as acc
 from salescast.operators import report
 from salescast.plans import family_queries, request_queries, upload_queries
-from salescast.plans.forecasting import Forecast, seasonality_rows
+from salescast.plans.forecasting import Forecast, forecast_series, seasonality_rows
 from salescast.operators.forecast import forecast_from_indices, with_scenarios
 from salescast.session import work_dir
 from salescast.sources import csv_uploads, invoice_feed, sinks, workbooks
@@ -158,11 +158,20 @@ def scenario_request_validation(spark: SparkSession, data_dir: str) -> DataFrame
 # -- uploads --------------------------------------------------------------------
 
 def run_workbook_forecast(spark: SparkSession, data_dir: str, out_dir: str, family: bool = False) -> str:
-    """Forecast every workbook (or workbook and family) and write the tables."""
+    """Forecast every workbook (or workbook and family) and write the tables.
+
+    Workbooks are decoded once into the run folder; the list of rejected
+    workbooks and the series both come from that written table.
+    """
     sheet = workbooks.FAMILY_SHEET if family else workbooks.GLOBAL_SHEET
     run_id, run_dir = sinks.new_run_dir(out_dir)
-    sinks.write_table(upload_queries.unreadable_workbooks(spark, data_dir, sheet), f"{run_dir}/rejected")
-    run = materialise(spark, upload_queries.workbook_forecast(spark, data_dir, family), f"{run_dir}/_analysis")
+    sinks.write_table(workbooks.decode_sheets(read_table(spark, data_dir, "workbook_files"), sheet),
+                      f"{run_dir}/_decoded")
+    decoded = spark.read.parquet(f"{run_dir}/_decoded")
+    sinks.write_table(workbooks.failures(decoded), f"{run_dir}/rejected")
+    keys = ["path", "family"] if family else ["path"]
+    series = upload_queries.workbook_series_from(workbooks.typed_rows(decoded, with_family=family), keys)
+    run = materialise(spark, forecast_series(series, keys), f"{run_dir}/_analysis")
     forecast = run.forecast.select(*run.keys, "t", "month", "trend", "seasonal_index", "forecast")
     for name, df in result_tables(run, forecast).items():
         sinks.write_table(df, f"{run_dir}/{name}")
@@ -184,10 +193,18 @@ def family_workbook_forecast_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_csv_upload_forecast(spark: SparkSession, data_dir: str, out_dir: str,
                             pessimistic_pct: int = -10, optimistic_pct: int = 10) -> str:
+    """Forecast every uploaded CSV file with scenarios and write the tables.
+
+    The uploads are parsed once into the run folder; rejected files and the
+    clean series both come from that written table.
+    """
     run_id, run_dir = sinks.new_run_dir(out_dir)
     uploads = read_table(spark, data_dir, "upload_lines")
-    sinks.write_table(csv_uploads.rejected_uploads(csv_uploads.parse_uploads(uploads)), f"{run_dir}/rejected")
-    run = materialise(spark, upload_queries.upload_forecast(spark, data_dir), f"{run_dir}/_analysis")
+    sinks.write_table(csv_uploads.parse_uploads(uploads), f"{run_dir}/_parsed")
+    parsed = spark.read.parquet(f"{run_dir}/_parsed")
+    sinks.write_table(csv_uploads.rejected_uploads(parsed), f"{run_dir}/rejected")
+    series = csv_uploads.clean_uploads(parsed)
+    run = materialise(spark, forecast_series(series, ["file_name"]), f"{run_dir}/_analysis")
     band = with_scenarios(run.forecast, pessimistic_pct, optimistic_pct)
     forecast = band.select("file_name", "t", month_label("month", "year").alias("month_label"),
                            "pessimistic", "forecast", "optimistic")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from salescast.operators import report
 from salescast.plans.forecasting import forecast_series
@@ -84,21 +83,21 @@ def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
                              binary_files=_workbooks(spark, data_dir))
 
 
-def workbook_series(spark: SparkSession, data_dir: str, family: bool = False) -> DataFrame:
-    """Complete workbook rows as series keyed by path (and family).
+def workbook_series_from(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Complete workbook rows as series keyed by ``keys``; a series holding
+    two rows for one period is rejected as a whole (found by aggregation,
+    then removed with an anti-join, so no series is gathered whole)."""
+    rows = rows.dropna(subset=["year", "month", "t", "sales"])
+    clashes = (rows.groupBy(*keys, "t").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+               .select(*keys).distinct())
+    cond = [rows[k].eqNullSafe(clashes[k]) for k in keys]
+    return rows.join(clashes, cond, "left_anti").drop("row_number")
+
 
-    A series holding two rows for one period is rejected as a whole.
-    """
+def workbook_series(spark: SparkSession, data_dir: str, family: bool = False) -> DataFrame:
     if family:
-        rows = workbook_family_ingest(spark, data_dir)
-        keys = ["path", "family"]
-    else:
-        rows = workbook_ingest(spark, data_dir)
-        keys = ["path"]
-    rows = rows.dropna(subset=["year", "month", "t", "sales"])
-    per_t = F.count(F.lit(1)).over(Window.partitionBy(*keys, "t"))
-    clash = F.max(per_t).over(Window.partitionBy(*keys))
-    return rows.withColumn("_clash", clash).filter(F.col("_clash") == 1).drop("_clash", "row_number")
+        return workbook_series_from(workbook_family_ingest(spark, data_dir), ["path", "family"])
+    return workbook_series_from(workbook_ingest(spark, data_dir), ["path"])
 
 
 def workbook_forecast(spark: SparkSession, data_dir: str, family: bool = False):

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from salescast.sources import csv_uploads, workbooks
 
@@ -31,8 +30,9 @@ def workbook_sales(files: DataFrame) -> DataFrame:
     """Complete rows of readable workbooks; a workbook repeating a period is rejected."""
     rows = workbooks.typed_rows(workbooks.decode_sheets(files)).dropna(
         subset=["year", "month", "t", "sales"])
-    clash = F.max(F.count(F.lit(1)).over(Window.partitionBy("path", "t"))).over(Window.partitionBy("path"))
-    return (rows.withColumn("_clash", clash).filter(F.col("_clash") == 1)
+    clashes = (rows.groupBy("path", "t").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+               .select("path").distinct())
+    return (rows.join(clashes, "path", "left_anti")
             .select(F.col("path").alias("source"), F.lit("xlsx").alias("format"),
                     "year", "month", "t", "sales"))
 
