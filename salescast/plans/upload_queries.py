@@ -50,6 +50,18 @@ def rolling_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("file_name", "t", "year", "month", "month_label", "forecast")
 
 
+def upload_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample error of the three trends for every uploaded file, as the
+    upload page shows them side by side (one row per file and method)."""
+    return upload_forecast(spark, data_dir).accuracy.select("file_name", "method", "mape", "n_scored")
+
+
+def upload_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repaired monthly sales of every uploaded file with the three trend columns."""
+    return report.history_table(upload_forecast(spark, data_dir).history, ["file_name"]).select(
+        "file_name", *report.HISTORY_COLUMNS)
+
+
 def csv_upload_forecast(spark: SparkSession, data_dir: str, pessimistic_pct: int = -10,
                         optimistic_pct: int = 10) -> DataFrame:
     rows = report.with_month_label(upload_forecast(spark, data_dir).scenarios(pessimistic_pct, optimistic_pct))
