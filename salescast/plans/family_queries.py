@@ -116,12 +116,12 @@ def smoothing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return _history(spark, data_dir, "first").select("family", "t", "sales", "trend_ses")
 
 
-def smoothing_reference_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothing_fitted_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothing with the start level fitted together with the weight, the
-    default of the common statistics library the original tool relied on.
+    usual default of statistics packages when no start is given.
 
     Returns the fitted values with the weight and start level used, so the
-    smoothing trend column can be compared with that tool's output.
+    smoothing trend column can be compared with such a package's output.
     """
     df = _history(spark, data_dir, "estimated")
     return df.select("family", "t", "sales", "alpha", "level0", "trend_ses")

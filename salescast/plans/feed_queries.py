@@ -114,7 +114,7 @@ def orphan_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def family_code_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's normalised family and whether the family list knows it.
 
-    The family list is a fixed, small reference table, so it is broadcast.
+    The family list is a fixed, small lookup table, so it is broadcast.
     """
     products = read_table(spark, data_dir, "products")
     families = read_table(spark, data_dir, "product_families").select(

@@ -29,7 +29,7 @@ RULES = ("bad_scope", "bad_scope_value", "bad_method", "bad_pessimistic", "bad_o
 def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ``(scope, target)`` pairs: family codes and outlet ids as text.
 
-    Both lists are reference tables (families are fixed; outlets are one row
+    Both lists are lookup tables (families are fixed; outlets are one row
     per trading point), so the check is an ordinary left join.
     """
     families = read_table(spark, data_dir, "product_families").select(
