@@ -38,22 +38,19 @@ def n_scored(actual, fitted, over=None) -> Column:
     return (count if over is None else count.over(over)).cast("bigint")
 
 
-def score_columns(actual: str = "sales", methods=METHODS) -> list[Column]:
-    """Aggregates ``mape_<m>`` and ``n_<m>`` for every method."""
+def score_columns(actual: str = "sales", methods=METHODS, over=None) -> list[Column]:
+    """Aggregates ``mape_<m>`` and ``n_<m>`` for every method (over a window
+    when ``over`` is given)."""
     cols = []
     for name, fitted, _ in methods:
-        cols.append(mape(actual, fitted).alias(f"mape_{name}"))
-        cols.append(n_scored(actual, fitted).alias(f"n_{name}"))
+        cols.append(mape(actual, fitted, over).alias(f"mape_{name}"))
+        cols.append(n_scored(actual, fitted, over).alias(f"n_{name}"))
     return cols
 
 
 def with_scores(df: DataFrame, keys: list[str], actual: str = "sales", methods=METHODS) -> DataFrame:
-    """Row-level form: every row carries its series' scores."""
-    w = by_series(keys)
-    for name, fitted, _ in methods:
-        df = (df.withColumn(f"mape_{name}", mape(actual, fitted, w))
-              .withColumn(f"n_{name}", n_scored(actual, fitted, w)))
-    return df
+    """Row-level form: every row carries its series' scores (one window)."""
+    return df.select("*", *score_columns(actual, methods, by_series(keys)))
 
 
 def best_of(methods=METHODS) -> tuple[Column, Column]:

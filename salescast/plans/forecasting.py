@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.operators._windows import by_series
-from salescast.operators.accuracy import METHODS, best_of, compare_methods, mape, n_scored
+from salescast.operators.accuracy import METHODS, best_of, compare_methods, with_scores
 from salescast.operators.forecast import forecast_from_indices, with_scenarios
 from salescast.operators.outliers import flag_outliers, repair_outliers, with_month_stats, with_outlier_rank
 from salescast.operators.seasonality import with_seasonal_indices, with_seasonal_ratio
@@ -67,9 +67,7 @@ def analyse(series: DataFrame, keys: list[str], outliers: int = 2, window: int =
     else:
         methods = tuple(m for m in METHODS if m[0] != "ses")
     if scores:
-        df = df.select("*", *[c for name, fitted, _ in methods
-                              for c in (mape("sales", fitted, w).alias(f"mape_{name}"),
-                                        n_scored("sales", fitted, w).alias(f"n_{name}"))])
+        df = with_scores(df, keys, "sales", methods)
     return df
 
 

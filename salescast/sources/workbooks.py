@@ -59,7 +59,10 @@ def _column_index(ref: str) -> int:
 
 
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """Text of a string item: its own ``t`` or the ``t`` of each rich-text
+    run, leaving out phonetic hints."""
+    parts = [node.find(f"{_MAIN}t")] + [r.find(f"{_MAIN}t") for r in node.findall(f"{_MAIN}r")]
+    return "".join(t.text or "" for t in parts if t is not None)
 
 
 def _rels(zf: zipfile.ZipFile, part: str) -> dict[str, str]:
