@@ -86,11 +86,13 @@ def results_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-def run_invoice_line_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+def run_invoice_line_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Write the clean line table and the quarantine of invalid current versions.
 
-    Output folders are fixed per ``out_dir`` and overwritten, so a rerun on
-    the same feed leaves both tables unchanged.
+    Each run is published under ``out_dir`` through the commit log, so the
+    current tables are those of the latest run; a rerun on the same feed
+    publishes identical tables and never deletes an earlier run.  Returns
+    the run folder (tables ``clean_lines`` and ``quarantine``).
     """
     feed = read_table(spark, data_dir, "invoice_lines")
     products = read_table(spark, data_dir, "products")
@@ -99,15 +101,13 @@ def run_invoice_line_ingest(spark: SparkSession, data_dir: str, out_dir: str) ->
     clean = (kept.join(invoice_feed.product_family(products), "product_id", "left")
              .select("line_id", "invoice_id", "invoice_ts", "loaded_ts", "outlet_id", "product_id",
                      "quantity", "net_amount", "family", "t"))
-    paths = {"lines": f"{out_dir}/clean_lines", "quarantine": f"{out_dir}/quarantine"}
-    sinks.write_table(clean, paths["lines"], mode="overwrite")
-    sinks.write_table(invoice_feed.quarantine(feed), paths["quarantine"], mode="overwrite")
-    return paths
+    return sinks.publish(spark, {"clean_lines": clean, "quarantine": invoice_feed.quarantine(feed)}, out_dir)
 
 
 def invoice_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = run_invoice_line_ingest(spark, data_dir, work_dir(spark, "invoice_line_ingest"))
-    return spark.read.parquet(paths["lines"])
+    out = work_dir(spark, "invoice_line_ingest")
+    run_invoice_line_ingest(spark, data_dir, out)
+    return sinks.read_result(spark, out, "clean_lines")
 
 
 def invoice_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
