@@ -50,8 +50,8 @@ def period_month(t, first_month: int = 1) -> Column:
 
 def shift_month(year, month, months) -> tuple[Column, Column]:
     """The calendar ``(year, month)`` that lies ``months`` after ``(year, month)``."""
-    idx = _col(year) * 12 + (_col(month) - 1) + _col(months) if not isinstance(months, int) \
-        else _col(year) * 12 + (_col(month) - 1) + F.lit(months)
+    step = F.lit(months) if isinstance(months, int) else _col(months)
+    idx = _col(year) * 12 + (_col(month) - 1) + step
     return F.floor(idx / 12).cast("int"), (F.pmod(idx, F.lit(12)) + 1).cast("int")
 
 

@@ -10,15 +10,5 @@ def by_series(keys: list[str]) -> WindowSpec:
     return Window.partitionBy(*keys) if keys else Window.partitionBy()
 
 
-def by_series_ordered(keys: list[str], *order) -> WindowSpec:
-    return by_series(keys).orderBy(*order)
-
-
-def whole_series(keys: list[str], *order) -> WindowSpec:
-    """Ordered, but the frame still covers the whole series."""
-    return by_series(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding,
-                                                       Window.unboundedFollowing)
-
-
 def by_series_month(keys: list[str]) -> WindowSpec:
     return Window.partitionBy(*keys, "month")

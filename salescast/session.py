@@ -58,9 +58,4 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
-__all__ = ["build_session", "checkpoint_root", "work_dir", "local_path"]
+__all__ = ["build_session", "checkpoint_root", "work_dir"]

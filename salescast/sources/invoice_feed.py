@@ -6,10 +6,10 @@ arrives later with a new ``loaded_ts`` and replaces the earlier version.
 The current version of a line is the one with the greatest ``loaded_ts``;
 it is kept when it has an invoice date and an amount.
 
-Resolving versions is one aggregation by ``line_id`` (one shuffle of the
-feed, partially aggregated map-side; a line has a handful of versions, so
-the key is not skewed).  Roll-ups then aggregate kept lines by product or
-outlet and month before any dimension join.
+Resolving versions is one aggregation by ``line_id``: one shuffle of the
+feed, partially aggregated map-side, so even a line delivered many times
+leaves each task as a single row.  Roll-ups then aggregate kept lines by
+product or outlet and month before any dimension join.
 """
 
 from __future__ import annotations

@@ -106,3 +106,16 @@ def test_absent_month(spark):
     assert len(indices) == 11 and sum(indices) == pytest.approx(12.0)
     months = sorted(r.month for r in run.forecast.collect())
     assert months == [m for m in range(1, 13) if m != 2]
+
+
+def test_linear_operators_agree(spark):
+    from salescast.operators.trend import linear_fit, with_linear_trend
+    df = spark.createDataFrame(synthetic(), SERIES_SCHEMA)
+    fit = linear_fit(df, []).first()
+    rows = with_linear_trend(df, []).collect()
+    assert fit.n == 60
+    for r in rows:
+        assert r.slope == pytest.approx(fit.slope) and r.intercept == pytest.approx(fit.intercept)
+        assert r.trend_ols == pytest.approx(fit.slope * r.t + fit.intercept)
+    one = linear_fit(spark.createDataFrame([(1, 2021, 1, 5.0)], SERIES_SCHEMA), []).first()
+    assert one.slope is None and one.intercept is None
