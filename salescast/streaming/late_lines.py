@@ -90,6 +90,7 @@ def run_streaming_late_lines(spark: SparkSession, data_dir: str, root: str) -> s
         carried = None if last is None else last.max_invoice_ts
         previous = (spark.createDataFrame([], RESULT) if last is None
                     else spark.read.parquet(last.result_dir))
+        batch.persist()  # read by three actions; recomputed from the source if lost
         counts = late_counts(late_rows(batch, carried))
         merged = (previous.unionByName(counts).groupBy("t")
                   .agg(F.sum("n_late_rows").cast("bigint").alias("n_late_rows"),
@@ -97,6 +98,7 @@ def run_streaming_late_lines(spark: SparkSession, data_dir: str, root: str) -> s
         out = f"{root}/result/{batch_id:09d}-{uuid.uuid4().hex[:8]}"
         merged.write.parquet(out)
         batch_max = batch.agg(F.max("invoice_ts")).first()[0]
+        batch.unpersist()
         new_max = max([m for m in (carried, batch_max) if m is not None], default=None)
         spark.createDataFrame([(batch_id, new_max, out)], PROGRESS).coalesce(1).write.mode(
             "append").parquet(f"{root}/_progress")
