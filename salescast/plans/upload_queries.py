@@ -39,9 +39,9 @@ def rejected_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_uploads.rejected_uploads(csv_uploads.parse_uploads(_uploads(spark, data_dir)))
 
 
-def upload_forecast(spark: SparkSession, data_dir: str):
+def upload_forecast(spark: SparkSession, data_dir: str, smoothing: str | None = "first"):
     """Forecast run over every clean upload, one series per file."""
-    return forecast_series(clean_sales(spark, data_dir), ["file_name"], OUTLIERS, 12, HORIZON)
+    return forecast_series(clean_sales(spark, data_dir), ["file_name"], OUTLIERS, 12, HORIZON, smoothing)
 
 
 def rolling_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +62,12 @@ def upload_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_name", *report.HISTORY_COLUMNS)
 
 
+def upload_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal indices of every uploaded file, one row per file and calendar month."""
+    return report.seasonality_table(upload_forecast(spark, data_dir, smoothing=None).seasonality,
+                                    ["file_name"])
+
+
 def csv_upload_forecast(spark: SparkSession, data_dir: str, pessimistic_pct: int = -10,
                         optimistic_pct: int = 10) -> DataFrame:
     rows = report.with_month_label(upload_forecast(spark, data_dir).scenarios(pessimistic_pct, optimistic_pct))
