@@ -38,18 +38,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     When the session names none (a local test run), a fresh folder under the
-    system temporary directory is created and registered, so later calls in
-    the same session agree.  On a cluster the setting must name shared
-    storage; this function never invents a machine-local path there.
+    system temporary directory is registered as the context's checkpoint
+    folder, so later calls in the same session agree.  On a cluster the
+    setting must name shared storage; this function never invents a
+    machine-local path there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="salescast-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salescast-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
