@@ -92,6 +92,7 @@ class Forecast:
     seasonality: DataFrame
     forecast: DataFrame
     smoothing: bool
+    horizon: object = 12
 
     @property
     def models(self) -> DataFrame:
@@ -139,4 +140,4 @@ def forecast_series(series: DataFrame, keys: list[str], outliers: int = 2, windo
     carry = carry + keep
     seasonality = seasonality_rows(history, keys, carry)
     forecast = forecast_from_indices(seasonality, keys, horizon, carry)
-    return Forecast(keys, history, seasonality, forecast, bool(smoothing))
+    return Forecast(keys, history, seasonality, forecast, bool(smoothing), horizon)

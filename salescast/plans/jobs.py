@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from salescast.functions.calendar import month_label
 from salescast.operators import accuracy as acc
 from salescast.operators import report
+from salescast.operators.forecast import forecast_from_indices, with_scenarios
 from salescast.plans import family_queries, request_queries, upload_queries
 from salescast.plans.forecasting import Forecast, forecast_series, seasonality_rows
-from salescast.operators.forecast import forecast_from_indices, with_scenarios
 from salescast.session import work_dir
 from salescast.sources import csv_uploads, invoice_feed, sinks, workbooks
 from salescast.sources.tables import read_table
@@ -30,9 +30,11 @@ def materialise(spark: SparkSession, run: Forecast, path: str) -> Forecast:
     sinks.write_table(run.history, path)
     history = spark.read.parquet(path)
     carry = tuple(c for c in ("best_method",) if c in history.columns)
+    if not isinstance(run.horizon, int):
+        carry = carry + (run.horizon,)
     seasonality = seasonality_rows(history, run.keys, carry)
-    forecast = forecast_from_indices(seasonality, run.keys, 12, carry)
-    return Forecast(run.keys, history, seasonality, forecast, run.smoothing)
+    forecast = forecast_from_indices(seasonality, run.keys, run.horizon, carry)
+    return Forecast(run.keys, history, seasonality, forecast, run.smoothing, run.horizon)
 
 
 def result_tables(run: Forecast, forecast: DataFrame, history_extra: tuple[str, ...] = ()) -> dict[str, DataFrame]:
