@@ -20,8 +20,11 @@ from salescast.operators.outliers import top_deviations as top_deviations_of
 from salescast.operators.outliers import with_month_stats, with_outlier_rank
 from salescast.operators.smoothing import with_ses_fit, with_ses_fitted
 from salescast.operators.trend import linear_fit as linear_fit_of
-from salescast.plans.feed_queries import family_monthly_sales, monthly_sales
+from salescast.operators.series import regroup_totals, to_series
+from salescast.plans.feed_queries import family_monthly_sales
 from salescast.plans.forecasting import Forecast, analyse, forecast_series
+from salescast.sources import invoice_feed
+from salescast.sources.tables import read_table
 
 KEYS = ["family"]
 OUTLIERS = 2
@@ -246,9 +249,16 @@ def holdout_backtest(spark: SparkSession, data_dir: str, holdout: int = 12) -> D
 
 
 def forecast_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Global forecast against the sum of family forecasts per future month."""
-    total = forecast_series(monthly_sales(spark, data_dir), [], OUTLIERS, 12, HORIZON, None).forecast
-    families = family_forecast(spark, data_dir, None).forecast
+    """Global forecast against the sum of family forecasts per future month.
+
+    Both series come from one roll-up of the feed: exact family totals, and
+    the global series as their exact sum, so the feed is read once.
+    """
+    kept = invoice_feed.kept_lines(read_table(spark, data_dir, "invoice_lines"))
+    totals = invoice_feed.family_totals(kept, read_table(spark, data_dir, "products"))
+    global_series = to_series(regroup_totals(totals, []), [])
+    total = forecast_series(global_series, [], OUTLIERS, 12, HORIZON, None).forecast
+    families = forecast_series(to_series(totals, KEYS), KEYS, OUTLIERS, 12, HORIZON, None).forecast
     bottom_up = (families.groupBy("t")
                  .agg(F.sum("forecast").alias("family_sum"),
                       F.count("forecast").cast("bigint").alias("n_families")))
