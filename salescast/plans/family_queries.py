@@ -251,19 +251,22 @@ def holdout_backtest(spark: SparkSession, data_dir: str, holdout: int = 12) -> D
 def forecast_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global forecast against the sum of family forecasts per future month.
 
-    Both series come from one roll-up of the feed: exact family totals, and
-    the global series as their exact sum, so the feed is read once.
+    Each family's exact monthly total counts once for its family and once
+    for the global level (as grouping sets would), and both levels are
+    forecast in one keyed run, so the feed is read and rolled up once.
     """
     kept = invoice_feed.kept_lines(read_table(spark, data_dir, "invoice_lines"))
     totals = invoice_feed.family_totals(kept, read_table(spark, data_dir, "products"))
-    global_series = to_series(regroup_totals(totals, []), [])
-    total = forecast_series(global_series, [], OUTLIERS, 12, HORIZON, None).forecast
-    families = forecast_series(to_series(totals, KEYS), KEYS, OUTLIERS, 12, HORIZON, None).forecast
-    bottom_up = (families.groupBy("t")
-                 .agg(F.sum("forecast").alias("family_sum"),
-                      F.count("forecast").cast("bigint").alias("n_families")))
-    return (total.select("t", F.col("forecast").alias("global_forecast"))
-            .join(bottom_up, "t", "left")
-            .select("t", "global_forecast", "family_sum",
-                    F.coalesce("n_families", F.lit(0).cast("bigint")).alias("n_families"),
+    levels = F.array(F.struct(F.lit("family").alias("level"), F.col("family").alias("member")),
+                     F.struct(F.lit("global").alias("level"), F.lit(None).cast("string").alias("member")))
+    spread = totals.select("year", "month", "t", "amount_sum", "n_lines", F.inline(levels))
+    keys = ["level", "member"]
+    run = forecast_series(to_series(regroup_totals(spread, keys), keys), keys, OUTLIERS, 12, HORIZON, None)
+    by_t = (run.forecast.groupBy("t")
+            .agg(F.max(F.when(F.col("level") == "global", F.col("forecast"))).alias("global_forecast"),
+                 F.max(F.when(F.col("level") == "global", F.lit(1))).alias("_global"),
+                 F.sum(F.when(F.col("level") == "family", F.col("forecast"))).alias("family_sum"),
+                 F.count(F.when(F.col("level") == "family", F.col("forecast"))).cast("bigint").alias("n_families")))
+    return (by_t.filter(F.col("_global") == 1)
+            .select("t", "global_forecast", "family_sum", "n_families",
                     (F.col("family_sum") - F.col("global_forecast")).alias("gap")))

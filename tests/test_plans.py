@@ -8,7 +8,9 @@ import contextlib
 import io
 import re
 
-from salescast.plans import family_queries, feed_queries, series_queries
+import pytest
+
+from salescast.plans import as_of, family_queries, feed_queries, request_queries, series_queries
 from salescast.plans.forecasting import analyse
 
 
@@ -53,3 +55,22 @@ def test_order_date_filter_reaches_the_scan(spark, sf001):
     scan = [line for line in text.splitlines() if "FileScan parquet" in line and "orders" in line][0]
     assert "PushedFilters: [IsNotNull(o_orderdate), GreaterThanOrEqual(o_orderdate" in scan
     assert "o_custkey" not in scan
+
+
+def executed_plan(df) -> str:
+    """The final adaptive plan of ``df`` after running it (shows reused stages)."""
+    df.collect()
+    text = plan_text(df)
+    assert "isFinalPlan=true" in text
+    return text.split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("query", [
+    feed_queries.family_monthly_sales, feed_queries.late_lines, family_queries.history_table,
+    family_queries.forecast_coherence, family_queries.holdout_backtest,
+    request_queries.scenario_request_job, as_of.as_of_forecasts,
+], ids=lambda q: q.__name__)
+def test_feed_is_scanned_once(spark, sf001, query):
+    text = executed_plan(query(spark, sf001))
+    scans = [line for line in text.splitlines() if "FileScan" in line and "invoice_lines" in line]
+    assert len(scans) == 1
