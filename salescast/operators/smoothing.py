@@ -96,9 +96,44 @@ def search_weight(y: np.ndarray, estimated: bool = False) -> tuple[float, float,
     return float(fine[pick] / GRID_STEPS), float(f_sse[pick]), float(f_level[pick])
 
 
-def _fit_frame(t: pd.Series, y: pd.Series, estimated: bool) -> list[float]:
+def refine_weight(y: np.ndarray, alpha: float, estimated: bool = True,
+                  tolerance: float = 1e-10) -> tuple[float, float, float]:
+    """Continuous weight by golden-section search within one grid step of
+    ``alpha`` (the error is smooth there), as an unconstrained optimiser of
+    the weight would report it.  Returns ``(alpha, sse, level0)``."""
+    y = np.asarray(y, dtype=float)
+
+    def cost(a: float) -> tuple[float, float]:
+        arr = np.array([a])
+        if estimated:
+            sse, level = _sse_estimated(y, arr)
+            return float(sse[0]), float(level[0])
+        return float(_sse_first(y, arr)[0]), float(y[0])
+
+    lo, hi = max(0.0, alpha - 1.0 / GRID_STEPS), min(1.0, alpha + 1.0 / GRID_STEPS)
+    ratio = (np.sqrt(5.0) - 1.0) / 2.0
+    a, b = hi - ratio * (hi - lo), lo + ratio * (hi - lo)
+    fa, fb = cost(a)[0], cost(b)[0]
+    while hi - lo > tolerance:
+        if fa <= fb:
+            hi, b, fb = b, a, fa
+            a = hi - ratio * (hi - lo)
+            fa = cost(a)[0]
+        else:
+            lo, a, fa = a, b, fb
+            b = lo + ratio * (hi - lo)
+            fb = cost(b)[0]
+    best = min((alpha, lo, hi), key=lambda x: cost(x)[0])
+    sse, level0 = cost(best)
+    return best, sse, level0
+
+
+def _fit_frame(t: pd.Series, y: pd.Series, estimated: bool, continuous: bool = False) -> list[float]:
     order = np.argsort(t.to_numpy(), kind="stable")
-    alpha, sse, level0 = search_weight(y.to_numpy(dtype=float)[order], estimated)
+    values = y.to_numpy(dtype=float)[order]
+    alpha, sse, level0 = search_weight(values, estimated)
+    if continuous and values.size > 1:
+        alpha, sse, level0 = refine_weight(values, alpha, estimated)
     return [alpha, sse, level0]
 
 
@@ -119,12 +154,24 @@ def ses_fit_estimated(t: pd.Series, y: pd.Series) -> list:
     return _fit_frame(t, y, estimated=True)
 
 
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def ses_fit_continuous(t: pd.Series, y: pd.Series) -> list:
+    """``[alpha, sse, level0]`` with the best start level and a continuous weight."""
+    return _fit_frame(t, y, estimated=True, continuous=True)
+
+
 def with_ses_fit(df: DataFrame, keys: list[str], init: str = "first",
                  value: str = "sales") -> DataFrame:
-    """Attach the series' fitted ``alpha``, ``ses_sse`` and ``level0`` to each row."""
-    if init not in ("first", "estimated"):
-        raise ValueError("init must be 'first' or 'estimated'")
-    udf = ses_fit_first if init == "first" else ses_fit_estimated
+    """Attach the series' fitted ``alpha``, ``ses_sse`` and ``level0`` to each row.
+
+    ``init`` is ``"first"`` (level starts at the first value), ``"estimated"``
+    (best start level; weight on the 0.0001 grid) or ``"continuous"`` (best
+    start level; weight refined off the grid).
+    """
+    fits = {"first": ses_fit_first, "estimated": ses_fit_estimated, "continuous": ses_fit_continuous}
+    if init not in fits:
+        raise ValueError("init must be 'first', 'estimated' or 'continuous'")
+    udf = fits[init]
     fit = udf("t", value).over(by_series(keys))
     return (df.withColumn("_ses", fit)
             .withColumn("alpha", F.col("_ses")[0])

@@ -120,13 +120,13 @@ def smoothing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smoothing_fitted_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smoothing with the start level fitted together with the weight, the
-    usual default of statistics packages when no start is given.
+    """Smoothing with the start level fitted together with a continuous
+    weight, the usual default of statistics packages when no start is given.
 
     Returns the fitted values with the weight and start level used, so the
     smoothing trend column can be compared with such a package's output.
     """
-    df = _history(spark, data_dir, "estimated")
+    df = _history(spark, data_dir, "continuous")
     return df.select("family", "t", "sales", "alpha", "level0", "trend_ses")
 
 
