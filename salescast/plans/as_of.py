@@ -3,10 +3,11 @@
 For origin ``c`` the feed is cut at the first instant of the month after
 period ``c``: every line counts with its newest version loaded before the
 cut, restricted to periods up to ``c``.  Instead of re-reading the feed once
-per origin, each version is given the range of origins for which it is the
-newest loaded one (from its own load month to the month before the next
-version's), versions are summed by product, period and origin range, and
-only those small totals are spread over their origins.  All origins are
+per origin, each line's newest version per load month is given the range of
+origins for which it is the newest loaded one (from its load month to the
+month before the line's next load month), these are summed by product,
+period and origin range, and only those small totals are spread over their
+origins.  All origins are
 then forecast together with the origin as a key.
 """
 
@@ -26,23 +27,28 @@ FIRST_ORIGIN, LAST_ORIGIN = 48, 59
 
 def as_of_series(lines: DataFrame, products: DataFrame, first: int = FIRST_ORIGIN,
                  last: int = LAST_ORIGIN) -> DataFrame:
-    # Copies are dropped first (aggregated map-side), so the per-line window
-    # only ever sees distinct versions.
-    versions = (lines.groupBy("line_id", "loaded_ts")
-                .agg(*[F.first(c).alias(c) for c in ("invoice_ts", "net_amount", "product_id")]))
-    nxt = F.lead("loaded_ts").over(Window.partitionBy("line_id").orderBy("loaded_ts"))
+    """Monthly family series keyed by ``(origin, family)``.
+
+    Cut-offs fall on month boundaries, so only the newest version of a line
+    within each load month matters: versions (and copies) are first reduced
+    to one row per line and load month by a partial aggregation, which
+    bounds every line by the number of months in the load history before
+    the per-line window finds the next load month.
+    """
     ly, lm = utc_year_month("loaded_ts")
-    ny, nm = utc_year_month("_next")
+    by_month = (lines.select("line_id", "loaded_ts", "invoice_ts", "net_amount", "product_id",
+                             period_index(ly, lm, feed.ORIGIN_YEAR).alias("loaded_period"))
+                .groupBy("line_id", "loaded_period")
+                .agg(*[F.max_by(c, "loaded_ts").alias(c) for c in ("invoice_ts", "net_amount", "product_id")]))
+    next_period = F.lead("loaded_period").over(Window.partitionBy("line_id").orderBy("loaded_period"))
     iy, im = utc_year_month("invoice_ts")
     t = period_index(iy, im, feed.ORIGIN_YEAR)
-    loaded_period = period_index(ly, lm, feed.ORIGIN_YEAR)
-    next_period = period_index(ny, nm, feed.ORIGIN_YEAR)
-    ranged = (versions.withColumn("_next", nxt)
+    ranged = (by_month.withColumn("_next", next_period)
               .filter(F.col("invoice_ts").isNotNull() & F.col("net_amount").isNotNull())
               .select("product_id", t.alias("t"), iy.alias("year"), im.alias("month"),
                       F.col("net_amount").cast("decimal(18,2)").alias("amount"),
-                      F.greatest(loaded_period, t, F.lit(first)).alias("lo"),
-                      F.least(F.coalesce(next_period - 1, F.lit(last)), F.lit(last)).alias("hi"))
+                      F.greatest("loaded_period", t, F.lit(first)).alias("lo"),
+                      F.least(F.coalesce(F.col("_next") - 1, F.lit(last)), F.lit(last)).alias("hi"))
               .filter(F.col("lo") <= F.col("hi")))
     totals = (ranged.groupBy("product_id", "year", "month", "t", "lo", "hi")
               .agg(F.sum("amount").alias("amount_sum"), F.count(F.lit(1)).alias("n_lines")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,14 +12,18 @@ from salescast.plans import as_of
 from salescast.plans.forecasting import forecast_series
 from salescast.sources import invoice_feed
 from salescast.sources.tables import read_table
+from tests.conftest import data_root
 
 
-@pytest.mark.parametrize("origin", [48, 53, 59])
-def test_origin_matches_cut_feed(spark, sf0001, origin):
-    lines = read_table(spark, sf0001, "invoice_lines")
-    products = read_table(spark, sf0001, "products")
+@pytest.mark.parametrize("folder,origin", [("sf0.001", 48), ("sf0.001", 53), ("sf0.001", 59), ("odd", 50)])
+def test_origin_matches_cut_feed(spark, folder, origin):
+    data_dir = f"{data_root()}/{folder}"
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} folder")
+    lines = read_table(spark, data_dir, "invoice_lines")
+    products = read_table(spark, data_dir, "products")
     got = {(r.family, r.t): r.forecast
-           for r in as_of.as_of_forecasts(spark, sf0001).filter(F.col("origin") == origin).collect()}
+           for r in as_of.as_of_forecasts(spark, data_dir).filter(F.col("origin") == origin).collect()}
     year, month = 2021 + origin // 12, origin % 12 + 1
     cutoff = dt.datetime(year, month, 1, tzinfo=dt.timezone.utc)
     cut = lines.filter(F.col("loaded_ts") < F.lit(cutoff))
