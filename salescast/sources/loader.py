@@ -8,6 +8,7 @@ cleaned monthly table ``(source, format, year, month, t, sales)``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,10 +92,11 @@ def read_sales_workbooks(spark: SparkSession, path: str) -> DataFrame:
 
 def load_sales_files(spark: SparkSession, path: str) -> DataFrame:
     """Read every file under ``path``: ``.parquet`` as tables, ``.csv`` as text,
-    anything else as a workbook.  Only the Parquet file names reach the
-    driver, to open them as one table."""
+    anything else as a workbook."""
     listing = _listing(spark, path)
-    parquet_names = [r.path for r in listing.filter(F.col("path").endswith(".parquet"))
-                     .select("path").collect()]
-    parquet = spark.read.parquet(*parquet_names) if parquet_names else None
+    try:
+        parquet = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+                   .parquet(path))
+    except AnalysisException:  # no Parquet file below the path
+        parquet = None
     return load_sales(binary_files=listing.filter(~F.col("path").endswith(".parquet")), parquet=parquet)

@@ -27,3 +27,12 @@ def test_folder_of_mixed_uploads(spark):
     assert rows[("south", "parquet", 1)] == 7.0
     csv_only = loader.read_sales_csv(spark, os.path.join(folder, "*.csv")).collect()
     assert sorted(r.t for r in csv_only) == [1, 3]
+
+
+def test_folder_without_parquet(spark):
+    folder = tempfile.mkdtemp(prefix="salescast-loader-")
+    # Made-up upload file.
+    with open(os.path.join(folder, "only.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Année,Mois,t,Ventes (kMAD)\n2021,1,1,5\n")
+    rows = loader.load_sales_files(spark, folder).collect()
+    assert [(r.format, r.t, r.sales) for r in rows] == [("csv", 1, 5.0)]
