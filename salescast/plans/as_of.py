@@ -59,6 +59,7 @@ def as_of_series(lines: DataFrame, products: DataFrame, first: int = FIRST_ORIGI
 
 
 def as_of_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts per family as the feed stood at each month end of the last history year."""
     series = as_of_series(read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "products"))
     run = forecast_series(series, ["origin", "family"], 2, 12, 12, smoothing=None)
     return run.forecast.select("family", F.col("origin").cast("int").alias("origin"), "t", "month", "forecast")

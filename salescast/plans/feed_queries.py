@@ -48,17 +48,20 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlet_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales per buying outlet (null outlet is its own series)."""
     return feed.outlet_series(_kept(spark, data_dir, "outlet_id")).select(
         "outlet_id", "year", "month", "t", "sales", "n_lines")
 
 
 def channel_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales per sales channel of the buying outlet (trimmed, lower case)."""
     outlets = read_table(spark, data_dir, "outlets")
     return feed.channel_series(_kept(spark, data_dir, "outlet_id"), outlets).select(
         "channel", "year", "month", "t", "sales", "n_lines")
 
 
 def brand_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales per product brand (trimmed; unknown products form the null brand)."""
     products = read_table(spark, data_dir, "products")
     return feed.brand_series(_kept(spark, data_dir), products).select(
         "brand", "year", "month", "t", "sales", "n_lines")

@@ -107,6 +107,7 @@ def run_invoice_line_ingest(spark: SparkSession, data_dir: str, out_dir: str) ->
 
 
 def invoice_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current valid invoice lines with family and period, written with their quarantine."""
     out = work_dir(spark, "invoice_line_ingest")
     run_invoice_line_ingest(spark, data_dir, out)
     return sinks.read_result(spark, out, "clean_lines")
@@ -142,6 +143,7 @@ def run_scenario_report(spark: SparkSession, data_dir: str, out_dir: str, method
 
 
 def scenario_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upload page's report per family (method ses, -15/+20), with its tables written."""
     out = work_dir(spark, "scenario_report")
     run_scenario_report(spark, data_dir, out)
     return sinks.read_result(spark, out, "forecast")
@@ -182,12 +184,14 @@ def run_workbook_forecast(spark: SparkSession, data_dir: str, out_dir: str, fami
 
 
 def workbook_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of every workbook's global sheet, with the result tables written."""
     out = work_dir(spark, "workbook_forecast")
     run_workbook_forecast(spark, data_dir, out)
     return sinks.read_result(spark, out, "forecast")
 
 
 def family_workbook_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of every workbook and family, with the result tables written."""
     out = work_dir(spark, "family_workbook_forecast")
     run_workbook_forecast(spark, data_dir, out, family=True)
     return sinks.read_result(spark, out, "forecast")
@@ -217,6 +221,7 @@ def run_csv_upload_forecast(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def csv_upload_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scenario forecast of every uploaded CSV file, with the result tables written."""
     out = work_dir(spark, "csv_upload_forecast")
     run_csv_upload_forecast(spark, data_dir, out)
     return sinks.read_result(spark, out, "forecast")

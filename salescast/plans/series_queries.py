@@ -32,11 +32,13 @@ def outlet_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-month forecast per product brand."""
     return _forecast_rows(brand_monthly_sales(spark, data_dir), ["brand"])
 
 
 def channel_forecast(spark: SparkSession, data_dir: str, pessimistic_pct: int = -10,
                      optimistic_pct: int = 10) -> DataFrame:
+    """Twelve-month forecast per sales channel with the default scenario band."""
     run = forecast_series(channel_monthly_sales(spark, data_dir), ["channel"], OUTLIERS, 12,
                           HORIZON, smoothing=None)
     return run.scenarios(pessimistic_pct, optimistic_pct).select(
@@ -119,4 +121,5 @@ def part_type_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def part_type_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-month forecast of line revenue per part type from the shared order tables."""
     return _forecast_rows(part_type_series(spark, data_dir), ["p_type"])

@@ -25,6 +25,7 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each uploaded file's header fields with trimmed and working names."""
     return csv_uploads.header_report(_uploads(spark, data_dir)).select(
         "file_name", "position", "raw_name", "name", "working_name", "complete")
 
@@ -79,11 +80,13 @@ def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the global sales sheet of every uploaded workbook."""
     decoded = workbooks.decode_sheets(_workbooks(spark, data_dir), workbooks.GLOBAL_SHEET)
     return workbooks.typed_rows(decoded).select("path", "row_number", "year", "month", "t", "sales")
 
 
 def workbook_family_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the per-family sales sheet of every uploaded workbook."""
     decoded = workbooks.decode_sheets(_workbooks(spark, data_dir), workbooks.FAMILY_SHEET)
     return workbooks.typed_rows(decoded, with_family=True).select(
         "path", "row_number", "family", "year", "month", "t", "sales")
@@ -91,6 +94,7 @@ def workbook_family_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreadable_workbooks(spark: SparkSession, data_dir: str,
                          sheet: str = workbooks.GLOBAL_SHEET) -> DataFrame:
+    """Workbooks whose sheet cannot be read, with the first failing reason."""
     decoded = workbooks.decode_sheets(_workbooks(spark, data_dir), sheet)
     return workbooks.failures(decoded)
 

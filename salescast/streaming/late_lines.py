@@ -111,6 +111,7 @@ def run_streaming_late_lines(spark: SparkSession, data_dir: str, root: str) -> s
 
 
 def streaming_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows behind a 30-day event-time watermark per invoice month, from the feed read as a stream."""
     from salescast.session import work_dir
     result = run_streaming_late_lines(spark, data_dir, work_dir(spark, "streaming_late_lines"))
     if result is None:

@@ -37,6 +37,7 @@ def run_streaming_monthly_sales(spark: SparkSession, data_dir: str, store_root:
 
 
 def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly family sales maintained from the feed read as a stream."""
     from salescast.session import work_dir
     root = work_dir(spark, "streaming_monthly_sales")
     store = run_streaming_monthly_sales(spark, data_dir, f"{root}/store", f"{root}/checkpoint")
