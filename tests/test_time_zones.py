@@ -10,12 +10,14 @@ from salescast.streaming import late_lines
 
 @pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Los_Angeles"])
 def test_results_do_not_depend_on_session_zone(spark, sf0001, zone):
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=str)
+
     def run():
-        monthly = sorted(tuple(r) for r in feed_queries.family_monthly_sales(spark, sf0001).collect())
-        late = sorted(tuple(r) for r in feed_queries.late_lines(spark, sf0001).collect())
         feed = spark.read.parquet(f"{sf0001}/invoice_lines.parquet")
-        watermark = sorted(tuple(r) for r in late_lines.late_counts(late_lines.late_rows(feed, None)).collect())
-        return monthly, late, watermark
+        return (rows(feed_queries.family_monthly_sales(spark, sf0001)),
+                rows(feed_queries.late_lines(spark, sf0001)),
+                rows(late_lines.late_counts(late_lines.late_rows(feed, None))))
 
     before = run()
     previous = spark.conf.get("spark.sql.session.timeZone")
