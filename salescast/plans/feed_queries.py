@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.functions.text import normalize_code
-from salescast.operators.series import count_periods, to_series
+from salescast.operators.series import count_periods
 from salescast.sources import invoice_feed as feed
 from salescast.sources.tables import read_table
 
