@@ -405,3 +405,60 @@ SELECT family, t,
        printf('%.1f kMAD', round(o, 1) + 0.0) AS optimistic_text,
        -10 AS pessimistic_pct, 10 AS optimistic_pct
 FROM band"""
+
+# -- incremental, streaming and job results ----------------------------------------------
+
+MONTHLY_SALES_UPSERT_SQL = _with(FAMILY_SERIES_CTE) + "\nSELECT family, t, year, month, sales, n_lines FROM series"
+
+STREAMING_MONTHLY_SALES_SQL = MONTHLY_SALES_UPSERT_SQL
+
+STREAMING_LATE_LINES_SQL = """
+WITH instants AS (
+  SELECT loaded_ts, max(invoice_ts) AS m FROM invoice_lines GROUP BY loaded_ts
+), marks AS (
+  SELECT loaded_ts, max(m) OVER (ORDER BY loaded_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM instants
+)
+SELECT CAST((year(timezone('UTC', l.invoice_ts)) - 2021) * 12 + month(timezone('UTC', l.invoice_ts)) AS INTEGER) AS t,
+       count(*) AS n_late_rows, COALESCE(CAST(sum(l.net_amount) AS DOUBLE), 0) / 1000 AS late_amount
+FROM invoice_lines l JOIN marks k USING (loaded_ts)
+WHERE l.invoice_ts IS NOT NULL AND k.prev_max IS NOT NULL
+  AND epoch_us(l.invoice_ts) < epoch_us(k.prev_max) - CAST(30 * 86400 AS BIGINT) * 1000000
+GROUP BY 1"""
+
+INVOICE_LINE_INGEST_SQL = _with(KEPT_LINES_CTE) + """
+SELECT k.line_id, k.invoice_id, k.invoice_ts, k.loaded_ts, k.outlet_id, k.product_id, k.quantity, k.net_amount,
+       f.family, CAST(k.t AS INTEGER) AS t
+FROM kept k LEFT JOIN fam f ON k.product_id = f.product_id"""
+
+RESULTS_EXPORT_SQL = FAMILY_PIPELINE + """,
+counts AS (
+  SELECT 'forecast' AS table_name, count(*) AS rows FROM forecast
+  UNION ALL SELECT 'history', count(*) FROM series
+  UNION ALL SELECT 'seasonality', count(*) FROM idx
+  UNION ALL SELECT 'accuracy', 3 * count(*) FROM fit
+)
+SELECT c.table_name, f.format, c.rows FROM counts c CROSS JOIN (VALUES ('parquet'), ('csv')) AS f(format)"""
+
+AS_OF_FORECASTS_SQL = _with("""
+origins AS (SELECT CAST(r.c AS INTEGER) AS origin FROM range(48, 60) AS r(c)),
+cut AS (
+  SELECT o.origin, l.*,
+         row_number() OVER (PARTITION BY o.origin, l.line_id ORDER BY l.loaded_ts DESC) AS rn
+  FROM origins o JOIN invoice_lines l
+    ON timezone('UTC', l.loaded_ts) < make_timestamp(2021 + o.origin // 12, o.origin % 12 + 1, 1, 0, 0, 0)
+),
+kept AS (
+  SELECT *, year(timezone('UTC', invoice_ts)) AS year, month(timezone('UTC', invoice_ts)) AS month,
+         (year(timezone('UTC', invoice_ts)) - 2021) * 12 + month(timezone('UTC', invoice_ts)) AS t
+  FROM cut WHERE rn = 1 AND invoice_ts IS NOT NULL AND net_amount IS NOT NULL
+),
+fam AS (
+  SELECT product_id, NULLIF(upper(""" + _TRIM.format(c="family_code") + """), '') AS family FROM products
+),
+series AS (
+  SELECT k.origin, f.family, k.year, k.month, k.t, CAST(sum(k.net_amount) AS DOUBLE) / 1000 AS sales
+  FROM kept k LEFT JOIN fam f ON k.product_id = f.product_id
+  WHERE k.t <= k.origin
+  GROUP BY ALL
+)""", pipeline_cte(["origin", "family"])) + "\nSELECT family, origin, t, month, forecast FROM forecast"

@@ -7,11 +7,14 @@ import os
 
 import pytest
 
+from salescast.plans import as_of, jobs, upsert_queries
 from salescast.plans import equivalent_sql as sql
 from salescast.plans import family_queries as fq
 from salescast.plans import feed_queries as feq
 from salescast.plans import request_queries as rq
 from salescast.plans import series_queries as sq
+from salescast.streaming import late_lines as streaming_late
+from salescast.streaming import monthly_sales as streaming_monthly
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
 
@@ -61,6 +64,13 @@ CASES = [
     ("holdout_backtest", fq.holdout_backtest, sql.HOLDOUT_BACKTEST_SQL, ["family"]),
     ("degenerate_series_report", sq.degenerate_series_report, sql.DEGENERATE_SERIES_REPORT_SQL, ["outlet_id"]),
     ("scenario_display", fq.scenario_display, sql.SCENARIO_DISPLAY_SQL, ["family", "t"]),
+    ("monthly_sales_upsert", upsert_queries.monthly_sales_upsert, sql.MONTHLY_SALES_UPSERT_SQL, ["family", "t"]),
+    ("streaming_monthly_sales", streaming_monthly.streaming_monthly_sales, sql.STREAMING_MONTHLY_SALES_SQL,
+     ["family", "t"]),
+    ("streaming_late_lines", streaming_late.streaming_late_lines, sql.STREAMING_LATE_LINES_SQL, ["t"]),
+    ("invoice_line_ingest", jobs.invoice_line_ingest, sql.INVOICE_LINE_INGEST_SQL, ["line_id"]),
+    ("results_export", jobs.results_export, sql.RESULTS_EXPORT_SQL, ["table_name", "format"]),
+    ("as_of_forecasts", as_of.as_of_forecasts, sql.AS_OF_FORECASTS_SQL, ["family", "origin", "t"]),
 ]
 
 
