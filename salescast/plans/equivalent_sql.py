@@ -62,12 +62,17 @@ def _part(keys: list[str], extra: str = "") -> str:
     return f"PARTITION BY {cols}" if cols else ""
 
 
-def pipeline_cte(keys: list[str], horizon: int = 12, outliers: int = 2) -> str:
+def pipeline_cte(keys: list[str], horizon: int | str = 12, outliers: int = 2) -> str:
     """CTEs ``ranked, repaired, fit, trend, ratios, means, idx, ends, future,
-    forecast`` over a CTE ``series`` keyed by ``keys``."""
+    forecast`` over a CTE ``series`` keyed by ``keys``.  ``horizon`` is a
+    number of months or the name of a per-series column of ``series``."""
     k = ", ".join(keys)
     kc = (k + ", ") if keys else ""
     gb = f"GROUP BY {k}" if keys else ""
+    if isinstance(horizon, int):
+        steps, end_h = f"range(1, {horizon + 1}) AS r(h)", ""
+    else:
+        steps, end_h = "LATERAL (SELECT unnest(range(1, e.horizon + 1)) AS h) AS r", f", max({horizon}) AS horizon"
     return f"""
 stats AS (
   SELECT s.*, avg(sales) OVER ({_part(keys, 'month')}) AS month_mean,
@@ -107,14 +112,14 @@ idx AS (
   FROM means m
 ),
 ends AS (
-  SELECT {kc}max(t) AS last_t, arg_max(year, t) AS last_year, arg_max(month, t) AS last_month
+  SELECT {kc}max(t) AS last_t, arg_max(year, t) AS last_year, arg_max(month, t) AS last_month{end_h}
   FROM series {gb}
 ),
 future AS (
   SELECT {''.join(f'e.{c}, ' for c in keys)}e.last_t + r.h AS t,
          CAST((e.last_year * 12 + e.last_month - 1 + r.h) // 12 AS INTEGER) AS year,
          CAST((e.last_year * 12 + e.last_month - 1 + r.h) % 12 + 1 AS INTEGER) AS month
-  FROM ends e CROSS JOIN range(1, {horizon + 1}) AS r(h)
+  FROM ends e CROSS JOIN {steps}
 ),
 forecast AS (
   SELECT {''.join(f'u.{c}, ' for c in keys)}u.t, u.year, u.month, f.slope * u.t + f.intercept AS trend,
@@ -336,8 +341,8 @@ series AS (
 
 # -- requests ---------------------------------------------------------------------------
 
-SCENARIO_REQUEST_VALIDATION_SQL = """
-WITH req AS (
+REQUEST_CHECKS_CTE = """
+req AS (
   SELECT DISTINCT request_id, scope, scope_value, method, pessimistic_pct, optimistic_pct, horizon
   FROM scenario_requests
 ), norm AS (
@@ -358,9 +363,41 @@ WITH req AS (
       WHEN horizon < 1 THEN 'bad_horizon'
     END AS reason
   FROM norm
-)
+)"""
+
+SCENARIO_REQUEST_VALIDATION_SQL = _with(REQUEST_CHECKS_CTE) + """
 SELECT request_id, reason IS NULL AS valid, reason FROM checked"""
 
+SCENARIO_REQUEST_JOB_SQL = _with(REQUEST_CHECKS_CTE, """
+valid AS (
+  SELECT n.request_id, n.s AS scope,
+         CASE WHEN n.s = 'family' THEN upper(n.v) WHEN n.s = 'outlet' THEN n.v ELSE '' END AS target,
+         n.m AS method, n.pessimistic_pct, n.optimistic_pct, n.horizon
+  FROM norm n JOIN checked c USING (request_id) WHERE c.reason IS NULL
+),
+wanted AS (SELECT scope, target, max(horizon) AS max_h FROM valid GROUP BY scope, target)""", KEPT_LINES_CTE, """
+lines AS (SELECT k.*, f.family FROM kept k LEFT JOIN fam f ON k.product_id = f.product_id),
+scoped AS (
+  SELECT 'global' AS scope, '' AS target, year, month, t, net_amount FROM lines
+  UNION ALL SELECT 'family', family, year, month, t, net_amount FROM lines WHERE family IS NOT NULL
+  UNION ALL SELECT 'outlet', CAST(outlet_id AS VARCHAR), year, month, t, net_amount FROM lines
+    WHERE outlet_id IS NOT NULL
+),
+series AS (
+  SELECT s.scope, s.target, s.year, s.month, s.t, CAST(sum(s.net_amount) AS DOUBLE) / 1000 AS sales, w.max_h
+  FROM scoped s JOIN wanted w USING (scope, target)
+  GROUP BY ALL
+)""", pipeline_cte(["scope", "target"], horizon="max_h")) + """
+SELECT v.request_id, f.t,
+       list_extract(['Jan', 'Fév', 'Mar', 'Avr', 'Mai', 'Jun', 'Jul', 'Aoû', 'Sep', 'Oct', 'Nov', 'Déc'], f.month)
+         || ' ' || lpad(CAST(f.year AS VARCHAR), 4, '0') AS month_label,
+       f.forecast * (1 + v.pessimistic_pct / 100.0) AS pessimistic, f.forecast,
+       f.forecast * (1 + v.optimistic_pct / 100.0) AS optimistic, v.method
+FROM forecast f JOIN ends e ON f.scope = e.scope AND f.target = e.target
+JOIN valid v ON f.scope = v.scope AND f.target = v.target
+WHERE f.t - e.last_t <= v.horizon"""
+
+
 # -- checks on forecasts -----------------------------------------------------------------
 
 HOLDOUT_BACKTEST_SQL = _with(

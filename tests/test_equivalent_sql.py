@@ -71,6 +71,7 @@ CASES = [
     ("invoice_line_ingest", jobs.invoice_line_ingest, sql.INVOICE_LINE_INGEST_SQL, ["line_id"]),
     ("results_export", jobs.results_export, sql.RESULTS_EXPORT_SQL, ["table_name", "format"]),
     ("as_of_forecasts", as_of.as_of_forecasts, sql.AS_OF_FORECASTS_SQL, ["family", "origin", "t"]),
+    ("scenario_request_job", rq.scenario_request_job, sql.SCENARIO_REQUEST_JOB_SQL, ["request_id", "t"]),
 ]
 
 
