@@ -499,3 +499,16 @@ series AS (
   WHERE k.t <= k.origin
   GROUP BY ALL
 )""", pipeline_cte(["origin", "family"])) + "\nSELECT family, origin, t, month, forecast FROM forecast"
+
+ACTIVE_TREND_SQL = FAMILY_PIPELINE + """
+SELECT family, t, sales, 'ma' AS method,
+       CASE WHEN count(*) OVER w = 12 THEN avg(sales) OVER w END AS active_trend
+FROM repaired
+WINDOW w AS (PARTITION BY family ORDER BY t ROWS BETWEEN 6 PRECEDING AND 5 FOLLOWING)"""
+
+SCENARIO_REPORT_SQL = FAMILY_PIPELINE + """
+SELECT family, t,
+       list_extract(['Jan', 'Fév', 'Mar', 'Avr', 'Mai', 'Jun', 'Jul', 'Aoû', 'Sep', 'Oct', 'Nov', 'Déc'], month)
+         || ' ' || lpad(CAST(year AS VARCHAR), 4, '0') AS month_label,
+       forecast * 0.85 AS pessimistic, forecast, forecast * 1.2 AS optimistic, 'ses' AS active_method
+FROM forecast"""

@@ -72,6 +72,8 @@ CASES = [
     ("results_export", jobs.results_export, sql.RESULTS_EXPORT_SQL, ["table_name", "format"]),
     ("as_of_forecasts", as_of.as_of_forecasts, sql.AS_OF_FORECASTS_SQL, ["family", "origin", "t"]),
     ("scenario_request_job", rq.scenario_request_job, sql.SCENARIO_REQUEST_JOB_SQL, ["request_id", "t"]),
+    ("active_trend", fq.active_trend, sql.ACTIVE_TREND_SQL, ["family", "t"]),
+    ("scenario_report", jobs.scenario_report, sql.SCENARIO_REPORT_SQL, ["family", "t"]),
 ]
 
 
