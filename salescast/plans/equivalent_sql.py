@@ -512,3 +512,122 @@ SELECT family, t,
          || ' ' || lpad(CAST(year AS VARCHAR), 4, '0') AS month_label,
        forecast * 0.85 AS pessimistic, forecast, forecast * 1.2 AS optimistic, 'ses' AS active_method
 FROM forecast"""
+
+# -- exponential smoothing on the full weight grid ----------------------------------------
+
+SMOOTHING_CTE = """
+numbered AS (
+  SELECT family, t, year, month, sales, sales_raw, is_outlier,
+         row_number() OVER (PARTITION BY family ORDER BY t) AS i
+  FROM repaired
+),
+grid AS (SELECT CAST(r.a AS DOUBLE) / 10000 AS alpha FROM range(0, 10001) AS r(a)),
+ses AS (
+  SELECT n.family, g.alpha, n.i, n.sales AS y, n.sales AS f, CAST(0 AS DOUBLE) AS sse
+  FROM numbered n CROSS JOIN grid g WHERE n.i = 1
+  UNION ALL
+  SELECT s.family, s.alpha, s.i + 1, n.sales, s.f + s.alpha * (s.y - s.f),
+         s.sse + (n.sales - (s.f + s.alpha * (s.y - s.f))) * (n.sales - (s.f + s.alpha * (s.y - s.f)))
+  FROM ses s JOIN numbered n ON n.family IS NOT DISTINCT FROM s.family AND n.i = s.i + 1
+),
+sse_final AS (
+  SELECT s.family, s.alpha, s.sse FROM ses s
+  JOIN (SELECT family, max(i) AS n FROM numbered GROUP BY family) m
+    ON s.family IS NOT DISTINCT FROM m.family AND s.i = m.n
+),
+ses_fit AS (
+  SELECT family, alpha, sse FROM (
+    SELECT *, row_number() OVER (PARTITION BY family ORDER BY sse, alpha) AS k FROM sse_final) WHERE k = 1
+),
+history AS (
+  SELECT n.family, n.year, n.month, n.t, n.sales, n.sales_raw, n.is_outlier, tr.trend_ols,
+         CASE WHEN count(*) OVER w = 12 THEN avg(n.sales) OVER w END AS trend_ma, s.f AS trend_ses
+  FROM numbered n
+  JOIN trend tr ON tr.family IS NOT DISTINCT FROM n.family AND tr.t = n.t
+  JOIN ses_fit a ON a.family IS NOT DISTINCT FROM n.family
+  JOIN ses s ON s.family IS NOT DISTINCT FROM n.family AND s.alpha = a.alpha AND s.i = n.i
+  WINDOW w AS (PARTITION BY n.family ORDER BY n.t ROWS BETWEEN 6 PRECEDING AND 5 FOLLOWING)
+),
+scores AS (
+  SELECT family, m.method,
+         100 * avg(abs((sales - fitted) / sales)) FILTER (WHERE sales <> 0 AND fitted IS NOT NULL) AS mape,
+         count(*) FILTER (WHERE sales <> 0 AND fitted IS NOT NULL) AS n_scored
+  FROM history CROSS JOIN LATERAL (
+    VALUES ('ols', trend_ols, 1), ('ma', trend_ma, 2), ('ses', trend_ses, 3)) AS m(method, fitted, priority)
+  GROUP BY family, m.method
+),
+ranked_scores AS (
+  SELECT *, CASE method WHEN 'ols' THEN 1 WHEN 'ma' THEN 2 ELSE 3 END AS priority,
+         min(round(mape, 9)) OVER (PARTITION BY family) AS low
+  FROM scores
+),
+winner AS (
+  SELECT family, method AS best_method, mape FROM (
+    SELECT *, row_number() OVER (PARTITION BY family ORDER BY round(mape, 9), priority) AS k
+    FROM ranked_scores WHERE mape IS NOT NULL) WHERE k = 1
+)"""
+
+FAMILY_SMOOTHING = "WITH RECURSIVE " + FAMILY_PIPELINE[len("WITH "):] + "," + SMOOTHING_CTE
+
+SMOOTHING_FIT_SQL = FAMILY_SMOOTHING + """
+SELECT a.family, a.alpha, a.sse, f.n FROM ses_fit a JOIN fit f ON a.family IS NOT DISTINCT FROM f.family"""
+
+SMOOTHING_TREND_SQL = FAMILY_SMOOTHING + "\nSELECT family, t, sales, trend_ses FROM history"
+
+METHOD_COMPARISON_SQL = FAMILY_SMOOTHING + "\nSELECT family, method, mape, n_scored FROM scores"
+
+BEST_METHOD_SQL = FAMILY_SMOOTHING + "\nSELECT family, best_method, mape FROM winner"
+
+BEST_METHOD_FLAGS_SQL = FAMILY_SMOOTHING + """
+SELECT family, method, mape, COALESCE(round(mape, 9) = low, false) AS is_best FROM ranked_scores"""
+
+ROUNDED_SCORES_SQL = FAMILY_SMOOTHING + "\nSELECT family, method, round(mape, 2) AS mape, n_scored FROM scores"
+
+MODEL_SUMMARY_SQL = FAMILY_SMOOTHING + """
+SELECT f.family, f.slope, f.intercept,
+       CASE WHEN f.slope IS NOT NULL THEN
+         'sales = ' || printf('%.2f', round(f.slope, 2) + 0.0) || ' × t + ' || printf('%.2f', round(f.intercept, 2) + 0.0)
+       END AS equation,
+       round(a.alpha, 4) AS alpha, w.best_method, round(w.mape, 2) AS best_mape
+FROM fit f
+LEFT JOIN ses_fit a ON a.family IS NOT DISTINCT FROM f.family
+LEFT JOIN winner w ON w.family IS NOT DISTINCT FROM f.family"""
+
+HISTORY_TABLE_SQL = FAMILY_SMOOTHING + """
+SELECT family, year, month, t, sales, trend_ols, trend_ma, trend_ses FROM history"""
+
+TIMELINE_SQL = FAMILY_SMOOTHING + """
+SELECT family, t, 'history' AS phase, year, month, sales_raw, sales, is_outlier, trend_ols, trend_ma, trend_ses,
+       CAST(NULL AS DOUBLE) AS forecast, CAST(NULL AS DOUBLE) AS pessimistic, CAST(NULL AS DOUBLE) AS optimistic
+FROM history
+UNION ALL
+SELECT family, t, 'forecast', year, month, NULL, NULL, NULL, trend, NULL, NULL,
+       forecast, forecast * 0.9, forecast * 1.1
+FROM forecast"""
+
+INVOICE_FAMILY_FORECAST_JOB_SQL = FAMILY_SMOOTHING + """
+SELECT f.family, f.t, f.year, f.month, f.trend, f.seasonal_index, f.forecast, w.best_method
+FROM forecast f LEFT JOIN winner w ON w.family IS NOT DISTINCT FROM f.family"""
+
+SMOOTHING_FIT_ESTIMATED_SQL = "WITH RECURSIVE " + FAMILY_PIPELINE[len("WITH "):] + """,
+numbered AS (SELECT family, t, sales, row_number() OVER (PARTITION BY family ORDER BY t) AS i FROM repaired),
+grid AS (SELECT CAST(r.a AS DOUBLE) / 10000 AS alpha FROM range(0, 10001) AS r(a)),
+est AS (
+  SELECT n.family, g.alpha, n.i, n.sales AS y, n.sales AS y1, n.sales AS f, CAST(1 AS DOUBLE) AS w,
+         CAST(0 AS DOUBLE) AS s_ee, CAST(0 AS DOUBLE) AS s_ew, CAST(1 AS DOUBLE) AS s_ww
+  FROM numbered n CROSS JOIN grid g WHERE n.i = 1
+  UNION ALL
+  SELECT s.family, s.alpha, s.i + 1, n.sales, s.y1, s.f + s.alpha * (s.y - s.f), s.w * (1 - s.alpha),
+         s.s_ee + (n.sales - (s.f + s.alpha * (s.y - s.f))) * (n.sales - (s.f + s.alpha * (s.y - s.f))),
+         s.s_ew + (n.sales - (s.f + s.alpha * (s.y - s.f))) * (s.w * (1 - s.alpha)),
+         s.s_ww + (s.w * (1 - s.alpha)) * (s.w * (1 - s.alpha))
+  FROM est s JOIN numbered n ON n.family IS NOT DISTINCT FROM s.family AND n.i = s.i + 1
+),
+final AS (
+  SELECT s.family, s.alpha, s.y1 + s.s_ew / s.s_ww AS level0,
+         greatest(s.s_ee - s.s_ew * s.s_ew / s.s_ww, 0) AS sse
+  FROM est s JOIN (SELECT family, max(i) AS n FROM numbered GROUP BY family) m
+    ON s.family IS NOT DISTINCT FROM m.family AND s.i = m.n
+)
+SELECT family, alpha, level0, sse FROM (
+  SELECT *, row_number() OVER (PARTITION BY family ORDER BY sse, alpha) AS k FROM final) WHERE k = 1"""

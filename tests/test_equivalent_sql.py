@@ -76,6 +76,23 @@ CASES = [
     ("scenario_report", jobs.scenario_report, sql.SCENARIO_REPORT_SQL, ["family", "t"]),
 ]
 
+# Queries whose values depend on the fitted smoothing weight; any weight within
+# the accepted error tolerance is right, so they compare at 1e-6.
+SMOOTHING_CASES = [
+    ("smoothing_fit", fq.smoothing_fit, sql.SMOOTHING_FIT_SQL, ["family"]),
+    ("smoothing_fit_estimated", fq.smoothing_fit_estimated, sql.SMOOTHING_FIT_ESTIMATED_SQL, ["family"]),
+    ("smoothing_trend", fq.smoothing_trend, sql.SMOOTHING_TREND_SQL, ["family", "t"]),
+    ("method_comparison", fq.method_comparison, sql.METHOD_COMPARISON_SQL, ["family", "method"]),
+    ("best_method", fq.best_method, sql.BEST_METHOD_SQL, ["family"]),
+    ("best_method_flags", fq.best_method_flags, sql.BEST_METHOD_FLAGS_SQL, ["family", "method"]),
+    ("rounded_scores", fq.rounded_scores, sql.ROUNDED_SCORES_SQL, ["family", "method"]),
+    ("model_summary", fq.model_summary, sql.MODEL_SUMMARY_SQL, ["family"]),
+    ("history_table", fq.history_table, sql.HISTORY_TABLE_SQL, ["family", "t"]),
+    ("timeline", fq.timeline, sql.TIMELINE_SQL, ["family", "t"]),
+    ("invoice_family_forecast_job", jobs.invoice_family_forecast_job, sql.INVOICE_FAMILY_FORECAST_JOB_SQL,
+     ["family", "t"]),
+]
+
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -86,8 +103,10 @@ def connections():
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name,query,statement,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql(spark, connections, folder, name, query, statement, key):
+@pytest.mark.parametrize("name,query,statement,key,tol",
+                         [c + (1e-9,) for c in CASES] + [c + (1e-6,) for c in SMOOTHING_CASES],
+                         ids=[c[0] for c in CASES + SMOOTHING_CASES])
+def test_matches_sql(spark, connections, folder, name, query, statement, key, tol):
     data_dir = f"{data_root()}/{folder}"
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} folder")
@@ -95,4 +114,4 @@ def test_matches_sql(spark, connections, folder, name, query, statement, key):
     df = query(spark, data_dir)
     rel = con.sql(statement)
     assert df.columns == rel.columns, f"{name}: columns {df.columns} vs {rel.columns}"
-    assert_same_rows(df.collect(), rel.fetchall(), rel.columns, key, rel=1e-9, abs_=1e-9)
+    assert_same_rows(df.collect(), rel.fetchall(), rel.columns, key, rel=tol, abs_=1e-9)
