@@ -149,14 +149,22 @@ def scenario_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_result(spark, out, "forecast")
 
 
+def run_request_validation(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Write the verdict of every request and, apart, the rejected ones with
+    their reason (tables ``verdicts`` and ``quarantine``); returns the run folder."""
+    run_id, run_dir = sinks.new_run_dir(out_dir)
+    sinks.write_table(request_queries.scenario_request_validation(spark, data_dir), f"{run_dir}/verdicts")
+    verdicts = spark.read.parquet(f"{run_dir}/verdicts")
+    sinks.write_table(verdicts.filter(~F.col("valid")), f"{run_dir}/quarantine")
+    sinks.commit_run(spark, out_dir, run_id)
+    return run_dir
+
+
 def scenario_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation verdicts; rejected requests are also written to a quarantine table."""
     out = work_dir(spark, "scenario_requests")
-    checked = request_queries.scenario_request_validation(spark, data_dir)
-    sinks.write_table(checked, f"{out}/verdicts")
-    verdicts = spark.read.parquet(f"{out}/verdicts")
-    sinks.write_table(verdicts.filter(~F.col("valid")), f"{out}/quarantine")
-    return verdicts
+    run_request_validation(spark, data_dir, out)
+    return sinks.read_result(spark, out, "verdicts")
 
 
 # -- uploads --------------------------------------------------------------------

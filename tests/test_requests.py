@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.plans import feed_queries, request_queries
+from salescast.plans import feed_queries, jobs, request_queries
 from salescast.plans.forecasting import forecast_series
+from salescast.session import work_dir
 
 
 def test_answers_match_scope_forecasts(spark, sf001):
@@ -43,3 +44,12 @@ def test_answers_match_scope_forecasts(spark, sf001):
             assert got[t].method == req.method.strip().lower()
         checked += 1
     assert checked > 0
+
+
+def test_rejected_requests_are_set_aside(spark, sf0001):
+    run_dir = jobs.run_request_validation(spark, sf0001, work_dir(spark, "requests"))
+    verdicts = spark.read.parquet(f"{run_dir}/verdicts").collect()
+    quarantine = {r.request_id: r.reason for r in spark.read.parquet(f"{run_dir}/quarantine").collect()}
+    assert quarantine == {r.request_id: r.reason for r in verdicts if not r.valid}
+    assert quarantine and all(reason is not None for reason in quarantine.values())
+    assert len({r.request_id for r in verdicts}) == len(verdicts)
