@@ -8,11 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.llm.exact_copies import exact_copy_groups
+from salescast.llm import toxicity
+from salescast.llm.mixing import mixed_words
+from salescast.llm.near_vectors import near_vector_groups
 from salescast.llm.packing import pack_documents
+from salescast.llm.repeated_lines import remove_repeated_lines
 from salescast.llm.simhash import near_copy_groups
 from salescast.llm.token_counts import with_token_counts
+from salescast.llm.url_filter import Rule, judge_pages
 from salescast.sources.tables import read_table
 
+#: Which pages may be used: the longest rule that fits a url decides.
+PAGE_RULES = (Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"),
+              Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow"))
 #: Token that ends a document in the packed sequences.
 END_ID = 2
 
@@ -45,3 +53,37 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of equal texts of every document, and the document that stays."""
     return exact_copy_groups(read_table(spark, data_dir, "documents"))
+
+
+def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix takes of every document, and its source's target."""
+    return mixed_words(read_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def near_vector_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of near duplicates of every embedding."""
+    return near_vector_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.Chain:
+    """The chain junk, toxic, fitted on a bounded sample of the labelled documents."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    return toxicity.train(read_table(spark, data_dir, "documents"), labels, ["junk", "toxic"])
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities of junk and toxicity of every document, and the verdict."""
+    scores = toxicity.score(read_table(spark, data_dir, "documents"), toxicity_chain(spark, data_dir))
+    return scores.withColumn("toxic", F.col("p_toxic") >= 0.5)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by rule or by the links between hosts."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_pages(pages, PAGE_RULES).select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one has, and what was cut."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs).select("doc_id", "n_removed", "removed", "text")
