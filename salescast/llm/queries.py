@@ -13,6 +13,7 @@ from salescast.llm.mixing import mixed_words
 from salescast.llm.near_vectors import near_vector_groups
 from salescast.llm.packing import pack_documents
 from salescast.llm.repeated_lines import remove_repeated_lines
+from salescast.llm.repeated_strings import remove_repeated_strings
 from salescast.llm.simhash import near_copy_groups
 from salescast.llm.token_counts import with_token_counts
 from salescast.llm.url_filter import Rule, judge_pages
@@ -87,3 +88,11 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier one has, and what was cut."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs).select("doc_id", "n_removed", "removed", "text")
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    cut = remove_repeated_strings(read_table(spark, data_dir, "documents"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return cut.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))

@@ -106,8 +106,7 @@ def _fit(texts: list[np.ndarray], names: list[str], before: np.ndarray, truth: n
 def fit_chain(texts: list[str], labels: dict[str, list[int]]) -> Chain:
     """The chain for ``labels`` (0 or 1 per text and category), in their order."""
     numbers: dict[str, int] = {}
-    found = [features(text or "") for text in texts]
-    coded = [np.array([numbers.setdefault(name, len(numbers)) for name in sorted(names)]) for names in found]
+    coded = [np.array([numbers.setdefault(name, len(numbers)) for name in sorted(features(text or ""))], np.int32) for text in texts]
     names, chain = list(numbers), Chain(list(labels))
     before, fold = np.zeros((len(texts), 0)), np.arange(len(texts)) % FOLDS
     for truth in map(np.asarray, labels.values()):
@@ -117,7 +116,7 @@ def fit_chain(texts: list[str], labels: dict[str, list[int]]) -> Chain:
             if len(rows):
                 link = _fit([coded[row] for row in rows], names, before[rows], truth[rows])
                 for row in np.flatnonzero(fold == part):
-                    held_out[row] = link.probability(found[row], before[row].tolist())
+                    held_out[row] = link.probability({names[number] for number in coded[row]}, before[row].tolist())
         chain.links.append(_fit(coded, names, before, truth) if len(texts) else Link(-30.0, {}, [0.0] * before.shape[1]))
         before = np.column_stack([before, held_out])
     return chain
