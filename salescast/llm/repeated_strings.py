@@ -34,6 +34,8 @@ GRAM = 24
 RANGE_BYTES, SAMPLED_DOCS, SAMPLED_CHARS = 32 << 20, 1_000, 20_000
 #: Bytes of text searched at once, and rows of text compared at once.
 SEARCHED_BYTES, COMPARED_ROWS = 1 << 19, 8_192
+#: Bytes of text around suffixes in one task, and rows of it that leave a task at once.
+AROUND_BYTES, SENT_ROWS = 16 << 20, 30_000
 #: Suffixes that share their leading bytes in one task; more are dealt to several.
 SHARED_SUFFIXES = 50_000
 #: Odd, so it has an inverse modulo 2**64.
@@ -175,13 +177,12 @@ def _sorted_suffixes(docs: DataFrame, length: int) -> DataFrame:
     return packed.groupBy("part").applyInPandas(compare, "id long, at long, before int, after int, key long, shares long")
 
 
-def _texts_around(text: bytes, marks: list, length: int) -> np.ndarray:
+def _texts_around(text: bytes, marks: np.ndarray, length: int) -> np.ndarray:
     """A row per mark with the bytes of its strings, the anchor always in the same column."""
-    reach = length - GRAM
+    reach, data = length - GRAM, np.frombuffer(text, np.uint8)
     table = np.zeros((len(marks), reach + length), np.uint8)
-    for row, mark in enumerate(marks):
-        start, end = mark["at"] - mark["before"], mark["at"] - mark["after"] + length
-        table[row, reach - mark["before"]:reach - mark["after"] + length] = np.frombuffer(text[start:end], np.uint8)
+    for row, (at, before, after) in enumerate(marks[:, :3].tolist()):
+        table[row, reach - before:reach - after + length] = data[at - before:at - after + length]
     return table
 
 
@@ -219,25 +220,34 @@ def _shared_strings(packed: DataFrame, suffixes: DataFrame, length: int) -> Data
     """Step 2: ``id``, ``start``, ``end`` of repeats among suffixes with common leading bytes."""
     reach = length - GRAM
     shared = suffixes.filter("shares is not null")
-    parts = shared.count() * (reach + length) // RANGE_BYTES + 1
-    marks = shared.groupBy("id").agg(F.collect_list(F.struct("at", "before", "after", "key", "shares")).alias("marks"))
+    parts = shared.count() * (reach + length) // AROUND_BYTES + 1
+    fields = ("at", "before", "after", "key", "shares")
+    marks = (shared.groupBy("id").agg(F.collect_list(F.struct(*fields)).alias("marks"))
+             .select("id", *(F.col(f"marks.{field}").alias(field) for field in fields)))
+
+    def deal(ids: list, marked: list, tables: list) -> pd.DataFrame:
+        (at, before, after, key, shares), around = np.concatenate(marked).T, np.concatenate(tables)
+        key, tasks = key.astype(np.uint64), -(-shares // SHARED_SUFFIXES)
+        row, task = _dealt(around, key, before, after, tasks, length)
+        part = _mixed(key[row] + task.astype(np.uint64) * BASE) % np.uint64(parts)
+        return _batches_of({"ids": np.concatenate(ids)[row], "at": at[row].astype(np.uint32), "key": key[row],
+                            "before": before[row].astype(np.uint8), "after": after[row].astype(np.uint8),
+                            "task": task.astype(np.uint32), "tasks": tasks[row].astype(np.uint32), "around": around[row]}, part)
 
     def surround(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unpack = zstandard.ZstdDecompressor()
+        unpack, waiting, rows = zstandard.ZstdDecompressor(), ([], [], []), 0
         for batch in batches:
-            ids, marked, tables = [], [], []
-            for key, data, found in batch.itertuples(index=False):
-                ids.append(np.full(len(found), key, np.int64))
-                marked.extend((mark["at"], mark["before"], mark["after"], mark["key"], mark["shares"]) for mark in found)
-                tables.append(_texts_around(unpack.decompress(data), found, length))
-            if marked:
-                at, before, after, key, shares = np.array(marked, np.int64).T
-                around, key, tasks = np.concatenate(tables), key.astype(np.uint64), -(-shares // SHARED_SUFFIXES)
-                row, task = _dealt(around, key, before, after, tasks, length)
-                part = _mixed(key[row] + task.astype(np.uint64) * BASE) % np.uint64(parts)
-                yield _batches_of({"ids": np.concatenate(ids)[row], "at": at[row].astype(np.uint32), "key": key[row],
-                                   "before": before[row].astype(np.uint8), "after": after[row].astype(np.uint8),
-                                   "task": task.astype(np.uint32), "tasks": tasks[row].astype(np.uint32), "around": around[row]}, part)
+            for key, data, *found in batch.itertuples(index=False):
+                marks = np.stack(found, axis=1).astype(np.int64)
+                for part, value in zip(waiting, (np.full(len(marks), key, np.int64), marks,
+                                                 _texts_around(unpack.decompress(data), marks, length)), strict=True):
+                    part.append(value)
+                rows += len(marks)
+                if rows >= SENT_ROWS:
+                    yield deal(*waiting)
+                    waiting, rows = ([], [], []), 0
+        if rows:
+            yield deal(*waiting)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         ids, at, key = _column(group, "ids", "i8"), _column(group, "at", "u4").astype(np.int64), _column(group, "key", "u8")
