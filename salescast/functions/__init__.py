@@ -4,7 +4,6 @@ from salescast.functions.calendar import (
     MONTH_ABBREVIATIONS,
     month_label,
     period_index,
-    period_month,
     shift_month,
     utc_year_month,
     wall_year_month,
@@ -17,7 +16,6 @@ __all__ = [
     "MONTH_ABBREVIATIONS",
     "month_label",
     "period_index",
-    "period_month",
     "shift_month",
     "utc_year_month",
     "wall_year_month",

@@ -43,11 +43,6 @@ def period_index(year, month, origin_year: int) -> Column:
     return ((_col(year) - F.lit(origin_year)) * 12 + _col(month)).cast("int")
 
 
-def period_month(t, first_month: int = 1) -> Column:
-    """Calendar month (1-12) of period ``t`` when ``t = 1`` is ``first_month``."""
-    return (F.pmod(_col(t) + F.lit(first_month - 2), F.lit(12)) + 1).cast("int")
-
-
 def shift_month(year, month, months) -> tuple[Column, Column]:
     """The calendar ``(year, month)`` that lies ``months`` after ``(year, month)``."""
     step = F.lit(months) if isinstance(months, int) else _col(months)
@@ -56,7 +51,8 @@ def shift_month(year, month, months) -> tuple[Column, Column]:
 
 
 def month_label(month, year) -> Column:
-    """``Jul 2023``: French month abbreviation, a space and the 4-digit year."""
+    """``Jul 2023``: French month abbreviation, a space and the 4-digit year;
+    null when the month is not 1 to 12."""
     names = F.array(*[F.lit(n) for n in MONTH_ABBREVIATIONS])
-    return F.concat(F.element_at(names, _col(month).cast("int")), F.lit(" "),
+    return F.concat(F.get(names, _col(month).cast("int") - 1), F.lit(" "),
                     F.lpad(_col(year).cast("string"), 4, "0"))

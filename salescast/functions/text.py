@@ -11,8 +11,8 @@ def _col(c) -> Column:
 
 
 def strip_whitespace(text) -> Column:
-    """Remove white space (not only blanks) at both ends."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    """Remove white space at both ends, no-break spaces included."""
+    return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
 
 
 def normalize_code(text) -> Column:

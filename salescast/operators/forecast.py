@@ -6,7 +6,8 @@ and month.  The seasonal forecast is the least-squares trend at ``t`` times
 the index of the period's calendar month; it is generated from the
 seasonality rows themselves (each calendar month with an index yields the
 horizon steps that fall in it), so no join with a calendar is needed and a
-month without an index simply yields no forecast.
+month without an index simply yields no forecast.  Rows whose month is no
+calendar month (1 to 12) yield none either.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ def forecast_from_indices(seasonality: DataFrame, keys: list[str], horizon=12,
     """
     h = _horizon(horizon)
     first_step = (F.pmod(F.col("month") - F.col("last_month") - 1, F.lit(12)) + 1).cast("int")
-    steps = F.when(first_step <= h, F.sequence(first_step, h, F.lit(12)))
+    steps = F.when(F.col("month").between(1, 12) & (first_step <= h), F.sequence(first_step, h, F.lit(12)))
     rows = seasonality.select(*keys, "month", "seasonal_index", "slope", "intercept",
                               *SERIES_END, *carry, F.explode(steps).alias("_h"))
     year, _ = shift_month("last_year", "last_month", F.col("_h"))

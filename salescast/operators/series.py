@@ -50,12 +50,6 @@ def regroup_totals(totals: DataFrame, keys: list[str]) -> DataFrame:
                  F.sum("n_lines").alias("n_lines")))
 
 
-def monthly_series(lines: DataFrame, keys: list[str], ts_col: str, amount_col: str,
-                   origin_year: int, utc: bool = True) -> DataFrame:
-    """Roll transactions up into one row per series and month with sales."""
-    return to_series(monthly_totals(lines, keys, ts_col, amount_col, origin_year, utc), keys)
-
-
 def rollup_through(totals: DataFrame, dimension: DataFrame, on: str, key: str,
                    attribute: Column) -> DataFrame:
     """Re-key monthly totals by an attribute of a dimension table.
@@ -73,16 +67,14 @@ def rollup_through(totals: DataFrame, dimension: DataFrame, on: str, key: str,
 def zero_fill(totals: DataFrame, keys: list[str], first_t: int, last_t: int,
               origin_year: int) -> DataFrame:
     """One row per series and every ``t`` in ``first_t..last_t``; months with
-    no lines get a zero total.
+    no lines get a zero total, also when all lines lie outside that range.
 
     The months of each series (at most ``last_t - first_t + 1`` entries) are
     gathered into a map and the full range is exploded from it, so no join
     with a generated calendar is needed.
     """
-    packed = (totals.filter(F.col("t").between(first_t, last_t))
-              .groupBy(*keys)
-              .agg(F.map_from_entries(F.collect_list(F.struct(
-                  "t", F.struct("amount_sum", "n_lines")))).alias("_m")))
+    month = F.when(F.col("t").between(first_t, last_t), F.struct("t", F.struct("amount_sum", "n_lines")))
+    packed = totals.groupBy(*keys).agg(F.map_from_entries(F.collect_list(month)).alias("_m"))
     exploded = packed.select(*keys, "_m", F.explode(F.sequence(F.lit(first_t), F.lit(last_t))).alias("t"))
     cell = F.element_at("_m", F.col("t"))
     return exploded.select(

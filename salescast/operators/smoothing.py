@@ -26,8 +26,6 @@ from salescast.operators._windows import by_series
 from salescast.sources.shipping import ship_by_value
 
 GRID_STEPS = 10_000      # weights are multiples of 1 / GRID_STEPS in [0, 1]
-COARSE_STRIDE = 10       # first pass every 0.001
-REFINE_BASINS = 4        # local minima of the first pass that are refined
 
 
 def _sse_first(y: np.ndarray, alphas: np.ndarray) -> np.ndarray:
@@ -68,32 +66,16 @@ def _sse_estimated(y: np.ndarray, alphas: np.ndarray) -> tuple[np.ndarray, np.nd
 def search_weight(y: np.ndarray, estimated: bool = False) -> tuple[float, float, float]:
     """Weight (multiple of 0.0001) with the smallest squared error.
 
-    A pass every 0.001 finds the basins; the best few local minima are then
-    scanned at full resolution ten steps either side.  Among equal errors the
-    smallest weight wins.  Returns ``(alpha, sse, level0)``.
+    Every weight of the grid is tried, vectorised over the weights.  Among
+    equal errors the smallest weight wins.  Returns ``(alpha, sse, level0)``.
     """
     y = np.asarray(y, dtype=float)
     if y.size == 0:
         return float("nan"), float("nan"), float("nan")
-
-    def evaluate(idx: np.ndarray):
-        alphas = idx / GRID_STEPS
-        if estimated:
-            return _sse_estimated(y, alphas)
-        return _sse_first(y, alphas), np.full(alphas.shape, y[0])
-
-    coarse = np.arange(0, GRID_STEPS + 1, COARSE_STRIDE)
-    c_sse, _ = evaluate(coarse)
-    left = np.concatenate(([np.inf], c_sse[:-1]))
-    right = np.concatenate((c_sse[1:], [np.inf]))
-    minima = np.flatnonzero((c_sse <= left) & (c_sse <= right))
-    best = minima[np.argsort(c_sse[minima], kind="stable")[:REFINE_BASINS]]
-    fine = np.unique(np.concatenate(
-        [np.arange(max(0, coarse[i] - COARSE_STRIDE), min(GRID_STEPS, coarse[i] + COARSE_STRIDE) + 1)
-         for i in best]))
-    f_sse, f_level = evaluate(fine)
-    pick = int(np.argmin(f_sse))
-    return float(fine[pick] / GRID_STEPS), float(f_sse[pick]), float(f_level[pick])
+    alphas = np.arange(GRID_STEPS + 1) / GRID_STEPS
+    sse, level0 = _sse_estimated(y, alphas) if estimated else (_sse_first(y, alphas), np.full(alphas.shape, y[0]))
+    pick = int(np.argmin(sse))
+    return float(alphas[pick]), float(sse[pick]), float(level0[pick])
 
 
 def refine_weight(y: np.ndarray, alpha: float, estimated: bool = True,

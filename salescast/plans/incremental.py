@@ -1,135 +1,139 @@
 """Incremental monthly sales per family, kept current load by load.
 
-The store keeps two tables: the current version of every line seen so far
-(``lines``) and the monthly totals per family and period (``monthly``).
-Applying new versions is a merge: for each line the newest version wins,
-the contribution of the version it replaces is retracted and its own is
-added.  Newest-wins is associative, so applying several load batches in
-one merge gives the same tables as applying them one by one.
-
-Every merge writes new table versions into fresh folders and then appends
-one row to the progress log ``_progress`` (version folders, last applied
-batch, running maximum of invoice times).  A merge that stops half-way
-leaves folders no log row points to; the next merge resumes from the last
-logged state, so nothing is lost or counted twice.  The written versions
-also cut the lineage of each merge.
+The store keeps two append-only tables.  ``lines`` gets a row whenever a load
+batch brings a newer version of an invoice line; ``changes`` gets, per batch,
+family and month, what these versions added less what the versions they
+replace had contributed.  The monthly table after any batch is the sum of the
+changes up to it, so every intermediate state can be read.
+
+A merge reads the stored versions of the lines it brings and writes only what
+changed.  Its rows carry the id of the run; they count once the run stands in
+the progress log ``_progress``, with one row per batch.  A merge that stops
+half-way leaves rows of a run that is in no log, so the next merge resumes
+from the last logged batch and nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescast.functions.calendar import period_index, utc_year_month
+from salescast.functions.calendar import period_index, utc_date, utc_year_month
 from salescast.sources import invoice_feed as feed
+from salescast.sources.sinks import read_or_empty
 
 MONEY = "decimal(18,2)"
-LINE_STATE = "line_id bigint, loaded_ts timestamp, family string, year int, month int, t int, " \
-             "amount decimal(18,2), valid boolean"
-MONTHLY = "family string, year int, month int, t int, amount_sum decimal(28,2), n_lines bigint"
-PROGRESS = "version bigint, lines_dir string, monthly_dir string, last_batch string, batch_id bigint"
+PLACED = "family string, year int, month int, t int, amount decimal(18,2), valid boolean"
+LINES = f"batch string, line_id bigint, loaded_ts timestamp, {PLACED}, replaced struct<{PLACED}>, run string"
+CHANGES = "batch string, family string, year int, month int, t int, amount_sum decimal(28,2), n_lines bigint, run string"
+PROGRESS = "version bigint, run string, last_batch string, batch_id bigint"
+FIELDS = ("family", "year", "month", "t", "amount", "valid")
 
 
 class MonthlyStore:
-    """A family monthly sales table with its line state under ``root``."""
+    """A family monthly sales table with its line versions under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     # -- state ------------------------------------------------------------------
-    def _progress(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_progress")
-        except Exception:  # no log yet: an empty store
-            return None
+    def progress(self) -> DataFrame:
+        """One row per applied batch."""
+        return read_or_empty(self.spark, f"{self.root}/_progress", PROGRESS)
 
     def head(self):
-        """Last committed progress row, or None for an empty store."""
-        log = self._progress()
-        if log is None:
-            return None
-        return log.orderBy(F.desc("version")).first()
-
-    def lines(self) -> DataFrame:
-        head = self.head()
-        if head is None:
-            return self.spark.createDataFrame([], LINE_STATE)
-        return self.spark.read.parquet(head.lines_dir)
-
-    def monthly(self) -> DataFrame:
-        head = self.head()
-        if head is None:
-            return self.spark.createDataFrame([], MONTHLY)
-        return self.spark.read.parquet(head.monthly_dir)
-
-    def table(self) -> DataFrame:
-        """The monthly sales table: ``family, t, year, month, sales, n_lines``."""
-        return self.monthly().select(
-            "family", "t", "year", "month",
-            (F.col("amount_sum").cast("double") / 1000.0).alias("sales"), "n_lines")
+        """Progress row of the last applied batch, or None for an empty store."""
+        return self.progress().orderBy(F.desc("version"), F.desc("last_batch")).first()
+
+    def _committed(self, name: str, schema: str) -> DataFrame:
+        return (read_or_empty(self.spark, f"{self.root}/{name}", schema)
+                .join(self.progress().select("run").distinct(), "run", "left_semi"))
+
+    def table(self, until: str | None = None) -> DataFrame:
+        """``family, t, year, month, sales, n_lines`` after batch ``until``, or the last."""
+        changes = self._committed("changes", CHANGES)
+        if until is not None:
+            changes = changes.filter(F.col("batch") <= until)
+        return (changes.groupBy("family", "t", "year", "month")
+                .agg(F.sum("amount_sum").alias("_sum"), F.sum("n_lines").cast("bigint").alias("n_lines"))
+                .filter(F.col("n_lines") != 0)
+                .select("family", "t", "year", "month", (F.col("_sum").cast("double") / 1000.0).alias("sales"), "n_lines"))
 
     # -- merge --------------------------------------------------------------------
     def apply(self, versions: DataFrame, products: DataFrame, last_batch: str,
               batch_id: int | None = None) -> None:
-        """Merge raw feed rows ``versions`` and commit them as ``last_batch``."""
+        """Merge raw feed rows and commit them; ``last_batch`` is their last batch.
+
+        ``versions`` carries ``batch``, text that sorts in the order of the
+        batches; batches of one merge are told apart in the result.
+        """
         head = self.head()
         version = 0 if head is None else head.version + 1
-        newest = feed.latest_versions(versions, ("invoice_ts", "net_amount", "product_id"))
+        run = f"{version:06d}-{uuid.uuid4().hex[:8]}"
+        wanted = ("invoice_ts", "net_amount", "product_id")
+        newest = versions.groupBy("batch", "line_id").agg(
+            F.max("loaded_ts").alias("loaded_ts"), *[F.max_by(c, "loaded_ts").alias(c) for c in wanted])
         year, month = utc_year_month("invoice_ts")
         incoming = (newest.join(feed.product_family(products), "product_id", "left")
-                    .select("line_id", "loaded_ts", "family", year.alias("year"), month.alias("month"),
+                    .select("batch", "line_id", "loaded_ts", "family", year.alias("year"), month.alias("month"),
                             period_index(year, month, feed.ORIGIN_YEAR).alias("t"),
                             F.col("net_amount").cast(MONEY).alias("amount"),
                             (F.col("invoice_ts").isNotNull() & F.col("net_amount").isNotNull()).alias("valid")))
-        state = self.lines()
-        old = state.select(*[F.col(c).alias(f"old_{c}") for c in state.columns])
-        paired = incoming.join(old, incoming["line_id"] == old["old_line_id"], "left")
-        changed = paired.filter(F.col("old_loaded_ts").isNull() | (F.col("loaded_ts") > F.col("old_loaded_ts")))
-        added = changed.filter("valid").select("family", "year", "month", "t", F.col("amount").alias("amount_sum"),
-                                              F.lit(1).cast("bigint").alias("n_lines"))
-        removed = changed.filter(F.col("old_valid")).select(
-            F.col("old_family").alias("family"), F.col("old_year").alias("year"),
-            F.col("old_month").alias("month"), F.col("old_t").alias("t"),
-            (-F.col("old_amount")).alias("amount_sum"), F.lit(-1).cast("bigint").alias("n_lines"))
-        monthly = (self.monthly().unionByName(added).unionByName(removed)
-                   .groupBy("family", "year", "month", "t")
-                   .agg(F.sum("amount_sum").cast("decimal(28,2)").alias("amount_sum"),
-                        F.sum("n_lines").cast("bigint").alias("n_lines"))
-                   .filter(F.col("n_lines") != 0))
-        replaced = changed.select("line_id", "loaded_ts", "family", "year", "month", "t", "amount", "valid")
-        lines = state.join(replaced.select("line_id"), "line_id", "left_anti").unionByName(replaced)
-        tag = f"{version:06d}-{uuid.uuid4().hex[:8]}"
-        lines_dir, monthly_dir = f"{self.root}/lines/{tag}", f"{self.root}/monthly/{tag}"
-        lines.write.parquet(lines_dir)
-        monthly.write.parquet(monthly_dir)
-        record = self.spark.createDataFrame(
-            [(version, lines_dir, monthly_dir, last_batch, batch_id)], PROGRESS)
-        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_progress")
+        both = incoming
+        if head is not None:
+            stored = self._committed("lines", LINES).join(versions.select("line_id").distinct(), "line_id", "left_semi")
+            both = incoming.unionByName(stored.select(F.lit("").alias("batch"), "line_id", "loaded_ts", *FIELDS))
+        earlier = Window.partitionBy("line_id").orderBy("batch", "loaded_ts").rowsBetween(Window.unboundedPreceding, -1)
+        changed = (both.withColumn("_newest", F.max("loaded_ts").over(earlier))
+                   .withColumn("replaced", F.max_by(F.struct(*FIELDS), "loaded_ts").over(earlier))
+                   .filter((F.col("batch") != "") & (F.col("_newest").isNull() | (F.col("loaded_ts") > F.col("_newest"))))
+                   .drop("_newest"))
+        self._append(changed, "lines", run)
+        lines = self.spark.read.schema(LINES).parquet(f"{self.root}/lines").filter(F.col("run") == run)
+        part = lambda source, sign: F.struct(
+            *[F.col(f"{source}{c}").alias(c) for c in ("family", "year", "month", "t", "valid")],
+            (F.col(f"{source}amount") * sign).cast(MONEY).alias("amount"), F.lit(sign).alias("n"))
+        changes = (lines.select("batch", F.inline(F.array(part("", 1), part("replaced.", -1)))).filter("valid")
+                   .groupBy("batch", "family", "year", "month", "t")
+                   .agg(F.sum("amount").cast("decimal(28,2)").alias("amount_sum"), F.sum("n").alias("n_lines")))
+        self._append(changes, "changes", run)
+        last = self.spark.createDataFrame([(last_batch,)], "last_batch string")
+        log = lines.select(F.col("batch").alias("last_batch")).union(last).distinct().select(
+            F.lit(version).cast("bigint").alias("version"), F.lit(run).alias("run"), "last_batch",
+            F.lit(batch_id).cast("bigint").alias("batch_id"))
+        log.coalesce(1).write.mode("append").parquet(f"{self.root}/_progress")
+
+    def _append(self, rows: DataFrame, name: str, run: str) -> None:
+        rows.withColumn("run", F.lit(run)).write.partitionBy("run").mode("append").parquet(f"{self.root}/{name}")
 
 
 def load_day(ts="loaded_ts") -> F.Column:
     """The UTC calendar day of a load time, as ``yyyy-MM-dd`` text."""
-    from salescast.functions.calendar import utc_date
     return F.date_format(utc_date(ts), "yyyy-MM-dd")
 
 
+def _day_after(day: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+
+
 def upsert_load_batches(spark: SparkSession, feed_rows: DataFrame, products: DataFrame, store_root: str,
                         until_day: str) -> MonthlyStore:
     """Apply every daily load batch after the store's last one, up to ``until_day``.
 
-    Batches are UTC calendar days of ``loaded_ts``.  All pending days are
-    merged at once (newest version wins, which equals day-by-day order).
+    Batches are UTC calendar days of ``loaded_ts``.  All pending days go into
+    one merge, which keeps them apart: ``MonthlyStore.table`` gives the state
+    after each.  The scan reads only rows loaded on pending days.
     """
     store = MonthlyStore(spark, store_root)
     head = store.head()
-    day = load_day()
-    pending = feed_rows.filter(day <= F.lit(until_day))
+    if head is not None and head.last_batch >= until_day:
+        return store
+    pending = feed_rows.filter(F.col("loaded_ts") < F.lit(_day_after(until_day)))
     if head is not None:
-        if head.last_batch >= until_day:
-            return store
-        pending = pending.filter(day > F.lit(head.last_batch))
-    store.apply(pending, products, until_day)
+        pending = pending.filter(F.col("loaded_ts") >= F.lit(_day_after(head.last_batch)))
+    store.apply(pending.withColumn("batch", load_day()), products, until_day)
     return store

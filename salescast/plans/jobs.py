@@ -91,6 +91,7 @@ def results_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_invoice_line_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Write the clean line table and the quarantine of invalid current versions.
 
+    Versions are resolved once, into the run folder; both tables come from there.
     Each run is published under ``out_dir`` through the commit log, so the
     current tables are those of the latest run; a rerun on the same feed
     publishes identical tables and never deletes an earlier run.  Returns
@@ -98,12 +99,17 @@ def run_invoice_line_ingest(spark: SparkSession, data_dir: str, out_dir: str) ->
     """
     feed = read_table(spark, data_dir, "invoice_lines")
     products = read_table(spark, data_dir, "products")
-    kept = invoice_feed.kept_lines(feed, ("invoice_id", "invoice_ts", "outlet_id", "product_id", "quantity",
-                                          "net_amount"))
-    clean = (kept.join(invoice_feed.product_family(products), "product_id", "left")
+    run_id, run_dir = sinks.new_run_dir(out_dir)
+    fields = ("invoice_id", "invoice_ts", "outlet_id", "product_id", "quantity", "net_amount")
+    sinks.write_table(invoice_feed.latest_versions(feed, fields), f"{run_dir}/_current")
+    current = spark.read.parquet(f"{run_dir}/_current")
+    clean = (invoice_feed.valid_lines(current).join(invoice_feed.product_family(products), "product_id", "left")
              .select("line_id", "invoice_id", "invoice_ts", "loaded_ts", "outlet_id", "product_id",
                      "quantity", "net_amount", "family", "t"))
-    return sinks.publish(spark, {"clean_lines": clean, "quarantine": invoice_feed.quarantine(feed)}, out_dir)
+    sinks.write_table(clean, f"{run_dir}/clean_lines")
+    sinks.write_table(invoice_feed.invalid_lines(current), f"{run_dir}/quarantine")
+    sinks.commit_run(spark, out_dir, run_id)
+    return run_dir
 
 
 def invoice_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,8 +222,8 @@ def run_csv_upload_forecast(spark: SparkSession, data_dir: str, out_dir: str,
     uploads = read_table(spark, data_dir, "upload_lines")
     sinks.write_table(csv_uploads.parse_uploads(uploads), f"{run_dir}/_parsed")
     parsed = spark.read.parquet(f"{run_dir}/_parsed")
-    sinks.write_table(csv_uploads.rejected_uploads(parsed), f"{run_dir}/rejected")
-    series = csv_uploads.clean_uploads(parsed)
+    sinks.write_table(csv_uploads.rejected_uploads(parsed, uploads), f"{run_dir}/rejected")
+    series = csv_uploads.clean_uploads(parsed, spark.read.parquet(f"{run_dir}/rejected"))
     run = materialise(spark, forecast_series(series, ["file_name"]), f"{run_dir}/_analysis")
     band = with_scenarios(run.forecast, pessimistic_pct, optimistic_pct)
     forecast = band.select("file_name", "t", month_label("month", "year").alias("month_label"),

@@ -16,7 +16,9 @@ from salescast.functions.calendar import month_label
 from salescast.functions.text import normalize_code, normalize_label, strip_whitespace
 from salescast.operators.series import regroup_totals, to_series
 from salescast.plans.forecasting import forecast_series
+from salescast.session import work_dir
 from salescast.sources import invoice_feed as feed
+from salescast.sources import sinks
 from salescast.sources.tables import read_table
 
 SCOPES = ("global", "family", "outlet")
@@ -73,8 +75,8 @@ def scope_series(kept: DataFrame, products: DataFrame, wanted: DataFrame) -> Dat
     Kept lines are aggregated once by product, outlet and month.  Each of
     those rows then counts towards three scopes (global, its family, its
     outlet) - the same as grouping sets - and one more aggregation yields
-    every scope series, so the feed is read and shuffled once.  A semi-join
-    keeps only scopes that some valid request asks for.
+    every scope series, so the feed is read and shuffled once.  The join keeps
+    only scopes that some valid request asks for.
     """
     base = feed.line_totals(kept, ["product_id", "outlet_id"])
     with_family = base.join(feed.product_family(products), "product_id", "left")
@@ -84,20 +86,23 @@ def scope_series(kept: DataFrame, products: DataFrame, wanted: DataFrame) -> Dat
         F.struct(F.lit("outlet").alias("scope"), F.col("outlet_id").cast("string").alias("target")))
     spread = (with_family.select("year", "month", "t", "amount_sum", "n_lines", F.inline(scopes))
               .filter(F.col("target").isNotNull()))
-    totals = regroup_totals(spread, ["scope", "target"]).join(
-        wanted.select("scope", "target"), ["scope", "target"], "left_semi")
-    return to_series(totals, ["scope", "target"]).join(wanted, ["scope", "target"])
+    return to_series(regroup_totals(spread, ["scope", "target"]), ["scope", "target"]).join(wanted, ["scope", "target"])
 
 
 def answer_requests(valid: DataFrame, kept: DataFrame, products: DataFrame) -> DataFrame:
-    """Scenario forecast rows for every valid request (one answer per id)."""
+    """Scenario forecast rows for every valid request (one answer per id).
+
+    Requests are spread over their months first, so each meets only the months
+    it asks for and a popular scope is joined by scope and month.
+    """
     req = valid.select("request_id", F.col("scope_n").alias("scope"),
                        F.coalesce("target", F.lit("")).alias("target"), F.col("method_n").alias("method"),
                        "pessimistic_pct", "optimistic_pct", "horizon")
     wanted = req.groupBy("scope", "target").agg(F.max("horizon").alias("max_horizon"))
     series = scope_series(kept, products, wanted)
     run = forecast_series(series, ["scope", "target"], 2, 12, "max_horizon", smoothing=None)
-    rows = run.forecast.join(req, ["scope", "target"]).filter(F.col("step") <= F.col("horizon"))
+    asked = req.withColumn("step", F.explode(F.sequence(F.lit(1), F.col("horizon")))).drop("horizon")
+    rows = run.forecast.join(asked, ["scope", "target", "step"])
     f = F.col("forecast")
     return rows.select(
         "request_id", "t", month_label("month", "year").alias("month_label"),
@@ -105,9 +110,23 @@ def answer_requests(valid: DataFrame, kept: DataFrame, products: DataFrame) -> D
         (f * (1.0 + F.col("optimistic_pct") / 100.0)).alias("optimistic"), "method")
 
 
-def scenario_request_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every valid request once with its scope, horizon and percentages."""
+def run_scenario_requests(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Answer every valid request and set the others aside with their reason
+    (tables ``answers`` and ``rejected``); returns the run folder."""
+    run_id, run_dir = sinks.new_run_dir(out_dir)
     requests = read_table(spark, data_dir, "scenario_requests")
-    checked = validate_requests(requests, _targets(spark, data_dir))
+    sinks.write_table(validate_requests(requests, _targets(spark, data_dir)), f"{run_dir}/_checked")
+    checked = spark.read.parquet(f"{run_dir}/_checked")
+    sinks.write_table(checked.filter("not valid").select("request_id", "reason"), f"{run_dir}/rejected")
     kept = feed.kept_lines(read_table(spark, data_dir, "invoice_lines"), ("product_id", "outlet_id"))
-    return answer_requests(checked.filter("valid"), kept, read_table(spark, data_dir, "products"))
+    answers = answer_requests(checked.filter("valid"), kept, read_table(spark, data_dir, "products"))
+    sinks.write_table(answers, f"{run_dir}/answers")
+    sinks.commit_run(spark, out_dir, run_id)
+    return run_dir
+
+
+def scenario_request_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every valid request once with its scope, horizon and percentages."""
+    out = work_dir(spark, "scenario_request_answers")
+    run_scenario_requests(spark, data_dir, out)
+    return sinks.read_result(spark, out, "answers")

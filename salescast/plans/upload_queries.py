@@ -37,7 +37,8 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload files set aside by the cleaning step, with the reason."""
-    return csv_uploads.rejected_uploads(csv_uploads.parse_uploads(_uploads(spark, data_dir)))
+    uploads = _uploads(spark, data_dir)
+    return csv_uploads.rejected_uploads(csv_uploads.parse_uploads(uploads), uploads)
 
 
 def upload_forecast(spark: SparkSession, data_dir: str, smoothing: str | None = "first"):

@@ -10,23 +10,11 @@ from salescast.session import work_dir
 from salescast.sources.tables import read_table
 
 
-def monthly_sales_upsert(spark: SparkSession, data_dir: str, chunk_years: int = 1) -> DataFrame:
-    """Replay the whole feed into an incremental store, a year of load days
-    per merge, and return the final table.
-
-    The replay stops and resumes between merges exactly as a scheduled daily
-    job would; the result equals the monthly roll-up of the whole feed.
-    """
+def monthly_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every daily load batch of the feed to a new incremental store and
+    return the table after the last one."""
     feed_rows = read_table(spark, data_dir, "invoice_lines")
-    products = read_table(spark, data_dir, "products")
-    bounds = feed_rows.agg(F.min(load_day()).alias("lo"), F.max(load_day()).alias("hi")).first()
-    root = work_dir(spark, "monthly_sales_upsert")
-    store = None
-    year = int(bounds.lo[:4])
-    while True:
-        until = min(f"{year + chunk_years - 1}-12-31", bounds.hi)
-        store = upsert_load_batches(spark, feed_rows, products, root, until)
-        if until >= bounds.hi:
-            break
-        year += chunk_years
-    return store.table().select("family", "t", "year", "month", "sales", "n_lines")
+    last = feed_rows.agg(F.max("loaded_ts").alias("loaded_ts")).select(load_day()).first()[0]
+    store = upsert_load_batches(spark, feed_rows, read_table(spark, data_dir, "products"),
+                                work_dir(spark, "monthly_sales_upsert"), last or "1970-01-01")
+    return store.table()

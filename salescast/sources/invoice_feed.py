@@ -68,9 +68,13 @@ def kept_lines(feed: DataFrame, fields=("invoice_ts", "net_amount", "product_id"
     """Current versions that can be placed in a month and valued, with
     ``year``, ``month`` and ``t``.  ``fields`` must include ``invoice_ts``
     and ``net_amount``; ``first_loaded`` adds the line's first load time."""
-    year, month = utc_year_month("invoice_ts")
     wanted = tuple(dict.fromkeys(("invoice_ts", "net_amount", *fields)))
-    latest = latest_versions(feed, wanted, first_loaded=first_loaded)
+    return valid_lines(latest_versions(feed, wanted, first_loaded=first_loaded))
+
+
+def valid_lines(latest: DataFrame) -> DataFrame:
+    """Current versions with an invoice date and an amount, with ``year``, ``month`` and ``t``."""
+    year, month = utc_year_month("invoice_ts")
     return (latest.filter(F.col("invoice_ts").isNotNull() & F.col("net_amount").isNotNull())
             .withColumn("year", year).withColumn("month", month)
             .withColumn("t", period_index("year", "month", ORIGIN_YEAR)))
@@ -78,8 +82,12 @@ def kept_lines(feed: DataFrame, fields=("invoice_ts", "net_amount", "product_id"
 
 def quarantine(feed: DataFrame) -> DataFrame:
     """Lines whose current version is invalid, with the first failing reason."""
-    return (latest_versions(feed, ("invoice_ts", "net_amount"))
-            .withColumn("reason", invalid_reason())
+    return invalid_lines(latest_versions(feed, ("invoice_ts", "net_amount")))
+
+
+def invalid_lines(latest: DataFrame) -> DataFrame:
+    """Current versions without an invoice date or an amount, with the reason."""
+    return (latest.withColumn("reason", invalid_reason())
             .filter(F.col("reason").isNotNull())
             .select("line_id", "loaded_ts", "reason"))
 
@@ -146,7 +154,7 @@ def late_flag(seconds: int = LATE_SECONDS) -> F.Column:
 
 
 __all__ = [
-    "ORIGIN_YEAR", "HISTORY_MONTHS", "latest_versions", "kept_lines", "quarantine",
+    "ORIGIN_YEAR", "HISTORY_MONTHS", "latest_versions", "kept_lines", "valid_lines", "quarantine", "invalid_lines",
     "exact_duplicates", "product_family", "line_totals", "family_totals", "family_series",
     "global_series", "outlet_series", "brand_series", "channel_series",
     "product_series_zero_fill", "late_flag", "invalid_reason",

@@ -106,11 +106,14 @@ def read_sheet(content: bytes, sheet: str) -> list[tuple[int, dict[int, tuple[st
                 break
         if part is None:
             raise WorkbookError("missing_sheet")
-        data = ElementTree.fromstring(zf.read(part))
+        return _cells(ElementTree.fromstring(zf.read(part)), shared)
     except WorkbookError:
         raise
-    except Exception as exc:  # corrupt zip, bad XML, missing part
+    except Exception as exc:  # corrupt zip, bad XML, missing part, damaged cell numbers
         raise WorkbookError("unreadable") from exc
+
+
+def _cells(data: ElementTree.Element, shared: list[str]) -> list[tuple[int, dict[int, tuple[str, bool]]]]:
     rows = []
     next_row = 1
     for row in data.iter(f"{_MAIN}row"):
@@ -168,14 +171,12 @@ def _decoder(sheet: str, columns: dict[str, str]):
     def decode(batches):
         cols = ["path", "reason", "row_number"] + [f"{f}_{k}" for f in FIELDS for k in ("text", "num")]
         for pdf in batches:
-            records = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                records.extend(decode_workbook(path, bytes(content), sheet, columns))
-            out = pd.DataFrame.from_records(records, columns=cols)
-            for c in cols:
-                dtype = "Int32" if c == "row_number" else "boolean" if c.endswith("_num") else "string"
-                out[c] = out[c].astype(dtype)
-            yield out
+                out = pd.DataFrame.from_records(decode_workbook(path, bytes(content), sheet, columns), columns=cols)
+                for c in cols:
+                    dtype = "Int32" if c == "row_number" else "boolean" if c.endswith("_num") else "string"
+                    out[c] = out[c].astype(dtype)
+                yield out
     return decode
 
 
@@ -191,7 +192,7 @@ def decode_sheets(files: DataFrame, sheet: str = GLOBAL_SHEET,
 
 def _whole(field: str) -> Column:
     num = F.col(f"{field}_text").try_cast("double")
-    from_number = F.when((num == F.floor(num)) & ~F.isnan(num), num.cast("int"))
+    from_number = F.when((num == F.floor(num)) & ~F.isnan(num), num.try_cast("int"))
     return F.when(F.col(f"{field}_num"), from_number).otherwise(parse_whole_number(f"{field}_text"))
 
 

@@ -3,14 +3,13 @@
 For a row, the watermark is the latest invoice time among rows loaded
 strictly earlier, minus a delay (30 days).  A row whose invoice time lies
 before its watermark is too late for an event-time aggregation with that
-delay.  The stream is read in load order; the running maximum is carried
-from batch to batch in the report's progress log, so the result does not
-depend on how the stream is cut and a restart neither loses nor recounts.
-
-Within a batch the running maximum is computed without a global sort: the
-distinct load instants are cut into slices of equal size at quantile
-boundaries, folded within each slice, and joined up through the maxima of
-earlier slices (one row per slice).
+delay.
+
+Each micro-batch is reduced to totals per load and invoice time and appended
+to a log; the report is computed from the log.  It therefore depends neither on
+the order in which files arrive nor on how the stream is cut.  Rows of a batch
+count once the batch stands in the progress log, so a restart neither loses
+nor recounts any.
 """
 
 from __future__ import annotations
@@ -21,100 +20,76 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescast.functions.calendar import period_index, utc_year_month
+from salescast.session import work_dir
 from salescast.sources.invoice_feed import ORIGIN_YEAR
-from salescast.streaming.sources import stream_table
+from salescast.sources.sinks import read_or_empty
+from salescast.streaming.sources import BATCH_BYTES, stream_table
 
 DELAY_SECONDS = 30 * 86400
-PROGRESS = "batch_id bigint, max_invoice_ts timestamp, result_dir string"
-RESULT = "t int, n_late_rows bigint, late_sum decimal(28,2)"
+ARRIVALS = "loaded_ts timestamp, invoice_ts timestamp, n_rows bigint, amount decimal(28,2), run string"
+PROGRESS = "batch_id bigint, run string"
+
 
+def arrivals(rows: DataFrame) -> DataFrame:
+    """Number of rows and sum of amounts per load and invoice time."""
+    return (rows.groupBy("loaded_ts", "invoice_ts")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("net_amount").cast("decimal(28,2)").alias("amount")))
 
-def late_rows(batch: DataFrame, carried_max, delay_seconds: int = DELAY_SECONDS,
-              ranges: int | None = None) -> DataFrame:
-    """Rows of ``batch`` that are too late, given the maximum invoice time of
-    all earlier batches (``carried_max``: timestamp or None).
 
-    The running maximum over load instants is computed in ``ranges`` slices
-    of equal size: slice boundaries are quantiles of the load instants (a
-    bounded list of ``ranges - 1`` numbers), each slice folds its own
-    instants in order, and a prefix over the slice maxima (one row per
+def late_arrivals(totals: DataFrame, delay_seconds: int = DELAY_SECONDS, ranges: int | None = None) -> DataFrame:
+    """The ``arrivals`` whose rows are too late.
+
+    The running maximum of invoice times over load instants is computed in
+    ``ranges`` slices of equal size: slice boundaries are quantiles of the
+    load instants (a bounded list of ``ranges - 1`` numbers), each slice folds
+    its own instants in order, and a prefix over the slice maxima (one row per
     slice) joins them up.  No slice is hot, whatever the load pattern.
     """
-    spark = batch.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    instants = (batch.groupBy("loaded_ts").agg(F.max("invoice_ts").alias("m"))
+    n = ranges or int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    instants = (totals.groupBy("loaded_ts").agg(F.max("invoice_ts").alias("m"))
                 .withColumn("_us", F.unix_micros("loaded_ts")))
+    bounds = []
     if n > 1:
-        qs = [i / n for i in range(1, n)]
-        bounds = instants.agg(F.percentile_approx("_us", qs, 10_000)).first()[0] or []
-        cuts = F.array(*[F.lit(int(b)) for b in sorted(set(bounds))]) if bounds else F.array().cast("array<bigint>")
-        instants = instants.withColumn("_slice", F.size(F.filter(cuts, lambda b: b < F.col("_us"))))
-    else:
-        instants = instants.withColumn("_slice", F.lit(0))
-    slices = instants.groupBy("_slice").agg(F.max("m").alias("slice_max"))
+        bounds = instants.agg(F.percentile_approx("_us", [i / n for i in range(1, n)], 10_000)).first()[0] or []
+    cuts = F.array(*[F.lit(int(b)) for b in sorted(set(bounds))]).cast("array<bigint>")
+    instants = instants.withColumn("_slice", F.size(F.filter(cuts, lambda b: b < F.col("_us"))))
     earlier_slices = F.max("slice_max").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
-    slices = slices.withColumn("prev_slices", earlier_slices).select("_slice", "prev_slices")
-    within = F.max("m").over(Window.partitionBy("_slice").orderBy("loaded_ts")
-                             .rowsBetween(Window.unboundedPreceding, -1))
-    carried = F.lit(carried_max).cast("timestamp") if carried_max is not None else F.lit(None).cast("timestamp")
-    marks = (instants.withColumn("prev_same_slice", within)
-             .join(F.broadcast(slices), "_slice")
-             .select("loaded_ts", F.greatest("prev_same_slice", "prev_slices", carried).alias("prev_max")))
+    slices = (instants.groupBy("_slice").agg(F.max("m").alias("slice_max"))
+              .withColumn("prev_slices", earlier_slices).select("_slice", "prev_slices"))
+    within = F.max("m").over(Window.partitionBy("_slice").orderBy("loaded_ts").rowsBetween(Window.unboundedPreceding, -1))
+    marks = (instants.withColumn("prev_same_slice", within).join(slices, "_slice")
+             .select("loaded_ts", F.greatest("prev_same_slice", "prev_slices").alias("prev_max")))
     limit = F.col("prev_max") - F.make_dt_interval(secs=F.lit(delay_seconds))
-    return (batch.join(marks, "loaded_ts")
-            .filter(F.col("invoice_ts").isNotNull() & F.col("prev_max").isNotNull()
-                    & (F.col("invoice_ts") < limit)))
+    return totals.filter(F.col("invoice_ts").isNotNull()).join(marks, "loaded_ts").filter(F.col("invoice_ts") < limit)
 
 
 def late_counts(late: DataFrame) -> DataFrame:
+    """Late rows and their amount in thousands per invoice month."""
     year, month = utc_year_month("invoice_ts")
     return (late.groupBy(period_index(year, month, ORIGIN_YEAR).alias("t"))
-            .agg(F.count(F.lit(1)).alias("n_late_rows"),
-                 F.sum("net_amount").cast("decimal(28,2)").alias("late_sum")))
+            .agg(F.sum("n_rows").cast("bigint").alias("n_late_rows"),
+                 (F.coalesce(F.sum("amount"), F.lit(0)).cast("double") / 1000.0).alias("late_amount")))
 
 
-def run_streaming_late_lines(spark: SparkSession, data_dir: str, root: str) -> str:
-    """Run the stream to the end of the available data; returns the result folder."""
+def run_streaming_late_lines(spark: SparkSession, data_dir: str, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Run the stream to the end of the available data; returns all arrivals so far."""
     root = root.rstrip("/")
 
-    def head():
-        try:
-            return spark.read.parquet(f"{root}/_progress").orderBy(F.desc("batch_id")).first()
-        except Exception:  # nothing merged yet
-            return None
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        last = head()
-        if last is not None and last.batch_id >= batch_id:
-            return  # merged before a restart
-        carried = None if last is None else last.max_invoice_ts
-        previous = (spark.createDataFrame([], RESULT) if last is None
-                    else spark.read.parquet(last.result_dir))
-        batch.persist()  # read by three actions; recomputed from the source if lost
-        counts = late_counts(late_rows(batch, carried))
-        merged = (previous.unionByName(counts).groupBy("t")
-                  .agg(F.sum("n_late_rows").cast("bigint").alias("n_late_rows"),
-                       F.sum("late_sum").cast("decimal(28,2)").alias("late_sum")))
-        out = f"{root}/result/{batch_id:09d}-{uuid.uuid4().hex[:8]}"
-        merged.write.parquet(out)
-        batch_max = batch.agg(F.max("invoice_ts")).first()[0]
-        batch.unpersist()
-        new_max = max([m for m in (carried, batch_max) if m is not None], default=None)
-        spark.createDataFrame([(batch_id, new_max, out)], PROGRESS).coalesce(1).write.mode(
-            "append").parquet(f"{root}/_progress")
-
-    query = (stream_table(spark, data_dir, "invoice_lines").writeStream.foreachBatch(merge)
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    last = head()
-    return None if last is None else last.result_dir
+    def append(batch: DataFrame, batch_id: int) -> None:
+        merged = read_or_empty(spark, f"{root}/_progress", PROGRESS).filter(F.col("batch_id") == batch_id)
+        if not merged.isEmpty():
+            return  # logged before a restart
+        run = f"{batch_id:09d}-{uuid.uuid4().hex[:8]}"
+        arrivals(batch).withColumn("run", F.lit(run)).write.mode("append").parquet(f"{root}/arrivals")
+        spark.createDataFrame([(batch_id, run)], PROGRESS).coalesce(1).write.mode("append").parquet(f"{root}/_progress")
+
+    (stream_table(spark, data_dir, "invoice_lines", batch_bytes).writeStream.foreachBatch(append)
+     .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    logged = read_or_empty(spark, f"{root}/arrivals", ARRIVALS).join(
+        read_or_empty(spark, f"{root}/_progress", PROGRESS), "run", "left_semi")
+    return logged.groupBy("loaded_ts", "invoice_ts").agg(F.sum("n_rows").alias("n_rows"), F.sum("amount").alias("amount"))
 
 
 def streaming_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows behind a 30-day event-time watermark per invoice month, from the feed read as a stream."""
-    from salescast.session import work_dir
-    result = run_streaming_late_lines(spark, data_dir, work_dir(spark, "streaming_late_lines"))
-    if result is None:
-        return spark.createDataFrame([], "t int, n_late_rows bigint, late_amount double")
-    return spark.read.parquet(result).select(
-        "t", "n_late_rows", (F.coalesce(F.col("late_sum"), F.lit(0)).cast("double") / 1000.0).alias("late_amount"))
+    return late_counts(late_arrivals(run_streaming_late_lines(spark, data_dir, work_dir(spark, "streaming_late_lines"))))

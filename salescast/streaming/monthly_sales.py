@@ -11,6 +11,7 @@ never counts a version twice.  No row is dropped for lateness.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescast.plans.incremental import MonthlyStore
 from salescast.sources.tables import read_table
@@ -27,7 +28,8 @@ def run_streaming_monthly_sales(spark: SparkSession, data_dir: str, store_root:
         head = store.head()
         if head is not None and head.batch_id is not None and head.batch_id >= batch_id:
             return  # merged before a restart
-        store.apply(batch, products, f"batch-{batch_id:09d}", batch_id)
+        name = f"batch-{batch_id:09d}"
+        store.apply(batch.withColumn("batch", F.lit(name)), products, name, batch_id)
 
     query = (stream_table(spark, data_dir, "invoice_lines").writeStream
              .foreachBatch(merge).option("checkpointLocation", checkpoint)

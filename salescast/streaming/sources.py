@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from salescast.sources.tables import table_path
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+#: Input of one micro-batch; a single larger file is a batch of its own.
+BATCH_BYTES = 4 << 30
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """``data_dir/<name>.parquet`` (a file or a folder of files) as a stream.
 
     The path is written as a glob that matches exactly that entry, with the
@@ -17,4 +21,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     glob = f"{path[:-1]}[{path[-1]}]"
     schema = spark.read.parquet(path).schema
     return (spark.readStream.schema(schema).option("basePath", data_dir.rstrip("/"))
-            .option("maxFilesPerTrigger", files_per_batch).parquet(glob))
+            .option("maxBytesPerTrigger", batch_bytes).parquet(glob))

@@ -12,6 +12,7 @@ import pytest
 
 from salescast.plans import as_of, family_queries, feed_queries, request_queries, series_queries
 from salescast.plans.forecasting import analyse
+from salescast.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -65,10 +66,17 @@ def executed_plan(df) -> str:
     return text.split("== Initial Plan ==")[0]
 
 
+def scenario_answers(spark, data_dir):
+    requests = spark.createDataFrame([(1, "global", None, "ols", -10, 10, 12)], "request_id long, scope_n string, target string, "
+                                     "method_n string, pessimistic_pct int, optimistic_pct int, horizon int")
+    kept = feed_queries.feed.kept_lines(read_table(spark, data_dir, "invoice_lines"), ("product_id", "outlet_id"))
+    return request_queries.answer_requests(requests, kept, read_table(spark, data_dir, "products"))
+
+
 @pytest.mark.parametrize("query", [
     feed_queries.family_monthly_sales, feed_queries.late_lines, family_queries.history_table,
     family_queries.forecast_coherence, family_queries.holdout_backtest,
-    request_queries.scenario_request_job, as_of.as_of_forecasts,
+    scenario_answers, as_of.as_of_forecasts,
 ], ids=lambda q: q.__name__)
 def test_feed_is_scanned_once(spark, sf001, query):
     text = executed_plan(query(spark, sf001))

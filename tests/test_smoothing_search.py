@@ -1,4 +1,4 @@
-"""The coarse-to-fine weight search finds the optimum of the full grid."""
+"""The weight search finds the optimum of the grid."""
 
 from __future__ import annotations
 

@@ -17,7 +17,7 @@ def test_results_do_not_depend_on_session_zone(spark, sf0001, zone):
         feed = spark.read.parquet(f"{sf0001}/invoice_lines.parquet")
         return (rows(feed_queries.family_monthly_sales(spark, sf0001)),
                 rows(feed_queries.late_lines(spark, sf0001)),
-                rows(late_lines.late_counts(late_lines.late_rows(feed, None))))
+                rows(late_lines.late_counts(late_lines.late_arrivals(late_lines.arrivals(feed)))))
 
     before = run()
     previous = spark.conf.get("spark.sql.session.timeZone")
