@@ -9,7 +9,6 @@ cuts are safe; everything else is encoded whole by the library.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from array import array
@@ -30,13 +29,19 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WORD = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([!-/:-@\[-^`{-~\n].*)?\Z", re.DOTALL)
 
 
-@functools.lru_cache(maxsize=4)
 def load_tokenizer(path: str) -> Any:
-    """The tokenizer of a ``.json`` file, loaded once per Python worker."""
+    """The tokenizer of a ``.json`` file, loaded once per Python worker.
+
+    It is kept with the tokenizer library, since this module's code travels
+    with each task and starts anew there.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
-    from tokenizers import Tokenizer
+    import tokenizers
 
-    return Tokenizer.from_file(path)
+    loaded = vars(tokenizers).setdefault("_loaded_files", {})
+    if path not in loaded:
+        loaded[path] = tokenizers.Tokenizer.from_file(path)
+    return loaded[path]
 
 
 def spaced_parts(text: str) -> list[str] | None:
