@@ -5,27 +5,27 @@ One-step-ahead fitted values in period order: ``f1 = l0`` and
 starts at the first value; with ``init="estimated"`` the start level that
 minimises the squared error is found in closed form for every weight.
 
-Fitted values are computed JVM-side with a fold over the earlier values of
-the series.  The weight search is the one numerical optimisation of the
-library: a grouped pandas UDF evaluated once per series (the rows of one
-series are bounded by its number of months) that scans weights on a grid of
-multiples of 0.0001, vectorised over the weights with NumPy.
+Each series is gathered once, smoothed once by a pandas UDF and spread over its
+rows again, so the cost is linear in its length.  The weight search is the one
+numerical optimisation of the library: it scans weights on a grid of multiples
+of 0.0001, vectorised over the weights with NumPy.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salescast.operators._windows import by_series
 from salescast.sources.shipping import ship_by_value
 
 GRID_STEPS = 10_000      # weights are multiples of 1 / GRID_STEPS in [0, 1]
+INITS = ("first", "estimated", "continuous")
 
 
 def _sse_first(y: np.ndarray, alphas: np.ndarray) -> np.ndarray:
@@ -110,77 +110,72 @@ def refine_weight(y: np.ndarray, alpha: float, estimated: bool = True,
     return best, sse, level0
 
 
-def _fit_frame(t: pd.Series, y: pd.Series, estimated: bool, continuous: bool = False) -> list[float]:
-    order = np.argsort(t.to_numpy(), kind="stable")
-    values = y.to_numpy(dtype=float)[order]
-    alpha, sse, level0 = search_weight(values, estimated)
-    if continuous and values.size > 1:
-        alpha, sse, level0 = refine_weight(values, alpha, estimated)
-    return [alpha, sse, level0]
+def fitted_values(y: np.ndarray, alpha: float, level0: float) -> list[float]:
+    """One-step-ahead fitted values: the level before each value is seen."""
+    fitted, level = [], float(level0)
+    for value in y.tolist():
+        fitted.append(level)
+        level += alpha * (value - level)
+    return fitted
 
 
-# The weight search runs in Python workers; ship this module's code with the
-# task so workers need not have the package installed.
+# The smoothing runs in Python workers; ship this module's code with the task
+# so workers need not have the package installed.
 ship_by_value(sys.modules[__name__])
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
-def ses_fit_first(t: pd.Series, y: pd.Series) -> list:
-    """``[alpha, sse, level0]`` of one series with the level starting at y1."""
-    return _fit_frame(t, y, estimated=False)
+def _smoothed(df: DataFrame, keys: list[str], value: str, out: str,
+              weigh: Callable[[np.ndarray], tuple[float, float, float]]) -> DataFrame:
+    """``df`` with ``alpha``, ``ses_sse``, ``level0`` and the fitted values in ``out``.
 
-
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
-def ses_fit_estimated(t: pd.Series, y: pd.Series) -> list:
-    """``[alpha, sse, level0]`` of one series with the best start level."""
-    return _fit_frame(t, y, estimated=True)
-
-
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
-def ses_fit_continuous(t: pd.Series, y: pd.Series) -> list:
-    """``[alpha, sse, level0]`` with the best start level and a continuous weight."""
-    return _fit_frame(t, y, estimated=True, continuous=True)
+    ``weigh`` gives the first three for the values of a series in period order.
+    """
+    @F.pandas_udf("array<double>")
+    def smooth(series: pd.Series) -> list:
+        y = np.asarray(series.iloc[0], dtype=float)
+        alpha, sse, level0 = weigh(y)
+        return [alpha, sse, level0, *fitted_values(y, alpha, level0)]
+
+    fit = ("alpha", "ses_sse", "level0")
+    others = [c for c in df.columns if c not in (*keys, *fit, out)]
+    row = F.struct(F.col("t").alias("_t"), F.col(value).cast("double").alias("_y"), F.struct(*others).alias("_row"))
+    series = df.groupBy(*keys).agg(F.sort_array(F.collect_list(row)).alias("_rows"))
+    # A window over the single row of each series: unlike a plain call of the
+    # UDF it keeps the partitioning by the keys, so later windows need no shuffle.
+    fits = series.withColumn("_fit", smooth(F.col("_rows._y")).over(by_series(keys)))
+    pairs = F.arrays_zip(F.col("_rows._row").alias("_row"), F.slice("_fit", 4, F.size("_fit")).alias("_fitted"))
+    return (fits.select(*keys, *(F.col("_fit")[i].alias(c) for i, c in enumerate(fit)), F.explode(pairs).alias("_pair"))
+            .select(*keys, *(F.col(f"_pair._row.{c}").alias(c) for c in others), *fit,
+                    F.col("_pair._fitted").alias(out)))
 
 
 def with_ses_fit(df: DataFrame, keys: list[str], init: str = "first",
-                 value: str = "sales") -> DataFrame:
-    """Attach the series' fitted ``alpha``, ``ses_sse`` and ``level0`` to each row.
+                 value: str = "sales", out: str = "fitted") -> DataFrame:
+    """One-step-ahead fitted values at the best weight of each series.
 
-    ``init`` is ``"first"`` (level starts at the first value), ``"estimated"``
-    (best start level; weight on the 0.0001 grid) or ``"continuous"`` (best
-    start level; weight refined off the grid).
+    Adds the series' ``alpha``, ``ses_sse`` and ``level0`` to each row, and the
+    fitted value as ``out``.  ``init`` is ``"first"`` (level starts at the first
+    value), ``"estimated"`` (best start level; weight on the 0.0001 grid) or
+    ``"continuous"`` (best start level; weight refined off the grid).
     """
-    fits = {"first": ses_fit_first, "estimated": ses_fit_estimated, "continuous": ses_fit_continuous}
-    if init not in fits:
+    if init not in INITS:
         raise ValueError("init must be 'first', 'estimated' or 'continuous'")
-    udf = fits[init]
-    fit = udf("t", value).over(by_series(keys))
-    return (df.withColumn("_ses", fit)
-            .withColumn("alpha", F.col("_ses")[0])
-            .withColumn("ses_sse", F.col("_ses")[1])
-            .withColumn("level0", F.col("_ses")[2])
-            .drop("_ses"))
 
+    def weigh(y: np.ndarray) -> tuple[float, float, float]:
+        found = search_weight(y, estimated=init != "first")
+        return refine_weight(y, found[0]) if init == "continuous" and y.size > 1 else found
 
-def with_ses_fitted(df: DataFrame, keys: list[str], alpha, level0=None,
+    return _smoothed(df, keys, value, out, weigh)
+
+
+def with_ses_fitted(df: DataFrame, keys: list[str], alpha: float, level0: float | None = None,
                     value: str = "sales", out: str = "fitted") -> DataFrame:
-    """One-step-ahead fitted values at weight ``alpha`` (number or column).
+    """One-step-ahead fitted values at the given weight ``alpha``, as ``out``.
 
-    ``level0`` (number or column) defaults to the first value of the series.
-    Each row folds the earlier values of its series in period order; a
-    series has one row per month, so the fold stays short.
+    ``level0`` defaults to the first value of each series.
     """
-    a = F.lit(float(alpha)) if isinstance(alpha, (int, float)) else (
-        F.col(alpha) if isinstance(alpha, str) else alpha)
-    w = by_series(keys)
-    if level0 is None:
-        start: Column = F.min_by(value, "t").over(w)
-    elif isinstance(level0, (int, float)):
-        start = F.lit(float(level0))
-    else:
-        start = F.col(level0) if isinstance(level0, str) else level0
-    earlier = F.collect_list(value).over(
-        w.orderBy("t").rowsBetween(Window.unboundedPreceding, -1))
-    fold = F.aggregate(earlier, start.cast("double"),
-                       lambda acc, y: acc + a * (y - acc))
-    return df.withColumn(out, fold)
+    def weigh(y: np.ndarray) -> tuple[float, float, float]:
+        start = level0 if level0 is not None else y[0] if y.size else np.nan
+        return float(alpha), np.nan, float(start)
+
+    return _smoothed(df, keys, value, out, weigh).drop("ses_sse", "alpha", "level0")

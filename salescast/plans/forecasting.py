@@ -8,7 +8,8 @@ the keys (or the keys and the calendar month), which that partitioning
 already satisfies, so the chain adds no further exchange; and because no
 step joins, null keys need no special care.  Per-series results (slope,
 weight, scores, series end) ride along on every row, and Catalyst prunes
-whatever a query does not select.
+whatever a query does not select.  Only the smoothing gathers each series, so
+forecasts that need no smoothing trend leave it out.
 
 ``forecast_series`` derives the four result tables from it: history,
 seasonality (one row per series and calendar month), forecast and accuracy.
@@ -28,7 +29,7 @@ from salescast.operators.accuracy import METHODS, best_of, compare_methods, with
 from salescast.operators.forecast import forecast_from_indices, with_scenarios
 from salescast.operators.outliers import flag_outliers, repair_outliers, with_month_stats, with_outlier_rank
 from salescast.operators.seasonality import with_seasonal_indices, with_seasonal_ratio
-from salescast.operators.smoothing import with_ses_fit, with_ses_fitted
+from salescast.operators.smoothing import with_ses_fit
 from salescast.operators.trend import with_moving_average
 
 SERIES_LEVEL = ("n", "slope", "intercept", "last_t", "last_year", "last_month")
@@ -61,9 +62,7 @@ def analyse(series: DataFrame, keys: list[str], outliers: int = 2, window: int =
     df = with_seasonal_indices(with_seasonal_ratio(df), keys)
     methods = METHODS
     if smoothing:
-        df = with_ses_fit(df, keys, init=smoothing)
-        df = with_ses_fitted(df, keys, "alpha", None if smoothing == "first" else "level0",
-                             out="trend_ses")
+        df = with_ses_fit(df, keys, init=smoothing, out="trend_ses")
     else:
         methods = tuple(m for m in METHODS if m[0] != "ses")
     if scores:

@@ -48,7 +48,7 @@ def upload_forecast(spark: SparkSession, data_dir: str, smoothing: str | None =
 
 def rolling_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload forecast from its own last month."""
-    rows = report.with_month_label(upload_forecast(spark, data_dir).forecast)
+    rows = report.with_month_label(upload_forecast(spark, data_dir, smoothing=None).forecast)
     return rows.select("file_name", "t", "year", "month", "month_label", "forecast")
 
 
@@ -72,7 +72,8 @@ def upload_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_upload_forecast(spark: SparkSession, data_dir: str, pessimistic_pct: int = -10,
                         optimistic_pct: int = 10) -> DataFrame:
-    rows = report.with_month_label(upload_forecast(spark, data_dir).scenarios(pessimistic_pct, optimistic_pct))
+    rows = report.with_month_label(upload_forecast(spark, data_dir, smoothing=None)
+                                   .scenarios(pessimistic_pct, optimistic_pct))
     return rows.select("file_name", "t", "month_label", "pessimistic", "forecast", "optimistic")
 
 

@@ -40,9 +40,9 @@ def test_no_python_without_smoothing(spark, sf001):
     assert not any(node in text for node in PYTHON_NODES)
 
 
-def test_smoothing_is_one_grouped_python_window(spark, sf001):
+def test_smoothing_visits_python_once(spark, sf001):
     text = plan_text(family_queries.smoothing_trend(spark, sf001))
-    assert text.count("ArrowWindowPython") == 1
+    assert sum(text.count(node) for node in PYTHON_NODES) == 1
 
 
 def test_feed_scan_reads_only_needed_columns(spark, sf001):
