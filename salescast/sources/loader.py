@@ -9,7 +9,7 @@ cleaned monthly table ``(source, format, year, month, t, sales)``.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescast.sources import csv_uploads, workbooks
@@ -28,12 +28,15 @@ def csv_sales(upload_lines: DataFrame) -> DataFrame:
 
 
 def workbook_sales(files: DataFrame) -> DataFrame:
-    """Complete rows of readable workbooks; a workbook repeating a period is rejected."""
+    """Complete rows of readable workbooks; a workbook repeating a period is rejected.
+
+    Workbooks are decoded once: repeats are counted by windows over the rows of
+    one workbook, which one task has decoded before.
+    """
     rows = workbooks.typed_rows(workbooks.decode_sheets(files)).dropna(
-        subset=["year", "month", "t", "sales"])
-    clashes = (rows.groupBy("path", "t").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-               .select("path").distinct())
-    return (rows.join(clashes, "path", "left_anti")
+        subset=["year", "month", "t", "sales"]).repartition("path")
+    repeats = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("path", "t")))
+    return (repeats.withColumn("_most", F.max("_n").over(Window.partitionBy("path"))).filter("_most = 1")
             .select(F.col("path").alias("source"), F.lit("xlsx").alias("format"),
                     "year", "month", "t", "sales"))
 
@@ -69,20 +72,13 @@ def load_sales(upload_lines: DataFrame | None = None, binary_files: DataFrame |
     return out.select(*OUTPUT)
 
 
-def _listing(spark: SparkSession, path: str) -> DataFrame:
-    """Every file below ``path``, including files inside dataset folders."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-            .select("path", "content"))
-
-
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """Cleaned monthly rows of every CSV file under ``path`` (a folder or glob).
 
-    Files are read whole as binary (one upload is one small file) and split
-    into lines, so each file's own header decides its column order.
+    Files are read line by line, a large one by several tasks; each file's own
+    header decides its column order.
     """
-    listing = _listing(spark, path)
-    return csv_sales(csv_uploads.lines_from_text_files(listing))
+    return csv_sales(csv_uploads.read_lines(spark, path))
 
 
 def read_sales_workbooks(spark: SparkSession, path: str) -> DataFrame:
@@ -93,10 +89,10 @@ def read_sales_workbooks(spark: SparkSession, path: str) -> DataFrame:
 def load_sales_files(spark: SparkSession, path: str) -> DataFrame:
     """Read every file under ``path``: ``.parquet`` as tables, ``.csv`` as text,
     anything else as a workbook."""
-    listing = _listing(spark, path)
     try:
         parquet = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
                    .parquet(path))
     except AnalysisException:  # no Parquet file below the path
         parquet = None
-    return load_sales(binary_files=listing.filter(~F.col("path").endswith(".parquet")), parquet=parquet)
+    return load_sales(upload_lines=csv_uploads.read_lines(spark, path, "*.csv"),
+                      binary_files=workbooks.read_workbook_files(spark, path, skip=(".csv", ".parquet")), parquet=parquet)

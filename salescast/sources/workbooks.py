@@ -185,9 +185,14 @@ ship_by_value(sys.modules[__name__])
 
 def decode_sheets(files: DataFrame, sheet: str = GLOBAL_SHEET,
                   columns: dict[str, str] | None = None) -> DataFrame:
-    """Raw decoded rows (and failure records) of one sheet of every workbook."""
+    """Raw decoded rows (and failure records) of one sheet of every workbook.
+
+    Decoding costs far more than moving the compressed files, so they are dealt
+    to all tasks first, however few parts their table has.
+    """
     cols = columns or (FAMILY_COLUMNS if sheet == FAMILY_SHEET else GLOBAL_COLUMNS)
-    return files.select("path", "content").mapInPandas(_decoder(sheet, cols), DECODED_SCHEMA)
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("path", "content").repartition(tasks, "path").mapInPandas(_decoder(sheet, cols), DECODED_SCHEMA)
 
 
 def _whole(field: str) -> Column:
@@ -214,7 +219,12 @@ def failures(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNotNull()).select("path", "reason")
 
 
-def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """A folder or glob of ``.xlsx`` files as a binary-file listing."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-            .select("path", F.col("modificationTime").alias("modified_at"), "length", "content"))
+def read_workbook_files(spark: SparkSession, path: str, skip: tuple[str, ...] = ()) -> DataFrame:
+    """A folder or glob of ``.xlsx`` files as a binary-file listing.
+
+    Files whose names end in one of ``skip`` are left out before they are read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    for ending in skip:
+        files = files.filter(~F.col("_metadata.file_name").endswith(ending))
+    return files.select("path", F.col("modificationTime").alias("modified_at"), "length", "content")

@@ -49,7 +49,7 @@ def brute_force(rows):
         mask = (repaired != 0) & ~np.isnan(fit)
         scores[name] = (100 * np.mean(np.abs((repaired[mask] - fit[mask]) / repaired[mask]))
                         if mask.any() else None, int(mask.sum()))
-    return slope, intercept, alpha, scores
+    return slope, intercept, alpha, scores, repaired, out
 
 
 def test_scores_and_winner(spark, sf001):
@@ -59,7 +59,7 @@ def test_scores_and_winner(spark, sf001):
     best = {r.family: r for r in family_queries.best_method(spark, sf001).collect()}
     summary = {r.family: r for r in family_queries.model_summary(spark, sf001).collect()}
     for fam in families:
-        slope, intercept, alpha, scores = brute_force([r for r in monthly if r.family == fam])
+        slope, intercept, alpha, scores, *_ = brute_force([r for r in monthly if r.family == fam])
         for method, (mape, n) in scores.items():
             got = comparison[(fam, method)]
             assert got.n_scored == n

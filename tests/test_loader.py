@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-from salescast.sources import loader
+from pyspark.sql import functions as F
+
+from salescast.sources import csv_uploads, loader
+from tests.test_plans import plan_text
 from tests.test_workbooks import GLOBAL_ROWS, SHARED, build_workbook
 
 
@@ -36,3 +39,27 @@ def test_folder_without_parquet(spark):
         fh.write("Année,Mois,t,Ventes (kMAD)\n2021,1,1,5\n")
     rows = loader.load_sales_files(spark, folder).collect()
     assert [(r.format, r.t, r.sales) for r in rows] == [("csv", 1, 5.0)]
+
+
+def test_large_csv_is_read_in_pieces(spark):
+    folder = tempfile.mkdtemp(prefix="salescast-loader-")
+    # Made-up upload file with Windows line ends and its own column order.
+    lines = ["t,Ventes (kMAD),Mois,Année", *(f"{t},{t}.5,{(t - 1) % 12 + 1},{2021 + (t - 1) // 12}" for t in range(1, 2001))]
+    with open(os.path.join(folder, "long.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\r\n".join(lines) + "\r\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert csv_uploads.read_lines(spark, folder).select(F.spark_partition_id()).distinct().count() > 1
+        rows = loader.read_sales_csv(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.t, r.sales, r.month) for r in rows) == [(t, t + 0.5, (t - 1) % 12 + 1) for t in range(1, 2001)]
+
+
+def test_workbook_with_repeated_period_is_rejected(spark):
+    twice = [*GLOBAL_ROWS, (11, [("n", 2021), ("n", 1), ("n", 1), ("n", 3)])]
+    files = [(name, build_workbook({"Ventes globales": rows}, SHARED)) for name, rows in (("once", GLOBAL_ROWS), ("twice", twice))]
+    sales = loader.workbook_sales(spark.createDataFrame(files, "path string, content binary"))
+    assert plan_text(sales).count("MapInPandas") == 1
+    assert {r.source for r in sales.collect()} == {"once"}
