@@ -477,8 +477,9 @@ counts AS (
 )
 SELECT c.table_name, f.format, c.rows FROM counts c CROSS JOIN (VALUES ('parquet'), ('csv')) AS f(format)"""
 
-AS_OF_FORECASTS_SQL = _with("""
-origins AS (SELECT CAST(r.c AS INTEGER) AS origin FROM range(48, 60) AS r(c)),
+def _as_of_forecasts(first: int, last: int) -> str:
+    return _with(f"""
+origins AS (SELECT CAST(r.c AS INTEGER) AS origin FROM range({first}, {last + 1}) AS r(c)),
 cut AS (
   SELECT o.origin, l.*,
          row_number() OVER (PARTITION BY o.origin, l.line_id ORDER BY l.loaded_ts DESC) AS rn
@@ -500,6 +501,52 @@ series AS (
   GROUP BY ALL
 )""", pipeline_cte(["origin", "family"])) + "\nSELECT family, origin, t, month, forecast FROM forecast"
 
+
+AS_OF_FORECASTS_SQL = _as_of_forecasts(48, 59)
+
+SCENARIO_BAND_BACKTEST_SQL = f"""
+WITH scored AS (
+  SELECT f.family, f.t - f.origin AS lead, f.forecast, s.sales AS actual,
+         least(f.forecast * 0.9, f.forecast * 1.1) AS low, greatest(f.forecast * 0.9, f.forecast * 1.1) AS high
+  FROM ({_as_of_forecasts(36, 59)}) f
+  JOIN ({FAMILY_MONTHLY_SALES_SQL}) s ON f.family IS NOT DISTINCT FROM s.family AND f.t = s.t
+  WHERE f.forecast IS NOT NULL AND f.t - f.origin BETWEEN 1 AND 12
+)
+SELECT family, lead, count(*) AS n_scored, count(*) FILTER (actual < low) AS n_below,
+       count(*) FILTER (actual BETWEEN low AND high) AS n_inside, count(*) FILTER (actual > high) AS n_above,
+       100 * avg(abs((actual - forecast) / actual)) FILTER (actual <> 0) AS mape
+FROM scored GROUP BY family, lead"""
+
+COHERENT_PRODUCT_FORECAST_SQL = f"""
+WITH weighed AS (
+  SELECT p.*, upper(trim(d.family_code)) AS code, greatest(coalesce(p.forecast, 0), 0) AS weight
+  FROM ({PRODUCT_FORECAST_JOB_SQL}) p LEFT JOIN products d ON p.product_id = d.product_id
+)
+SELECT w.product_id, w.t, w.month, NULLIF(w.code, '') AS family, w.forecast AS product_forecast,
+       f.forecast AS family_forecast,
+       CASE WHEN sum(weight) OVER same >= 1e-9 THEN f.forecast * weight / sum(weight) OVER same END AS forecast
+FROM weighed w LEFT JOIN ({SEASONAL_FORECAST_SQL}) f
+  ON NULLIF(w.code, '') IS NOT DISTINCT FROM f.family AND w.t = f.t
+WINDOW same AS (PARTITION BY NULLIF(w.code, ''), w.t)"""
+
+OUTLIER_BREAKDOWN_SQL = f"""
+WITH {KEPT_LINES_CTE},
+lines AS (
+  SELECT f.family, k.product_id, k.month, k.t, k.net_amount
+  FROM kept k LEFT JOIN fam f ON k.product_id = f.product_id
+),
+months AS (SELECT family, month, count(DISTINCT t) AS n_months FROM lines GROUP BY family, month),
+summed AS (
+  SELECT o.family, o.t, l.product_id, count(*) FILTER (l.t = o.t) AS n_lines,
+         coalesce(CAST(sum(l.net_amount) FILTER (l.t = o.t) AS DOUBLE), 0) / 1000 AS sales,
+         CAST(sum(l.net_amount) AS DOUBLE) / 1000 / any_value(m.n_months) AS usual_sales
+  FROM ({TOP_DEVIATIONS_SQL}) o
+  JOIN lines l ON o.family IS NOT DISTINCT FROM l.family AND (o.t - l.t) % 12 = 0
+  JOIN months m ON l.family IS NOT DISTINCT FROM m.family AND l.month = m.month
+  GROUP BY o.family, o.t, l.product_id
+)
+SELECT *, round(sales - usual_sales, 9) AS contribution FROM summed"""
+
 ACTIVE_TREND_SQL = FAMILY_PIPELINE + """
 SELECT family, t, sales, 'ma' AS method,
        CASE WHEN count(*) OVER w = 12 THEN avg(sales) OVER w END AS active_trend

@@ -115,14 +115,11 @@ def orphan_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def family_code_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's normalised family and whether the family list knows it.
-
-    The family list is a fixed, small lookup table, so it is broadcast.
-    """
+    """Each product's normalised family and whether the family list knows it."""
     products = read_table(spark, data_dir, "products")
     families = read_table(spark, data_dir, "product_families").select(
         F.col("family_code").alias("_code")).distinct()
     norm = products.select("product_id", "family_code", normalize_code("family_code").alias("family"))
-    joined = norm.join(F.broadcast(families), norm["family"] == families["_code"], "left")
+    joined = norm.join(families, norm["family"] == families["_code"], "left")
     return joined.select("product_id", "family_code", "family",
                          F.col("_code").isNotNull().alias("known"))

@@ -21,6 +21,12 @@ def is_csv(name) -> F.Column:
     return F.col(name).endswith(".csv")
 
 
+def csv_lines(upload_lines: DataFrame, binary_files: DataFrame) -> DataFrame:
+    """Lines of all CSV files, whether they came as text lines or as files."""
+    lines = csv_uploads.lines_from_text_files(binary_files.filter(is_csv("path")))
+    return upload_lines.filter(is_csv("file_name")).select(lines.columns).union(lines)
+
+
 def csv_sales(upload_lines: DataFrame) -> DataFrame:
     clean = csv_uploads.clean_uploads(csv_uploads.parse_uploads(upload_lines))
     return clean.select(F.col("file_name").alias("source"), F.lit("csv").alias("format"),
@@ -33,8 +39,12 @@ def workbook_sales(files: DataFrame) -> DataFrame:
     Workbooks are decoded once: repeats are counted by windows over the rows of
     one workbook, which one task has decoded before.
     """
-    rows = workbooks.typed_rows(workbooks.decode_sheets(files)).dropna(
-        subset=["year", "month", "t", "sales"]).repartition("path")
+    return accepted_rows(workbooks.decode_sheets(files))
+
+
+def accepted_rows(decoded: DataFrame) -> DataFrame:
+    """``workbook_sales`` from sheets that are decoded already."""
+    rows = workbooks.typed_rows(decoded).dropna(subset=["year", "month", "t", "sales"]).repartition("path")
     repeats = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("path", "t")))
     return (repeats.withColumn("_most", F.max("_n").over(Window.partitionBy("path"))).filter("_most = 1")
             .select(F.col("path").alias("source"), F.lit("xlsx").alias("format"),

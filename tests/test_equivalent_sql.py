@@ -9,6 +9,7 @@ import pytest
 
 from salescast.plans import as_of, jobs, upsert_queries
 from salescast.plans import equivalent_sql as sql
+from salescast.plans import planning_queries as pq
 from salescast.plans import family_queries as fq
 from salescast.plans import feed_queries as feq
 from salescast.plans import request_queries as rq
@@ -72,6 +73,9 @@ CASES = [
     ("results_export", jobs.results_export, sql.RESULTS_EXPORT_SQL, ["table_name", "format"]),
     ("as_of_forecasts", as_of.as_of_forecasts, sql.AS_OF_FORECASTS_SQL, ["family", "origin", "t"]),
     ("scenario_request_job", rq.scenario_request_job, sql.SCENARIO_REQUEST_JOB_SQL, ["request_id", "t"]),
+    ("coherent_product_forecast_job", pq.coherent_product_forecast_job, sql.COHERENT_PRODUCT_FORECAST_SQL, ["product_id", "t"]),
+    ("outlier_breakdown_job", pq.outlier_breakdown_job, sql.OUTLIER_BREAKDOWN_SQL, ["family", "t", "product_id"]),
+    ("scenario_band_backtest", pq.scenario_band_backtest, sql.SCENARIO_BAND_BACKTEST_SQL, ["family", "lead"]),
     ("active_trend", fq.active_trend, sql.ACTIVE_TREND_SQL, ["family", "t"]),
     ("scenario_report", jobs.scenario_report, sql.SCENARIO_REPORT_SQL, ["family", "t"]),
 ]
