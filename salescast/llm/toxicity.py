@@ -24,7 +24,8 @@ FOLDS = 3
 FEATURES, LEAST_TEXTS = 600, 4
 #: Lengths of word beginnings; they catch inflected and compound forms.
 PREFIXES = (4, 5, 6)
-PENALTY, STEPS = 2e-4, 300
+#: Weight of the L1 penalty, chosen by held-out texts, and steps of the descent.
+PENALTY, STEPS = 1e-5, 600
 _WORD = re.compile(r"\w+")
 
 
