@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from salescast.llm.storage import saved
 
-#: Shorter lines, such as headings and greetings, recur in independent texts.
-MIN_WORDS = 20
+#: Every line with a word counts: wrapped text has few words a line.
+MIN_WORDS = 1
 
 
 def normalised(line: str) -> str:
@@ -33,10 +33,9 @@ def _lines(docs: DataFrame, id_column: str, text: str, min_words: int) -> DataFr
             for key, value in zip(batch.iloc[:, 0], batch.iloc[:, 1], strict=True):
                 start = 0
                 for line in (value or "").split("\n"):
-                    if line.count(" ") + 1 >= min_words or not line.isascii():
-                        plain = normalised(line)
-                        if plain.count(" ") + 1 >= min_words:
-                            found.append((key, start, start + len(line), hashlib.blake2b(plain.encode(), digest_size=16).digest()))
+                    plain = normalised(line)
+                    if plain and plain.count(" ") + 1 >= min_words:
+                        found.append((key, start, start + len(line), hashlib.blake2b(plain.encode(), digest_size=16).digest()))
                     start += len(line) + 1
             yield pd.DataFrame(found, columns=["id", "start", "end", "digest"])
 
@@ -48,7 +47,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_column: str =
     """``id``, ``start``, ``end`` of every line that has an earlier occurrence.
 
     Offsets count characters from 0; ``end`` is exclusive and leaves out the
-    line break.  Lines of fewer than ``min_words`` words are never reported.
+    line break.  Blank lines and those of fewer than ``min_words`` words are never
+    reported.
     """
     lines = saved(_lines(docs, id_column, text, min_words), "line-digests")
     place = F.struct("id", "start")

@@ -82,3 +82,13 @@ def test_repeated_lines_keep_the_earliest_and_their_offsets(spark):
     assert got[3].text is None and got[4].text == "" and got[5].text == "" and got[5].n_removed == 2
     assert got[6].text == texts[6]
     assert repeated_lines(docs.limit(0)).count() == 0 and remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_and_wrapped_lines_count_as_repeats(spark):
+    wrapped = "a passage that is wrapped\nafter a few words,\n\nas mail is"
+    tabbed = "\t".join(f"word{n}" for n in range(25))
+    texts = {1: f"{wrapped}\n{tabbed}\nEnd", 2: f"new\n{wrapped}\n \nend", 3: f"{tabbed}\nlast"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {row.doc_id: (row.text, row.n_removed) for row in remove_repeated_lines(docs).collect()}
+    assert got == {1: (texts[1], 0), 2: ("new\n\n \n", 4), 3: ("last", 1)}
+    assert {row.doc_id: row.n_removed for row in remove_repeated_lines(docs, min_words=20).collect()} == {1: 0, 2: 0, 3: 1}
