@@ -1,12 +1,11 @@
 """Mixing sources to target weights by a low-discrepancy schedule.
 
-The mix is a sequence of slots of equally many words.  Slot ``k`` stands at the
-point ``frac(k * golden ratio)`` of the unit interval, which the sources share
-in proportion to their targets; the source whose part holds the point gets the
-slot.  Such points fill every part evenly, so every stretch of the mix has
-nearly the target weights.  The ranked slots of a source are joined with the
-blocks of its documents, which stand in shuffled order and start anew when a
-target exceeds what the source has.
+Every source gets exactly the words of its target, in slots that lie at equal
+distances over the whole mix.  So every stretch of the mix has the target
+weights, to within one slot of each source.  Slots are sized to their source:
+a small one among billions of words is spread as evenly as a large one.  The
+slots of a source hold its documents in shuffled order, which starts anew when
+a target exceeds what the source has.
 
 Everything is DataFrame operations.  Positions inside a source are sums over
 shards of hashed ids, so a source of any size spreads over all tasks.
@@ -19,17 +18,14 @@ from pyspark.sql import functions as F
 
 from salescast.llm.storage import saved
 
-GOLDEN = 0.6180339887498949
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
 #: A target is at most so many times what the source has.
 MAX_EPOCHS = 3
-#: The mix has about this many slots, and a slot at most so many words.
-SLOTS, SLOT_WORDS = 1 << 20, 1 << 16
+#: A source has at least so many slots, or one for each word, and a slot at most so many words.
+SOURCE_SLOTS, SLOT_WORDS = 256, 1 << 16
 #: Parts of a source's shuffled order, each of which one task sums up.
 SHARDS = 4096
-#: Parts of the unit interval by which slots find their source.
-CELLS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -62,52 +58,23 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs:
                     F.least("bound", F.col("weight") * F.coalesce("level", F.lit(0.0))).alias("target")))
 
 
-def scheduled_slots(targets: DataFrame, n_slots: Column | int, slots: DataFrame) -> DataFrame:
-    """``slot``, ``source``, ``rank``: whose turn each slot is, and its how manieth.
-
-    ``slots`` has the column ``slot``.  Slots find the part of the unit
-    interval that holds their point by an equi-join on a grid of cells.
-    """
-    running = Window.orderBy(F.col("source").isNull(), "source").rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum("target").over(Window.partitionBy())
-    parts = (targets.filter("target > 0").withColumn("high", F.sum("target").over(running) / total)
-             .withColumn("low", F.lag("high", 1, 0.0).over(Window.orderBy("high")))
-             .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.least(F.floor(F.col("high") * CELLS), F.lit(CELLS - 1))))))
-    points = (slots.withColumn("point", F.col("slot") * F.lit(GOLDEN) % 1.0)
-              .withColumn("cell", F.floor(F.col("point") * CELLS)))
-    # a rounded last bound below 1 must not lose the points above it
-    taken = (F.col("point") >= F.col("low")) & ((F.col("point") < F.col("high")) | (F.col("high") > 1 - 1e-9))
-    owned = points.join(parts.select("source", "low", "high", "cell"), "cell").filter(taken).select("slot", "source")
-    # ranks inside a source: slots before the shard, then those inside it
-    shard = F.floor(F.col("slot") * SHARDS / n_slots)
-    owned = saved(owned.withColumn("shard", shard), "slots")
-    counts = owned.groupBy("source", "shard").count()
-    earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("source", "shard", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset"))
-    inside = F.row_number().over(Window.partitionBy("source", "shard").orderBy("slot"))
-    return (owned.withColumn("inside", inside).alias("o")
-            .join(offsets.alias("s"), F.expr("o.source <=> s.source and o.shard = s.shard"))
-            .select("slot", "o.source", (F.col("offset") + F.col("inside") - 1).alias("rank")))
-
-
 def mix_schedule(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: int = MAX_EPOCHS) -> tuple[DataFrame, DataFrame]:
     """The mix, and the sources' targets.
 
     ``sized`` has ``row`` (unique), ``source`` and ``size`` in words and must
     give the same rows each time it is read.  The mix has a row for each
-    stretch of a document in a slot: ``slot``, ``source``, ``row``, ``epoch``
-    (how often the source started anew before), ``first_word`` and ``words``.
+    stretch of a document in a slot: ``place`` (of the slot in the mix, from 0 to
+    1), ``source``, ``row``, ``epoch`` (how often the source started anew
+    before), ``first_word`` and ``words``.
     """
-    spark = sized.sparkSession
     shards = (sized.filter("size > 0").withColumn("order", F.xxhash64("row"))
               .withColumn("shard", F.pmod("order", F.lit(SHARDS))))
     by_shard = saved(shards.groupBy("source", "shard").agg(F.sum("size").alias("words")), "shard-sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = saved(source_targets(sizes, weights, epochs), "targets")
-    total = targets.agg(F.sum("source_size")).first()[0] or 0
-    words = min(SLOT_WORDS, -(-total // SLOTS)) or 1
-    n_slots = -(-total // words)
-    slots = scheduled_slots(targets, max(n_slots, 1), spark.range(n_slots).withColumnRenamed("id", "slot"))
+    # whole words; a target below one still gives the source a word
+    quotas = (targets.filter("target > 0").withColumn("quota", F.greatest(F.round("target").cast("long"), F.lit(1)))
+              .withColumn("slot_words", F.expr(f"greatest(1, least({SLOT_WORDS}, quota div {SOURCE_SLOTS}))")))
 
     earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     offsets = by_shard.select("source", "shard", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"))
@@ -115,18 +82,18 @@ def mix_schedule(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: i
     placed = (shards.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).alias("d")
               .join(offsets.alias("s"), F.expr("d.source <=> s.source and d.shard = s.shard"))
               .select("row", "d.source", "size", (F.col("offset") + F.col("inside")).alias("position")))
-    # each epoch repeats the source's order; what lies past the target is not scheduled
-    repeated = (placed.alias("p").join(targets.alias("t"), F.expr("p.source <=> t.source"))
+    # each epoch repeats the source's order, until the quota is full
+    repeated = (placed.alias("p").join(quotas.alias("t"), F.expr("p.source <=> t.source"))
                 .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
                 .withColumn("start", F.col("position") + F.col("epoch") * F.col("source_size"))
-                .filter(F.col("start") < F.col("target") + 8 * words)
-                .select("row", "p.source", "size", "epoch", "start"))
-    blocks = repeated.withColumn("block", F.explode(F.expr(f"sequence(start div {words}, (start + size - 1) div {words})")))
-    first = F.greatest(F.col("start"), F.col("block") * words)
-    last = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * words)
-    mix = (blocks.withColumn("first_word", first - F.col("start")).withColumn("words", last - first).alias("b")
-           .join(slots.alias("s"), F.expr("b.block = s.rank and b.source <=> s.source"))
-           .select("slot", "b.source", "row", "epoch", "first_word", "words"))
+                .filter("start < quota").withColumn("end", F.least(F.col("start") + F.col("size"), "quota"))
+                .select("row", "p.source", "epoch", "start", "end", "quota", "slot_words"))
+    slots = (repeated.withColumn("slot", F.explode(F.expr("sequence(start div slot_words, (end - 1) div slot_words)")))
+             .withColumn("low", F.col("slot") * F.col("slot_words"))
+             .withColumn("high", F.least(F.col("low") + F.col("slot_words"), "quota")))
+    first, last = F.greatest("start", "low"), F.least("end", "high")
+    mix = slots.select(((F.col("low") + F.col("high")) / 2 / F.col("quota")).alias("place"), "source", "row", "epoch",
+                       (first - F.col("start")).alias("first_word"), (last - first).alias("words"))
     return mix, targets
 
 

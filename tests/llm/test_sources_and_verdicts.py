@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from salescast.llm import near_vectors, toxicity
-from salescast.llm.mixing import mix_documents, mixed_words, source_targets
+from salescast.llm.mixing import mix_documents, mix_schedule, mixed_words, source_targets
 from salescast.llm.url_filter import Rule, judge_pages, propagate
 
 
@@ -55,6 +55,20 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     assert sum(len(re.findall(r"\S+", row.text or "")) for row in mix.filter("source = 'a'").collect()) == pytest.approx(target["a"], rel=0.1)
 
 
+def test_small_sources_get_their_share_of_a_large_mix(spark):
+    rows = [(n, "large", 5_000_000) for n in range(1000)] + [(1000 + n, f"small{n % 40}", 100) for n in range(200)]
+    mix, targets = mix_schedule(spark.createDataFrame(rows, "row long, source string, size long"))
+    taken, early = Counter(), Counter()
+    for row in mix.groupBy("source", (mix.place < 0.25).alias("early")).sum("words").collect():
+        taken[row.source] += row[2]
+        early[row.source] += row[2] * row.early
+    wanted = {row.source: row.target for row in targets.collect()}
+    assert len(wanted) == 41 and min(wanted.values()) == 1500
+    for source, target in wanted.items():
+        assert taken[source] == pytest.approx(target, abs=1), source
+        assert early[source] == pytest.approx(target / 4, rel=0.02), source
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "CELL_VECTORS", 12)
     monkeypatch.setattr(near_vectors, "BLOCK_VECTORS", 20)
