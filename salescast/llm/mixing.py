@@ -99,10 +99,11 @@ def mix_schedule(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: i
 
 def sized_rows(docs: DataFrame, text: str = "text", source: str = "source", id_column: str = "doc_id") -> DataFrame:
     """Id, ``source``, ``size`` and a ``row`` that tells repeated ids apart, stored once."""
-    counted = docs.select(F.col(id_column), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
-    copies = Window.partitionBy(id_column, "source", "size").orderBy(F.lit(0))
+    counted = docs.select(F.col(id_column), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
+                          F.xxhash64(text).alias("text_hash"))
+    copies = Window.partitionBy(id_column, "source", "size", "text_hash").orderBy(F.lit(0))
     return saved(counted.withColumn("row", F.struct(F.col(id_column).alias("id"), F.row_number().over(copies).alias("copy"),
-                                                    F.col("source"), F.col("size"))), "sized")
+                                                    F.col("source"), F.col("size"), F.col("text_hash"))), "sized")
 
 
 def mixed_words(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: int = MAX_EPOCHS, text: str = "text",
@@ -127,13 +128,16 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: i
                   source: str = "source", id_column: str = "doc_id") -> DataFrame:
     """``docs`` as often as the mix takes them, whole: a document comes once for
     each epoch in which the mix takes its first word.  Documents without words
-    come once, as they weigh nothing."""
+    come once, as they weigh nothing.  Rows without an id are documents too."""
     sized = sized_rows(docs, text, source, id_column)
     mix, _ = mix_schedule(sized.select("row", "source", "size"), weights, epochs)
-    times = (mix.filter("first_word = 0").groupBy(F.col("row.id").alias("_id")).agg(F.countDistinct("row", "epoch").alias("_times"))
-             .join(sized.groupBy(F.col(id_column).alias("_id")).agg(F.count("*").alias("_copies"), F.max("size").alias("_size")), "_id", "right"))
-    repeats = F.when(F.col("_size") == 0, 1).otherwise(F.ceil(F.coalesce("_times", F.lit(0)) / F.col("_copies")).cast("int"))
-    times = times.select("_id", repeats.alias("_times")).filter("_times > 0")
-    return (docs.join(times, docs[id_column] == times["_id"])
+    begun = mix.filter("first_word = 0").groupBy("row").agg(F.count("*").alias("times"))
+    # equal rows share their turns
+    times = (sized.join(begun, "row", "left")
+             .groupBy(F.col(id_column).alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"))
+             .agg(F.when(F.max("size") == 0, 1).otherwise(F.ceil(F.coalesce(F.sum("times"), F.lit(0)) / F.count("*")).cast("int")).alias("_times"))
+             .filter("_times > 0"))
+    same = docs[id_column].eqNullSafe(times["_id"]) & docs[source].eqNullSafe(times["_source"]) & (F.xxhash64(docs[text]) == times["_hash"])
+    return (docs.join(times, same)
             .withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times"))))
             .select(docs.columns))

@@ -69,6 +69,13 @@ def test_small_sources_get_their_share_of_a_large_mix(spark):
         assert early[source] == pytest.approx(target / 4, rel=0.02), source
 
 
+def test_mixed_documents_keep_rows_without_an_id(spark):
+    rows = [(None, "one two", "a"), (None, "three four", "a"), (None, "", "b"), (None, "five six", None), (1, "seven eight", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = Counter(map(tuple, mix_documents(docs, weights=(1,), epochs=1).collect()))
+    assert got == Counter(rows)
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "CELL_VECTORS", 12)
     monkeypatch.setattr(near_vectors, "BLOCK_VECTORS", 20)
