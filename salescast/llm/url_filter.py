@@ -9,6 +9,7 @@ host edges.  A host with more distrust than trust is blocked.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 
 from salescast.llm.storage import saved
 
-#: Share of the rank that follows the links in a round, and the number of rounds.
-FOLLOWED, ROUNDS = 0.85, 10
+#: Share of the rank that follows the links in a round.
+FOLLOWED = 0.85
+#: Ranks are final when none changes by more over the rounds between two stores.
+TOLERANCE, STORED_ROUNDS = 1e-6, 5
 #: A host needs this much distrust, relative to the average seed, to be blocked.
 LEAST_DISTRUST = 0.05
 
@@ -63,25 +66,38 @@ def host_links(pages: DataFrame, html: str = "html") -> DataFrame:
     return pairs.join(totals, "source").select("source", "target", (F.col("count") / F.col("total")).alias("share"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, rounds: int | None = None) -> DataFrame:
     """``host`` and ``rank``: personalised PageRank from ``seeds`` along ``edges``.
 
     ``edges`` has ``source``, ``target`` and ``share``, ``seeds`` has ``host``.
     A seed's own part is 1, so ranks compare to a single seed's.  The ranks
-    are stored every few rounds.
+    are stored every few rounds.  Without ``rounds`` they go on until the ranks
+    no longer change.  What a host passes to itself is summed up at once, as
+    most links stay on their host and would take many rounds.
     """
-    base = seeds.select("host", F.lit(1 - FOLLOWED).alias("rank"))
-    ranks = base
-    for number in range(1, rounds + 1):
+    gains = (edges.filter("source = target")
+             .select(F.col("source").alias("owner"), (1 / (1 - FOLLOWED * F.col("share"))).alias("gain")))
+    gain = F.coalesce("gain", F.lit(1.0))
+    edges = saved(edges.filter("source != target").join(gains, F.col("target") == F.col("owner"), "left")
+                  .select("source", "target", (F.col("share") * gain).alias("share")), "outer-links")
+    base = saved(seeds.join(gains, F.col("host") == F.col("owner"), "left")
+                 .select("host", ((1 - FOLLOWED) * gain).alias("rank")), "host-seeds")
+    ranks = stored = base
+    for number in count(1) if rounds is None else range(1, rounds + 1):
         passed = (edges.join(ranks, F.col("source") == F.col("host"))
                   .groupBy("target").agg(F.sum(F.col("rank") * F.col("share") * FOLLOWED).alias("rank")))
         ranks = base.union(passed.select("target", "rank")).groupBy("host").agg(F.sum("rank").alias("rank"))
-        if number % 5 == 0:
+        if number % STORED_ROUNDS == 0:
             ranks = saved(ranks, "host-ranks")
+            if rounds is None:
+                changes = ranks.union(stored.select("host", -F.col("rank"))).groupBy("host").agg(F.abs(F.sum("rank")).alias("change"))
+                if (changes.agg(F.max("change")).first()[0] or 0) <= TOLERANCE:
+                    break
+                stored = ranks
     return ranks
 
 
-def judge_pages(pages: DataFrame, rules: Sequence[Rule], url: str = "url", html: str = "html", rounds: int = ROUNDS) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: Sequence[Rule], url: str = "url", html: str = "html", rounds: int | None = None) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
 
     ``verdict`` is the rule's, where one fits.  Otherwise the host's ranks

@@ -170,3 +170,19 @@ def test_propagation_equals_matrix_iteration(spark):
     for _ in range(6):
         ranks = seed + 0.85 * ranks @ shares
     assert {row.host: row.rank for row in got.collect()} == pytest.approx({str(k): rank for k, rank in enumerate(ranks)})
+
+
+def test_ranks_are_final(spark):
+    shares = np.array([[.9, .1, 0, 0], [0, .5, .5, 0], [.2, 0, 0, .8], [0, 0, 1, 0]])
+    edges = [(str(a), str(b), float(shares[a, b])) for a in range(4) for b in range(4) if shares[a, b]]
+    got = propagate(spark.createDataFrame(edges, "source string, target string, share double"), spark.createDataFrame([("0",)], "host string"))
+    ranks = np.linalg.solve(np.eye(4) - 0.85 * shares.T, [0.15, 0, 0, 0])
+    assert {row.host: row.rank for row in got.collect()} == pytest.approx({str(k): rank for k, rank in enumerate(ranks)}, abs=1e-5)
+
+
+def test_few_links_to_a_blocked_site_count_in_full(spark):
+    own = '<a href="/own">'
+    pages = spark.createDataFrame([(1, "http://shop.org/", own * 197 + '<a href="http://spam.net/">' * 3), (2, "http://spam.net/", own)],
+                                  "page_id int, url string, html string")
+    shop = judge_pages(pages, RULES).filter("page_id = 1").first()
+    assert shop.distrust == pytest.approx(0.0783, abs=1e-4) and shop.verdict == "block"
