@@ -96,6 +96,38 @@ def fit_grid(vectors: np.ndarray, total: int, threshold: float, recall: float =
     return grid
 
 
+@dataclass
+class Grids:
+    """A grid for each length that many vectors have; those of any other length are one cell."""
+
+    by_length: dict[int, Grid]
+
+    def cells(self, vectors: pd.Series) -> np.ndarray:
+        lengths = vectors.map(len).to_numpy(np.int64)
+        cells = lengths * CODE_WORDS ** 2
+        for length in set(lengths.tolist()) & self.by_length.keys():
+            cells[lengths == length] += self.by_length[length].cells(_units(vectors[lengths == length]))
+        return cells
+
+    def visits(self, cell: int) -> list[int]:
+        length, inner = divmod(cell, CODE_WORDS ** 2)
+        if length not in self.by_length:
+            return [cell]
+        return [cell - inner + other for other in self.by_length[length].visits(inner)]
+
+
+def fit_grids(vectors: DataFrame, threshold: float, recall: float = RECALL) -> Grids:
+    """Grids for the usable ``vector`` of each ``id``."""
+    size = F.size("vector")
+    totals = {row["size"]: row["count"] for row in vectors.groupBy(size.alias("size")).count().collect()}
+    grids = {}
+    for length, total in sorted(totals.items()):
+        if total >= 4 * CELL_VECTORS:  # fewer make a single cell
+            sample = vectors.filter(size == length).orderBy(F.xxhash64("id"), "id").limit(TRAINING_VECTORS).toPandas()
+            grids[length] = fit_grid(_units(sample["vector"]), total, threshold, recall)
+    return Grids(grids)
+
+
 def _units(column: pd.Series) -> np.ndarray:
     values = np.array(column.tolist(), dtype=np.float64)
     return values / np.linalg.norm(values, axis=1, keepdims=True)
@@ -107,7 +139,7 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _placed(vectors: DataFrame, grid: Grid) -> DataFrame:
+def _placed(vectors: DataFrame, grids: Grids) -> DataFrame:
     """Each vector once per task that needs it.
 
     A task compares two blocks of two cells, or of one.  Cells are split in
@@ -115,7 +147,7 @@ def _placed(vectors: DataFrame, grid: Grid) -> DataFrame:
     """
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(cell=grid.cells(_units(batch["vector"])) if len(batch) else [])
+            yield batch.assign(cell=grids.cells(batch["vector"]))
 
     columns = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in vectors.schema)
     located = saved(vectors.mapInPandas(cells, f"{columns}, cell long"), "vector-cells")
@@ -123,7 +155,7 @@ def _placed(vectors: DataFrame, grid: Grid) -> DataFrame:
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pairs = {(min(cell, other), max(cell, other)) for cell in batch["cell"].tolist() for other in grid.visits(cell)}
+            pairs = {(min(cell, other), max(cell, other)) for cell in batch["cell"].tolist() for other in grids.visits(cell)}
             yield pd.DataFrame(sorted(pairs), columns=["low", "high"], dtype="int64")
 
     pairs = (sizes.select("cell").mapInPandas(visits, "low long, high long").distinct()
@@ -176,21 +208,15 @@ def near_vector_groups(vectors: DataFrame, threshold: float = 0.95, recall: floa
     precision is at least ``threshold``.  ``n_links`` counts the others linked
     directly, ``component_id`` is the smallest id reachable by links, and
     ``kept`` marks that row.  Vectors that are null, empty, all zero or have
-    null or non-finite components link with nothing; neither do vectors of
-    another length than most.  Equal vectors are compared once.
+    null or non-finite components link with nothing; others link with vectors
+    of their own length.  Equal vectors are compared once.
     """
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector).alias("vector"))
     kind = rows.schema["id"].dataType.simpleString()
     sound = rows.filter(usable(F.col("vector")))
-    length = sound.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     alone = rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    if length is None:
-        return alone.select(F.col("id").alias(id_column), "n_links", "component_id", F.lit(True).alias("kept"))
-    sound = sound.filter(F.size("vector") == length["size"])
     distinct = saved(sound.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
-    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(TRAINING_VECTORS).toPandas()
-    grid = fit_grid(_units(sample["vector"]), distinct.count(), threshold, recall)
-    found = saved(_compared(_placed(distinct, grid), kind, threshold), "vector-links")
+    found = saved(_compared(_placed(distinct, fit_grids(distinct, threshold, recall)), kind, threshold), "vector-links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("id", "root")).toDF("id", "component")
     named = (distinct.join(links, "id", "left").join(groups, "id", "left")

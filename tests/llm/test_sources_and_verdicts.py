@@ -101,6 +101,17 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     assert near_vectors.near_vector_groups(frame.limit(0)).count() == 0
 
 
+def test_vectors_link_within_each_length(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL_VECTORS", 12)
+    rng = np.random.default_rng(6)
+    vectors = [rng.normal(size=length).tolist() for length, count in ((16, 60), (8, 50), (5, 3)) for _ in range(count)]
+    rows = list(enumerate(vectors + vectors))
+    got = {row.vec_id: row for row in near_vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 0.9999).collect()}
+    assert len(got) == len(rows)
+    for key, row in got.items():
+        assert (row.n_links, row.component_id) == (1, key % len(vectors)), key
+
+
 def test_multi_sequence_visits_cells_by_distance():
     rng = np.random.default_rng(1)
     grid = near_vectors.Grid(rng.normal(size=(5, 3)), rng.normal(size=(6, 3)))
