@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from salescast.functions.calendar import shift_month
 
 SERIES_END = ("last_t", "last_year", "last_month")
+#: Most steps that one row holds while they are spread over rows.
+BLOCK_STEPS = 10_000
 
 
 def _horizon(horizon) -> Column:
@@ -28,6 +30,19 @@ def _horizon(horizon) -> Column:
     return F.col(horizon) if isinstance(horizon, str) else horizon
 
 
+def spread_steps(df: DataFrame, name: str, first: Column, last: Column, stride: int = 1) -> DataFrame:
+    """Each row once for every step ``first, first + stride, ...`` up to ``last``, as ``name``.
+
+    Rows are spread over blocks of steps first, so no row holds them all, however
+    far ``last`` is.  A row whose ``last`` is null or before ``first`` is left out.
+    """
+    start, end = first.cast("long"), last.cast("long")
+    width = BLOCK_STEPS * stride
+    blocks = df.filter(start <= end).withColumn("_from", F.explode(F.sequence(start, end, F.lit(width).cast("long"))))
+    upto = F.least(end, F.col("_from") + width - 1)
+    return blocks.withColumn(name, F.explode(F.sequence("_from", upto, F.lit(stride).cast("long")))).drop("_from")
+
+
 def series_end(series: DataFrame, keys: list[str]) -> DataFrame:
     """Last period of each series with its calendar year and month."""
     return (series.groupBy(*keys)
@@ -65,9 +80,12 @@ def forecast_from_indices(seasonality: DataFrame, keys: list[str], horizon=12,
     """
     h = _horizon(horizon)
     first_step = (F.pmod(F.col("month") - F.col("last_month") - 1, F.lit(12)) + 1).cast("int")
-    steps = F.when(F.col("month").between(1, 12) & (first_step <= h), F.sequence(first_step, h, F.lit(12)))
-    rows = seasonality.select(*keys, "month", "seasonal_index", "slope", "intercept",
-                              *SERIES_END, *carry, F.explode(steps).alias("_h"))
+    columns = (*keys, "month", "seasonal_index", "slope", "intercept", *SERIES_END, *carry)
+    if isinstance(horizon, int):
+        steps = F.when(F.col("month").between(1, 12) & (first_step <= h), F.sequence(first_step, h, F.lit(12)))
+        rows = seasonality.select(*columns, F.explode(steps).alias("_h"))
+    else:
+        rows = spread_steps(seasonality.filter(F.col("month").between(1, 12)), "_h", first_step, h, 12).select(*columns, "_h")
     year, _ = shift_month("last_year", "last_month", F.col("_h"))
     t = (F.col("last_t") + F.col("_h")).cast("int")
     trend = F.col("slope") * t + F.col("intercept")

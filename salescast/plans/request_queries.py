@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salescast.functions.calendar import month_label
 from salescast.functions.text import normalize_code, normalize_label, strip_whitespace
+from salescast.operators.forecast import spread_steps
 from salescast.operators.series import regroup_totals, to_series
 from salescast.plans.forecasting import forecast_series
 from salescast.session import work_dir
@@ -101,7 +102,7 @@ def answer_requests(valid: DataFrame, kept: DataFrame, products: DataFrame) -> D
     wanted = req.groupBy("scope", "target").agg(F.max("horizon").alias("max_horizon"))
     series = scope_series(kept, products, wanted)
     run = forecast_series(series, ["scope", "target"], 2, 12, "max_horizon", smoothing=None)
-    asked = req.withColumn("step", F.explode(F.sequence(F.lit(1), F.col("horizon")))).drop("horizon")
+    asked = spread_steps(req, "step", F.lit(1), F.col("horizon")).drop("horizon")
     rows = run.forecast.join(asked, ["scope", "target", "step"])
     f = F.col("forecast")
     return rows.select(

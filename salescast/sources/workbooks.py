@@ -33,6 +33,8 @@ HEADER_ROW = 4
 GLOBAL_COLUMNS = {"Année": "year", "Mois": "month", "t": "t", "Ventes (kMAD)": "sales"}
 FAMILY_COLUMNS = {"Famille": "family", **GLOBAL_COLUMNS}
 FIELDS = ("family", "year", "month", "t", "sales")
+# Rows that a sheet of the file format can have.
+MAX_ROWS = 1_048_576
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -118,6 +120,8 @@ def _cells(data: ElementTree.Element, shared: list[str]) -> list[tuple[int, dict
     next_row = 1
     for row in data.iter(f"{_MAIN}row"):
         number = int(row.get("r") or next_row)
+        if not 1 <= number <= MAX_ROWS:
+            raise ValueError(f"row number {number}")
         next_row = number + 1
         cells: dict[int, tuple[str, bool]] = {}
         next_col = 1

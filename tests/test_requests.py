@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from salescast.operators.forecast import spread_steps
 from salescast.plans import feed_queries, jobs, request_queries
 from salescast.plans.forecasting import forecast_series
 from salescast.session import work_dir
@@ -53,3 +54,9 @@ def test_rejected_requests_are_set_aside(spark, sf0001):
     assert quarantine == {r.request_id: r.reason for r in verdicts if not r.valid}
     assert quarantine and all(reason is not None for reason in quarantine.values())
     assert len({r.request_id for r in verdicts}) == len(verdicts)
+
+
+def test_steps_are_spread_in_blocks(spark):
+    rows = spark.createDataFrame([(1, 3, 25_000), (2, 5, 4), (3, 1, None), (4, 7, 7)], "id int, first int, last int")
+    got = spread_steps(rows, "step", F.col("first"), F.col("last"), 12).groupBy("id").agg(F.sort_array(F.collect_list("step")))
+    assert dict(map(tuple, got.collect())) == {1: list(range(3, 25_001, 12)), 4: [7]}

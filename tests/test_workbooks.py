@@ -100,3 +100,11 @@ def test_rows(files):
 def test_failures(files):
     got = {r.path: r.reason for r in workbooks.failures(workbooks.decode_sheets(files)).collect()}
     assert got == {"nosheet.xlsx": "missing_sheet", "nocol.xlsx": "missing_column", "broken.xlsx": "unreadable"}
+
+
+def test_damaged_row_number_concerns_its_workbook_only(spark, files):
+    rows = [*GLOBAL_ROWS, (99_999_999_999, [("n", 2021), ("n", 6), ("n", 6), ("n", 1)])]
+    damaged = spark.createDataFrame([("damaged.xlsx", build_workbook({"Ventes globales": rows}, SHARED))], files.schema)
+    decoded = workbooks.decode_sheets(files.union(damaged)).cache()
+    assert {r.path: r.reason for r in workbooks.failures(decoded).collect()}["damaged.xlsx"] == "unreadable"
+    assert workbooks.typed_rows(decoded).count() == workbooks.typed_rows(workbooks.decode_sheets(files)).count()
