@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import os
+import string
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.llm.exact_copies import exact_copy_groups
 from salescast.llm import toxicity
+from salescast.llm.manifest import row_digest, verified_rows
 from salescast.llm.mixing import mixed_words
 from salescast.llm.near_vectors import near_vector_groups
+from salescast.llm.neighbour_graph import nearest
 from salescast.llm.packing import pack_documents
 from salescast.llm.repeated_lines import remove_repeated_lines
 from salescast.llm.repeated_strings import remove_repeated_strings
 from salescast.llm.simhash import near_copy_groups
+from salescast.llm.spelling import count_words, spelling_forms
 from salescast.llm.token_counts import with_token_counts
 from salescast.llm.url_filter import Rule, judge_pages
 from salescast.sources.tables import read_table
@@ -22,6 +27,10 @@ from salescast.sources.tables import read_table
 #: Which pages may be used: the longest rule that fits a url decides.
 PAGE_RULES = (Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"),
               Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow"))
+#: Letters and occurrences that make a word part of the vocabulary.
+MIN_LETTERS, MIN_COUNT = 5, 3
+#: One in so many words of a document loses a letter, so that the vocabulary holds known variants.
+MISSPELT = 97
 #: Token that ends a document in the packed sequences.
 END_ID = 2
 
@@ -96,3 +105,38 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
     return cut.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def manifest_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle manifest of all documents by source, held against copies in
+    which every fifth document (by the hash of its id) has lost its capitals."""
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", row_digest(*fields).alias("leaf"),
+        F.when(tampered, row_digest(*fields[:-1], lowered)).otherwise(row_digest(*fields)).alias("claimed"))
+    return verified_rows(docs, "source", "doc_id", claimed="claimed")
+
+
+def with_misspelt_words(doc_id: str, words: list[bytes]) -> list[bytes]:
+    """The words of a document, some of them without one letter."""
+    start, wrong = zlib.crc32(f"{doc_id}:".encode()), {}
+    for word in set(words):
+        code = zlib.crc32(word if word.isascii() else word.decode("latin-1").encode(), start)
+        if code % MISSPELT == 0:
+            at = code % len(word)
+            wrong[word] = word[:at] + word[at + 1:]
+    return [wrong.get(word, word) for word in words] if wrong else words
+
+
+def spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usual spelling and near words of every word that documents hold repeatedly."""
+    words = count_words(read_table(spark, data_dir, "documents"), with_misspelt_words)
+    return spelling_forms(words.filter((F.length("word") >= MIN_LETTERS) & (F.col("n") >= MIN_COUNT)))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings nearest to every fiftieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
