@@ -94,9 +94,9 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier one has, and what was cut."""
+    """Every document without the passages that an earlier one has, and what was cut."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return remove_repeated_lines(docs).select("doc_id", "n_removed", "removed", "text")
+    return remove_repeated_lines(docs).select("doc_id", "n_removed", "n_words_removed", "removed", "repeated", "text")
 
 
 def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
-"""Removal of lines that an earlier document has already.
+"""Removal of passages that an earlier document has already.
 
 Lines are normalised and hashed; of all lines with one digest the earliest, by
-document id and offset, stays.  The removed ones keep their offsets in the
+document id and offset, stays.  A greeting or heading that recurs is no repeated
+passage, and a passage may be wrapped over several short lines.  So neighbouring
+repeated lines form a stretch when the same two lines follow each other earlier
+as well, and a stretch is cut when it has enough words.  All offsets refer to the
 original text, so the removal can be checked or undone.
 """
 
@@ -17,8 +20,9 @@ from pyspark.sql import functions as F
 
 from salescast.llm.storage import saved
 
-#: Every line with a word counts: wrapped text has few words a line.
-MIN_WORDS = 1
+#: Words that a repeated stretch has at least to be cut.
+MIN_WORDS = 20
+LINE = "struct<start:bigint,end:bigint>"
 
 
 def normalised(line: str) -> str:
@@ -26,34 +30,45 @@ def normalised(line: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", line).casefold().split())
 
 
-def _lines(docs: DataFrame, id_column: str, text: str, min_words: int) -> DataFrame:
+def _digests(rows: DataFrame) -> DataFrame:
+    """Digest of every line with a word, and of it and the next one together (``paired``).
+
+    ``number`` counts these lines in each of ``rows`` (``id``, ``version``, ``text``).
+    """
+    def hashed(*lines: str) -> bytes:
+        return hashlib.blake2b("\n".join(lines).encode(), digest_size=16).digest()
+
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for key, value in zip(batch.iloc[:, 0], batch.iloc[:, 1], strict=True):
-                start = 0
-                for line in (value or "").split("\n"):
+            for key, version, text in zip(batch["id"], batch["version"], batch["text"], strict=True):
+                start, before, number = 0, None, 0
+                for line in (text or "").split("\n"):
                     plain = normalised(line)
-                    if plain and plain.count(" ") + 1 >= min_words:
-                        found.append((key, start, start + len(line), hashlib.blake2b(plain.encode(), digest_size=16).digest()))
+                    if plain:
+                        if before:
+                            found.append((*before[1:], True, hashed(before[0], plain)))
+                        before = (plain, key, version, number, start, start + len(line), plain.count(" ") + 1)
+                        found.append((*before[1:], False, hashed(plain)))
+                        number += 1
                     start += len(line) + 1
-            yield pd.DataFrame(found, columns=["id", "start", "end", "digest"])
+            yield pd.DataFrame(found, columns=["id", "version", "number", "start", "end", "words", "paired", "digest"])
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(id_column, text).mapInPandas(digest, f"id {kind}, start long, end long, digest binary")
+    return rows.mapInPandas(digest, "id string, version long, number long, start long, end long, words long, paired boolean, digest binary")
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id``, ``start``, ``end`` of every line that has an earlier occurrence.
-
-    Offsets count characters from 0; ``end`` is exclusive and leaves out the
-    line break.  Blank lines and those of fewer than ``min_words`` words are never
-    reported.
-    """
-    lines = saved(_lines(docs, id_column, text, min_words), "line-digests")
-    place = F.struct("id", "start")
-    first = lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
-    return lines.join(first.drop("last"), "digest").filter(place > F.col("first")).select("id", "start", "end").distinct()
+def stretches(lines: list, min_words: int) -> list[tuple[int, int, int]]:
+    """Start, end and words of the lines to cut, from a document's repeated lines and pairs."""
+    pairs = {line["number"] for line in lines if line["paired"]}
+    cut, run, last = [], [], None
+    for line in sorted((line for line in lines if not line["paired"]), key=lambda line: line["number"]):
+        if last is not None and (line["number"] != last + 1 or last not in pairs):
+            cut += run if sum(words for *_, words in run) >= min_words else []
+            run = []
+        run.append((line["start"], line["end"], line["words"]))
+        last = line["number"]
+    cut += run if sum(words for *_, words in run) >= min_words else []
+    return cut
 
 
 def without_spans(text: str | None, spans: list | None) -> str | None:
@@ -69,22 +84,43 @@ def without_spans(text: str | None, spans: list | None) -> str | None:
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with repeated lines cut from the text, and what was cut.
-
-    Adds ``removed`` (start and end of each cut line in the original text, in
-    order) and ``n_removed``; columns of these names are replaced.  Null and
-    empty texts stay as they are.  Rows that repeat an id are one document, so
-    they keep their lines.  A table without repeats comes back unchanged.
+    """``docs`` without repeated stretches of ``min_words`` words or more, and what was cut.
+
+    Adds ``repeated`` (start and end in the original text of every line that has an
+    earlier occurrence, in order), ``removed`` (those of them that were cut),
+    ``n_removed`` (lines cut) and ``n_words_removed``; columns of these names are
+    replaced.  Null and empty texts stay as they are.  Rows that repeat an id and a
+    text are one document, so they keep their lines.  Rows without an id come
+    first.  A table without repeats comes back unchanged.
     """
-    spans = (repeated_lines(docs, min_words, id_column, text).groupBy(F.col("id").alias("_id"))
-             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_removed")))
+    version = F.xxhash64(text)
+    rows = docs.select(F.col(id_column).alias("key"), F.col(id_column).cast("string").alias("id"), version.alias("version"), F.col(text).alias("text"))
+    kind = rows.schema["key"].dataType
+    # ids travel as text, since pandas rounds large ones beside nulls
+    units = saved(_digests(rows.drop("key")).withColumn("id", F.col("id").cast(kind)), "line-digests")
+    place = F.struct("id", "version", "number")
+    first = saved(units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
+                  .drop("last"), "repeated-digests")
+    found = (units.join(first, "digest").filter(place > F.col("first")).drop("digest", "first").distinct()
+             .groupBy(F.col("id").alias("_id"), F.col("version").alias("_version"))
+             .agg(F.collect_list(F.struct("number", "start", "end", "words", "paired")).alias("_lines")))
+
+    @F.pandas_udf("array<struct<start:bigint,end:bigint,words:bigint>>")
+    def to_cut(lines: pd.Series) -> pd.Series:
+        return lines.map(lambda some: [] if some is None else [
+            {"start": start, "end": end, "words": words} for start, end, words in stretches(list(some), min_words)])
 
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, removed: pd.Series) -> pd.Series:
+    def without(texts: pd.Series, removed: pd.Series) -> pd.Series:
         return pd.Series([without_spans(*row) for row in zip(texts, removed, strict=True)], dtype=object)
 
-    none = F.array().cast("array<struct<start:bigint,end:bigint>>")
-    return (docs.join(spans, docs[id_column] == spans["_id"], "left")
-            .withColumn(text, cut(text, "_removed"))
-            .withColumn("removed", F.coalesce("_removed", none))
-            .withColumn("n_removed", F.size("removed").cast("long")).drop("_id", "_removed"))
+    spans = lambda lines: F.transform(lines, lambda line: F.struct(line["start"].alias("start"), line["end"].alias("end")))
+    whole = F.array_sort(spans(F.filter("_lines", lambda line: ~line["paired"])))
+    found = found.select("_id", "_version", whole.alias("_repeated"), to_cut("_lines").alias("_cut"))
+    none = F.array().cast(f"array<{LINE}>")
+    return (docs.join(found, docs[id_column].eqNullSafe(F.col("_id")) & (version == F.col("_version")), "left")
+            .withColumn(text, without(text, "_cut"))
+            .withColumn("repeated", F.coalesce("_repeated", none)).withColumn("removed", F.coalesce(spans(F.col("_cut")), none))
+            .withColumn("n_removed", F.size("removed").cast("long"))
+            .withColumn("n_words_removed", F.coalesce(F.aggregate("_cut", F.lit(0).cast("long"), lambda n, line: n + line["words"]), F.lit(0)))
+            .drop("_id", "_version", "_repeated", "_cut"))

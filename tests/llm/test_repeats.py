@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from salescast.llm import repeated_strings
-from salescast.llm.repeated_lines import remove_repeated_lines, repeated_lines
+from salescast.llm.repeated_lines import normalised, remove_repeated_lines
 from salescast.llm.repeated_strings import remove_repeated_strings
 
 
@@ -78,17 +78,59 @@ def test_repeated_lines_keep_the_earliest_and_their_offsets(spark):
     docs = spark.createDataFrame([(key, text, 1) for key, text in texts.items()] + [(1, texts[1], 1)], "doc_id long, text string, removed int")
     got = {row.doc_id: row for row in remove_repeated_lines(docs, min_words=5).collect()}
     assert got[1].text == texts[1] and got[1].n_removed == 0
-    assert got[2].text == "first\nshort\nlast" and texts[2][got[2].removed[0].start:got[2].removed[0].end].strip() == long.upper()
+    assert got[2].text == "first\nlast" and texts[2][got[2].removed[0].start:got[2].removed[0].end].strip() == long.upper()
     assert got[3].text is None and got[4].text == "" and got[5].text == "" and got[5].n_removed == 2
     assert got[6].text == texts[6]
-    assert repeated_lines(docs.limit(0)).count() == 0 and remove_repeated_lines(docs.limit(0)).count() == 0
+    assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
-def test_short_and_wrapped_lines_count_as_repeats(spark):
+def test_without_a_limit_every_repeated_line_is_cut(spark):
     wrapped = "a passage that is wrapped\nafter a few words,\n\nas mail is"
     tabbed = "\t".join(f"word{n}" for n in range(25))
     texts = {1: f"{wrapped}\n{tabbed}\nEnd", 2: f"new\n{wrapped}\n \nend", 3: f"{tabbed}\nlast"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    got = {row.doc_id: (row.text, row.n_removed) for row in remove_repeated_lines(docs).collect()}
+    got = {row.doc_id: (row.text, row.n_removed) for row in remove_repeated_lines(docs, min_words=1).collect()}
     assert got == {1: (texts[1], 0), 2: ("new\n\n \n", 4), 3: ("last", 1)}
-    assert {row.doc_id: row.n_removed for row in remove_repeated_lines(docs, min_words=20).collect()} == {1: 0, 2: 0, 3: 1}
+    limited = {row.doc_id: (row.n_removed, row.n_words_removed, len(row.repeated)) for row in remove_repeated_lines(docs).collect()}
+    assert limited == {1: (0, 0, 0), 2: (0, 0, 4), 3: (1, 25, 1)}
+
+
+def plain_line_removal(texts: list[tuple], min_words: int) -> dict:
+    """What is left of each text, and its repeated lines, going through all texts in order."""
+    seen, left = set(), {}
+    for key, text in sorted(texts, key=lambda row: (row[0] is not None, row[0])):
+        lines = [(k, normalised(line)) for k, line in enumerate((text or "").split("\n")) if normalised(line)]
+        repeated, joined = [], []
+        for k, (_, line) in enumerate(lines):
+            pair = (lines[k - 1][1], line) if k else None
+            repeated.append(line in seen)
+            joined.append(pair in seen)
+            seen |= {line, pair}
+        gone, run = set(), []
+        for k in range(len(lines) + 1):
+            if run and (k == len(lines) or not repeated[k] or not joined[k]):
+                gone |= set(run) if sum(len(lines[i][1].split()) for i in run) >= min_words else set()
+                run = []
+            if k < len(lines) and repeated[k]:
+                run.append(k)
+        kept = [line for k, line in enumerate((text or "").split("\n")) if k not in {lines[i][0] for i in gone}]
+        left[key] = ("\n".join(kept), len(gone), sum(repeated))
+    return left
+
+
+def test_wrapped_passages_are_cut_and_greetings_stay(spark):
+    rng = random.Random(8)
+    lines = [" ".join(rng.choice("abcdefgh") for _ in range(rng.choice([1, 3, 7, 12]))) for _ in range(40)] + ["", " "]
+    texts = [(key, "\n".join(rng.choice(lines) for _ in range(rng.randrange(1, 9)))) for key in range(60)]
+    texts += [(key, texts[key % 50][1] + "\nlast") for key in range(60, 80)] + [(None, texts[3][1]), (2**60 + 1, texts[5][1])]
+    got = {row.doc_id: row for row in remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"), 20).collect()}
+    for key, (text, n_removed, n_repeated) in plain_line_removal(texts, 20).items():
+        assert (got[key].n_removed, len(got[key].repeated)) == (n_removed, n_repeated)
+        assert got[key].text.split() == text.split()
+    assert any(row.n_removed for row in got.values()) and any(row.repeated and not row.removed for row in got.values())
+
+
+def test_texts_that_share_an_id_keep_what_is_their_own(spark):
+    long = " ".join(f"word{n}" for n in range(30))
+    docs = spark.createDataFrame([(1, long), (2, f"new\n{long}"), (2, "something else\n" + long.upper())], "doc_id long, text string")
+    assert sorted(row.text for row in remove_repeated_lines(docs).collect()) == ["new\n", "something else\n", long]
