@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from salescast.operators._windows import by_series_month
 from salescast.operators.accuracy import mape
+from salescast.operators.bootstrap import win_shares
 from salescast.operators.forecast import with_scenarios
+from salescast.operators.level_shifts import level_shifts
 from salescast.operators.outliers import top_deviations, with_month_stats
 from salescast.operators.series import regroup_totals, to_series, zero_fill
 from salescast.plans.as_of import as_of_series
 from salescast.plans.feed_queries import family_monthly_sales
 from salescast.plans.forecasting import forecast_series
+from salescast.plans.jobs import materialise
 from salescast.session import work_dir
 from salescast.sources import invoice_feed as feed
 from salescast.sources import sinks
@@ -105,3 +108,25 @@ def scenario_band_backtest(spark: SparkSession, data_dir: str, pessimistic_pct:
             .agg(F.count(F.lit(1)).alias("n_scored"), F.count_if(below).alias("n_below"),
                  F.count_if(~below & ~above).alias("n_inside"), F.count_if(above).alias("n_above"),
                  mape("actual", "forecast").alias("mape")))
+
+
+def product_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose share of all sales moved to a lastingly other level, in percent.
+
+    Shares leave out what moves the whole company, such as seasons.
+    """
+    totals = product_totals(spark, data_dir)
+    products = to_series(zero_fill(totals, ["product_id"], 1, feed.HISTORY_MONTHS, feed.ORIGIN_YEAR), ["product_id"])
+    company = to_series(regroup_totals(totals, []), []).filter("sales > 0").select("t", F.col("sales").alias("all_sales"))
+    # one row per month of the history
+    shares = products.join(F.broadcast(company.filter(F.col("t").between(1, feed.HISTORY_MONTHS))), "t")
+    return level_shifts(shares.withColumn("share", 100 * F.col("sales") / F.col("all_sales")), ["product_id"], "share")
+
+
+def best_method_confidence(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """Each family's scores, and how often each method would win had the months fallen differently."""
+    run = forecast_series(family_monthly_sales(spark, data_dir), ["family"])
+    run = materialise(spark, run, work_dir(spark, "method_confidence"))
+    shares = win_shares(run.history, ["family"], seed=seed)
+    return (run.accuracy.alias("a").join(shares.alias("s"), F.expr("a.family <=> s.family and a.method = s.method"))
+            .select("a.family", "a.method", "mape", "win_share"))
