@@ -19,8 +19,10 @@ from salescast.llm.storage import saved
 
 #: Vectors of a shard on average, and queries that search a shard in one task.
 SHARD_VECTORS, QUERY_BLOCK = 8192, 20_000
-#: Edges of a vector at most, and the width of the beam while the graph grows and for queries.
-EDGES, BEAM, QUERY_BEAM = 24, 64, 160
+#: Edges that a vector keeps when it is pruned, and those it may gather until then.
+EDGES, SLOTS = 24, 36
+#: Width of the beam while the graph grows and for queries.
+BEAM, QUERY_BEAM = 64, 160
 #: How much closer an edge must lead to a candidate for it to be dropped.
 RELAXATION = 1.2
 #: Vectors that enter or search the graph together.
@@ -48,6 +50,9 @@ def beam_search(units: np.ndarray, edges: np.ndarray, starts: np.ndarray, querie
     places[:, :len(starts)] = starts[:beam]
     distance = np.where(places < 0, np.inf, 2 - 2 * np.einsum("qd,qbd->qb", queries, units[places]))
     open_ = places >= 0
+    seen = np.zeros((n, len(units) + 1), bool)  # the last column stands for place -1
+    seen[:, -1] = True
+    seen[np.arange(n)[:, None], places] = True
     active = np.arange(n)
     while len(active):
         some = np.where(open_[active], distance[active], np.inf)
@@ -56,8 +61,11 @@ def beam_search(units: np.ndarray, edges: np.ndarray, starts: np.ndarray, querie
         active, at = active[going], at[going]
         open_[active, at] = False
         met = edges[places[active, at]]
-        known = (met[:, :, None] == places[active][:, None, :]).any(axis=2) | (met < 0)
-        gap = np.where(known, np.inf, 2 - 2 * np.einsum("qd,qed->qe", queries[active], units[met]))
+        known = seen[active[:, None], met]
+        seen[active[:, None], met] = True
+        row, column = np.nonzero(~known)
+        gap = np.full(met.shape, np.inf)
+        gap[row, column] = 2 - 2 * np.einsum("nd,nd->n", queries[active[row]], units[met[row, column]])
         joined = np.concatenate([distance[active], gap], axis=1)
         order = np.argpartition(joined, beam - 1, axis=1)[:, :beam]
         row = np.arange(len(active))[:, None]
@@ -93,24 +101,28 @@ def robust_prune(units: np.ndarray, own: np.ndarray, candidates: np.ndarray, wid
 
 def build_graph(units: np.ndarray) -> np.ndarray:
     """Edges of every vector; each batch that enters is at most as large as the graph before it."""
-    edges = np.full((len(units), EDGES), -1)
+    edges = np.full((len(units), SLOTS), -1)
     done = min(len(units), 2 * EDGES)
-    everyone = np.tile(np.arange(done), (done, 1))
-    edges[:done] = robust_prune(units, np.arange(done), everyone)
+    edges[:done, :EDGES] = robust_prune(units, np.arange(done), np.tile(np.arange(done), (done, 1)))
     while done < len(units):
         new = np.arange(done, min(len(units), done + min(done, BATCH)))
         met, _ = beam_search(units, edges, _starts(done), units[new], BEAM)
-        edges[new] = robust_prune(units, new, met)
-        # edges lead back as well; a vector with too many keeps the diverse ones
-        back, source = edges[new].ravel(), np.repeat(new, EDGES)
+        edges[new, :EDGES] = robust_prune(units, new, met)
+        # edges lead back as well; a vector that has no slot left keeps the diverse ones
+        back, source = edges[new, :EDGES].ravel(), np.repeat(new, EDGES)
         order = np.argsort(back, kind="stable")
-        back, source = back[order][(back >= 0)[order]], source[order][(back >= 0)[order]]
-        targets, first, count = np.unique(back, return_index=True, return_counts=True)
-        incoming = np.full((len(targets), count.max(initial=0)), -1)
-        incoming[np.repeat(np.arange(len(targets)), count), np.arange(len(back)) - np.repeat(first, count)] = source
-        for at in range(0, len(targets), BATCH):
-            some = slice(at, at + BATCH)
-            edges[targets[some]] = robust_prune(units, targets[some], np.hstack([edges[targets[some]], incoming[some]]))
+        order = order[back[order] >= 0]
+        targets, first, count = np.unique(back[order], return_index=True, return_counts=True)
+        wide = np.full((len(targets), SLOTS + count.max(initial=0)), -1)
+        wide[:, :SLOTS] = edges[targets]
+        place = (wide >= 0).sum(axis=1)
+        nth = np.arange(len(order)) - np.repeat(first, count)
+        wide[np.repeat(np.arange(len(targets)), count), np.repeat(place, count) + nth] = source[order]
+        full = place + count > SLOTS
+        edges[targets[~full]] = wide[~full, :SLOTS]
+        for some in np.array_split(np.flatnonzero(full), max(1, full.sum() // BATCH)):
+            edges[targets[some]] = -1
+            edges[targets[some], :EDGES] = robust_prune(units, targets[some], wide[some])
         done = new[-1] + 1
     return edges
 
@@ -141,12 +153,14 @@ def build_index(vectors: DataFrame, copies: int, id_column: str = "vec_id", vect
 
     def graph(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.iloc[np.argsort(shard["order"].to_numpy(), kind="stable")]
-        return shard.assign(place=np.arange(len(shard)), edges=list(build_graph(_units(shard["vector"]))))[
+        return shard.assign(place=np.arange(len(shard)), edges=list(build_graph(_units(shard["vector"]).astype(np.float32))))[
             ["length", "shard", "place", "vector", "ids", "edges"]]
 
     ids = distinct.schema["ids"].dataType.simpleString()
     dealt = distinct.join(shards, "length").withColumn("order", F.xxhash64("vector"))
-    return saved(dealt.withColumn("shard", F.pmod("order", F.col("shards"))).drop("shards")
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # shards are small to move but long to work on, so they must not be joined into fewer tasks
+    return saved(dealt.withColumn("shard", F.pmod("order", F.col("shards"))).drop("shards").repartition(tasks, "length", "shard")
                  .groupBy("length", "shard").applyInPandas(
                      graph, f"length int, shard long, place long, vector array<double>, ids {ids}, edges array<long>"), "neighbour-graph")
 
@@ -175,9 +189,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str =
             return pd.DataFrame([], columns=columns)
         shard = shard.sort_values("place")
         units, wanted, edges, found = _units(shard["vector"]), _units(some["vector"]), np.stack(shard["edges"].to_numpy()), []
+        walked = units.astype(np.float32)  # precise enough to find the way, not for scores
         ids, names = shard["ids"].tolist(), some["id"].tolist()
         for at in range(0, len(wanted), BATCH):
-            places, _ = beam_search(units, edges, _starts(len(units)), wanted[at:at + BATCH], QUERY_BEAM)
+            places, _ = beam_search(walked, edges, _starts(len(units)), wanted[at:at + BATCH].astype(np.float32), QUERY_BEAM)
             for query, near in enumerate(places[:, :k + 1], start=at):
                 near = near[near >= 0]
                 scores = (units[near] * wanted[query]).sum(axis=1)
