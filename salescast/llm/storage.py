@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salescast.session import work_dir
 
@@ -16,3 +17,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` stored with a unique number for each row, and that column's name."""
+    name = "row_number"
+    while any(column.lower().startswith(name) for column in df.columns):
+        name = f"_{name}"
+    return saved(df.withColumn(name, F.monotonically_increasing_id()), "numbered"), name

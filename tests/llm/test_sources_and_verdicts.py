@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from salescast.llm import near_vectors, toxicity
 from salescast.llm.mixing import mix_documents, mix_schedule, mixed_words, source_targets
@@ -57,7 +58,7 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
 
 def test_small_sources_get_their_share_of_a_large_mix(spark):
     rows = [(n, "large", 5_000_000) for n in range(1000)] + [(1000 + n, f"small{n % 40}", 100) for n in range(200)]
-    mix, targets = mix_schedule(spark.createDataFrame(rows, "row long, source string, size long"))
+    mix, targets = mix_schedule(spark.createDataFrame(rows, "row long, source string, size long").withColumn("order", F.xxhash64("row")))
     taken, early = Counter(), Counter()
     for row in mix.groupBy("source", (mix.place < 0.25).alias("early")).sum("words").collect():
         taken[row.source] += row[2]
@@ -69,6 +70,25 @@ def test_small_sources_get_their_share_of_a_large_mix(spark):
         assert early[source] == pytest.approx(target / 4, rel=0.02), source
 
 
+def test_every_tenth_of_the_mix_has_the_target_weights(spark):
+    rng = random.Random(5)
+    rows = [(n, "w " * rng.randrange(1, 60), "abc"[n % 10 // 4]) for n in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    target = {row.source: row.target for row in mixed_words(docs).select("source", "target").distinct().collect()}
+    order = [(row.doc_id, row.source, len(row.text) // 2) for row in mix_documents(docs).collect()]
+    total, before, tenths, seen = sum(target.values()), 0, Counter(), {}
+    for doc_id, source, size in order:
+        tenths[min(9, int(10 * before / total)), source] += size
+        if doc_id in seen:  # other documents of the source come between two copies
+            assert before - seen[doc_id] > 0.25 * total
+        seen[doc_id] = before
+        before += size
+    assert len(order) > len(seen)
+    for tenth in range(10):
+        for source, words in target.items():
+            assert tenths[tenth, source] == pytest.approx(words / 10, rel=0.06), (tenth, source)
+
+
 def test_mixed_documents_keep_rows_without_an_id(spark):
     rows = [(None, "one two", "a"), (None, "three four", "a"), (None, "", "b"), (None, "five six", None), (1, "seven eight", "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from salescast.llm.packing import pack_documents, piece_lengths, text_slices
+from salescast.llm.packing import HarmonicBins, Piece, pack_documents, text_slices
 from salescast.llm.token_counts import count_by_chunks, with_token_counts
 from salescast.llm.tokenizers_cache import PartCache, bare_words, load_tokenizer, spaced_parts
 
@@ -50,13 +50,38 @@ def test_token_counts_keep_rows_and_replace_clashing_columns(spark):
     assert with_token_counts(docs.limit(0), BYTES).count() == 0
 
 
-def test_piece_lengths_and_slices():
-    assert piece_lengths(2 * 16 + 11, 16) == [16, 16, 8, 2, 1]
+@pytest.mark.parametrize("lengths", ["mixed", "half", "empty", "third empty", "long"])
+def test_sequences_hold_whole_documents_and_one_cut_piece(lengths):
+    rng = np.random.default_rng(3)
+    draw = {"mixed": lambda n: int(rng.lognormal(5.5, 1.3)) + 1, "half": lambda n: 2060, "empty": lambda n: 1,
+            "third empty": lambda n: 1 if n % 3 else 700, "long": lambda n: 4096 * (n % 3) + n % 130 + 1}[lengths]
+    sizes = [draw(n) for n in range(3000)]
+    bins = HarmonicBins(4096, 0)
+    for key, size in enumerate(sizes):
+        bins.add(Piece(key, 0, bytes(4 * size), size))
+        assert len(bins.roomy) < 80
+    bins.finish()
+    sequences, documents = defaultdict(list), defaultdict(list)
+    for key, start, length, _, tokens, sequence, offset in bins.placed:
+        assert length >= 64 or length == tokens == sizes[key]
+        sequences[sequence].append((offset, length))
+        documents[key].append((start, length))
+    for pieces in [*sequences.values(), *documents.values()]:
+        ends = np.cumsum([0] + [length for _, length in sorted(pieces)])
+        assert [start for start, _ in sorted(pieces)] == ends[:-1].tolist()
+    assert {key: sum(length for _, length in pieces) for key, pieces in documents.items()} == dict(enumerate(sizes))
+    used = [sum(length for _, length in pieces) for pieces in sequences.values()]
+    assert max(used) <= 4096 and sum(used) >= 0.97 * 4096 * (len(used) - 1)
+    if lengths != "empty":  # no sequence of end tokens alone
+        assert all(max(length for _, length in pieces) > 1 for pieces in sequences.values())
+
+
+def test_text_slices():
     text = "ab cd\nefg " * 50
     assert "".join(text_slices(text, 30)) == text and len(list(text_slices(text, 30))) > 10
 
 
-def test_packing_is_gapless_and_needs_no_padding(spark):
+def test_packing_is_gapless_and_keeps_every_id(spark):
     texts = [None, "", *ODD, *["some more words " * n for n in range(60)], "same", "same"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     sequences, documents = defaultdict(list), defaultdict(list)
@@ -69,11 +94,11 @@ def test_packing_is_gapless_and_needs_no_padding(spark):
         for offset, length in sorted(pieces):
             assert offset == end
             end += length
-        assert end <= 64 and end & (end - 1) == 0
+        assert end <= 64
     for doc_id, text in enumerate(texts):
         whole = [token for _, piece, _ in sorted(documents[doc_id]) for token in piece]
         assert whole == [*ids(WORDS, text or ""), 2]
         assert {tokens for _, _, tokens in documents[doc_id]} == {len(whole)}
     assert pack_documents(docs.limit(0), WORDS, end_id=2).count() == 0
     with pytest.raises(ValueError):
-        pack_documents(docs, WORDS, end_id=2, capacity=100)
+        pack_documents(docs, WORDS, end_id=2, capacity=0)
