@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescast.llm.storage import saved
+from salescast.llm.storage import numbered, saved
 
 PRIME = (1 << 31) - 1
 POINTS = (1_103_515_245, 1_566_083_941)
@@ -116,6 +116,13 @@ def exact_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "t
 
 
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text a row with a larger id has too."""
-    dropped = exact_copy_groups(docs, id_column, text).filter("not kept").select(id_column).distinct()
-    return docs.join(dropped, id_column, "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of equal texts, that of the largest id.
+
+    Null counts as the empty text.  Of rows that repeat an id and its text one
+    stays; different texts under one id all do.  A row without an id stays only
+    if its group has no id.
+    """
+    rows, number = numbered(docs)
+    keyed = rows.select(F.struct(F.col(id_column).alias("id"), F.col(number).alias("number")).alias("key"), F.col(text).alias("text"))
+    dropped = exact_copy_groups(keyed, "key", "text").filter("not kept").select(F.col("key")["number"].alias(number))
+    return rows.join(dropped, number, "left_anti").select(docs.columns)

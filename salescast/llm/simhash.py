@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.llm.components import connected_components, merge_links
-from salescast.llm.storage import saved
+from salescast.llm.storage import numbered, saved
 
 #: First bit and width of each segment.
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
@@ -161,7 +161,14 @@ def near_copy_groups(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS
 
 def drop_near_copies(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS, id_column: str = "doc_id",
                      text: str = "text") -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest id."""
-    groups = near_copy_groups(docs, shingle, max_bits, id_column, text)
-    dropped = groups.filter(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
-    return docs.join(dropped, id_column, "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near copies, that of the smallest id.
+
+    Null counts as the empty text; such rows form a group.  Of repeated rows
+    one stays; unlike texts under one id all do.  A row without an id stays
+    only if its group has no id.
+    """
+    rows, number = numbered(docs)
+    key = F.struct(F.col(id_column).isNull().alias("nameless"), F.col(id_column).alias("id"), F.col(number).alias("number"))
+    groups = near_copy_groups(rows.select(key.alias("key"), F.col(text).alias("text")), shingle, max_bits, "key", "text")
+    dropped = groups.filter("key != component_id").select(F.col("key")["number"].alias(number))
+    return rows.join(dropped, number, "left_anti").select(docs.columns)

@@ -14,11 +14,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The training sample: at most so many labelled texts of at most so many characters.
-TRAINING_ROWS, TRAINING_CHARS = 8_000, 20_000
+#: The training sample: at most so many labelled texts.
+TRAINING_ROWS = 8_000
 FOLDS = 3
 #: Features of one model, and the positive texts that each must occur in.
 FEATURES, LEAST_TEXTS = 600, 4
@@ -29,17 +29,36 @@ PENALTY, STEPS = 1e-5, 600
 _WORD = re.compile(r"\w+")
 
 
-def features(text: str) -> set[str]:
-    """Distinct lower-case words, their beginnings (marked ``*``) and how repetitive the text is."""
+def distinct_words(text: str) -> tuple[set[str], str]:
+    """Distinct lower-case words, and a mark that tells how repetitive the text is."""
     words = _WORD.findall(text.lower())
     distinct = set(words)
-    found = distinct.copy()
+    return distinct, f"#repeats{10 * len(distinct) // max(len(words), 1)}" if len(words) > 20 else "#short"
+
+
+def with_beginnings(distinct: set[str], mark: str) -> set[str]:
+    """Features of a text: its words, their beginnings (marked ``*``) and its mark."""
+    found = {mark, *distinct}
     for size in PREFIXES:
         found |= {word[:size] + "*" for word in distinct if len(word) > size}
-    found.add(f"#repeats{10 * len(distinct) // max(len(words), 1)}" if len(words) > 20 else "#short")
     return found
 
 
+def features(text: str) -> set[str]:
+    return with_beginnings(*distinct_words(text))
+
+
+def condensed(text: Column) -> Column:
+    """What training needs of a text, however long: its mark and distinct words."""
+
+    @F.pandas_udf("string")
+    def condense(texts: pd.Series) -> pd.Series:
+        found = map(distinct_words, texts)
+        return pd.Series([" ".join([mark, *sorted(words)]) for words, mark in found], dtype="object")
+
+    return condense(text)
+
+
 @dataclass
 class Link:
     """One model of the chain: a bias, a weight per feature and one per earlier category."""
@@ -104,10 +123,11 @@ def _fit(texts: list[np.ndarray], names: list[str], before: np.ndarray, truth: n
                 weights[len(chosen):-1].tolist())
 
 
-def fit_chain(texts: list[str], labels: dict[str, list[int]]) -> Chain:
-    """The chain for ``labels`` (0 or 1 per text and category), in their order."""
+def fit_chain(texts: list[set[str]], labels: dict[str, list[int]]) -> Chain:
+    """The chain for ``labels`` (0 or 1 per text and category), in their order;
+    ``texts`` are the features of each text."""
     numbers: dict[str, int] = {}
-    coded = [np.array([numbers.setdefault(name, len(numbers)) for name in sorted(features(text or ""))], np.int32) for text in texts]
+    coded = [np.array([numbers.setdefault(name, len(numbers)) for name in sorted(found)], np.int32) for found in texts]
     names, chain = list(numbers), Chain(list(labels))
     before, fold = np.zeros((len(texts), 0)), np.arange(len(texts)) % FOLDS
     for truth in map(np.asarray, labels.values()):
@@ -128,15 +148,17 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], id_column:
     """The chain fitted on at most ``rows`` labelled texts, chosen by hashed id.
 
     ``labels`` has the id and a 0/1 column per category.  Rows with a null
-    label, texts that are null or longer than ``TRAINING_CHARS`` and ids that
-    ``docs`` lacks are left out of the training.
+    label, null texts and ids that ``docs`` lacks are left out of the training.
+    Only the distinct words of a text leave its task.
     """
     sample = (labels.select(id_column, *categories).dropna().dropDuplicates([id_column])
               .orderBy(F.xxhash64(id_column), id_column).limit(rows))
-    texts = docs.filter(F.length(text) <= TRAINING_CHARS).select(id_column, F.col(text).alias("_text"))
+    texts = docs.filter(F.col(text).isNotNull()).select(id_column, F.col(text).alias("_text"))
     # the sample's ids are bounded by ``rows``, so every task can hold them
-    found = texts.join(F.broadcast(sample), id_column).toPandas().drop_duplicates(id_column).sort_values(id_column)
-    return fit_chain(found["_text"].tolist(), {name: found[name].tolist() for name in categories})
+    found = (texts.join(F.broadcast(sample), id_column).withColumn("_text", condensed(F.col("_text")))
+             .toPandas().drop_duplicates(id_column).sort_values(id_column))
+    known = (text.split(" ") for text in found["_text"])
+    return fit_chain([with_beginnings(set(words), mark) for mark, *words in known], {name: found[name].tolist() for name in categories})
 
 
 def score(docs: DataFrame, chain: Chain, id_column: str = "doc_id", text: str = "text") -> DataFrame:
