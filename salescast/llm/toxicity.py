@@ -9,7 +9,7 @@ see the text (out-of-fold), as they will when the chain meets new texts.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -123,22 +123,22 @@ def _fit(texts: list[np.ndarray], names: list[str], before: np.ndarray, truth: n
                 weights[len(chosen):-1].tolist())
 
 
-def fit_chain(texts: list[set[str]], labels: dict[str, list[int]]) -> Chain:
+def fit_chain(texts: Iterable[set[str]], labels: dict[str, list[int]]) -> Chain:
     """The chain for ``labels`` (0 or 1 per text and category), in their order;
-    ``texts`` are the features of each text."""
+    ``texts`` gives the features of each text, one text at a time."""
     numbers: dict[str, int] = {}
     coded = [np.array([numbers.setdefault(name, len(numbers)) for name in sorted(found)], np.int32) for found in texts]
     names, chain = list(numbers), Chain(list(labels))
-    before, fold = np.zeros((len(texts), 0)), np.arange(len(texts)) % FOLDS
+    before, fold = np.zeros((len(coded), 0)), np.arange(len(coded)) % FOLDS
     for truth in map(np.asarray, labels.values()):
-        held_out = np.zeros(len(texts))
+        held_out = np.zeros(len(coded))
         for part in range(FOLDS):
             rows = np.flatnonzero(fold != part)
             if len(rows):
                 link = _fit([coded[row] for row in rows], names, before[rows], truth[rows])
                 for row in np.flatnonzero(fold == part):
                     held_out[row] = link.probability({names[number] for number in coded[row]}, before[row].tolist())
-        chain.links.append(_fit(coded, names, before, truth) if len(texts) else Link(-30.0, {}, [0.0] * before.shape[1]))
+        chain.links.append(_fit(coded, names, before, truth) if len(coded) else Link(-30.0, {}, [0.0] * before.shape[1]))
         before = np.column_stack([before, held_out])
     return chain
 
@@ -158,7 +158,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], id_column:
     found = (texts.join(F.broadcast(sample), id_column).withColumn("_text", condensed(F.col("_text")))
              .toPandas().drop_duplicates(id_column).sort_values(id_column))
     known = (text.split(" ") for text in found["_text"])
-    return fit_chain([with_beginnings(set(words), mark) for mark, *words in known], {name: found[name].tolist() for name in categories})
+    return fit_chain((with_beginnings(set(words), mark) for mark, *words in known), {name: found[name].tolist() for name in categories})
 
 
 def score(docs: DataFrame, chain: Chain, id_column: str = "doc_id", text: str = "text") -> DataFrame:
