@@ -29,7 +29,7 @@ RULES = ("bad_scope", "bad_scope_value", "bad_method", "bad_pessimistic", "bad_o
          "bad_horizon")
 
 
-def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ``(scope, target)`` pairs: family codes and outlet ids as text.
 
     Both lists are lookup tables (families are fixed; outlets are one row
@@ -67,7 +67,18 @@ def validate_requests(requests: DataFrame, targets: DataFrame) -> DataFrame:
 
 def scenario_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "scenario_requests")
-    return validate_requests(requests, _targets(spark, data_dir)).select("request_id", "valid", "reason")
+    return validate_requests(requests, request_targets(spark, data_dir)).select("request_id", "valid", "reason")
+
+
+def by_scope(rows: DataFrame, products: DataFrame, carried: tuple[str, ...]) -> DataFrame:
+    """Each row of ``rows`` once for every scope it counts towards: all sales, its family
+    and its outlet, as ``scope`` and ``target`` beside the ``carried`` columns."""
+    with_family = rows.join(feed.product_family(products), "product_id", "left")
+    scopes = F.array(
+        F.struct(F.lit("global").alias("scope"), F.lit("").alias("target")),
+        F.struct(F.lit("family").alias("scope"), F.col("family").alias("target")),
+        F.struct(F.lit("outlet").alias("scope"), F.col("outlet_id").cast("string").alias("target")))
+    return with_family.select(*carried, F.inline(scopes)).filter(F.col("target").isNotNull())
 
 
 def scope_series(kept: DataFrame, products: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -80,25 +91,24 @@ def scope_series(kept: DataFrame, products: DataFrame, wanted: DataFrame) -> Dat
     only scopes that some valid request asks for.
     """
     base = feed.line_totals(kept, ["product_id", "outlet_id"])
-    with_family = base.join(feed.product_family(products), "product_id", "left")
-    scopes = F.array(
-        F.struct(F.lit("global").alias("scope"), F.lit("").alias("target")),
-        F.struct(F.lit("family").alias("scope"), F.col("family").alias("target")),
-        F.struct(F.lit("outlet").alias("scope"), F.col("outlet_id").cast("string").alias("target")))
-    spread = (with_family.select("year", "month", "t", "amount_sum", "n_lines", F.inline(scopes))
-              .filter(F.col("target").isNotNull()))
+    spread = by_scope(base, products, ("year", "month", "t", "amount_sum", "n_lines"))
     return to_series(regroup_totals(spread, ["scope", "target"]), ["scope", "target"]).join(wanted, ["scope", "target"])
 
 
+def asked_scopes(valid: DataFrame) -> DataFrame:
+    """Valid requests with the ``scope`` and ``target`` of the series they ask for."""
+    return valid.select("request_id", "requested_at", F.col("scope_n").alias("scope"),
+                        F.coalesce("target", F.lit("")).alias("target"), F.col("method_n").alias("method"),
+                        "pessimistic_pct", "optimistic_pct", "horizon")
+
+
 def answer_requests(valid: DataFrame, kept: DataFrame, products: DataFrame) -> DataFrame:
     """Scenario forecast rows for every valid request (one answer per id).
 
     Requests are spread over their months first, so each meets only the months
     it asks for and a popular scope is joined by scope and month.
     """
-    req = valid.select("request_id", F.col("scope_n").alias("scope"),
-                       F.coalesce("target", F.lit("")).alias("target"), F.col("method_n").alias("method"),
-                       "pessimistic_pct", "optimistic_pct", "horizon")
+    req = asked_scopes(valid).drop("requested_at")
     wanted = req.groupBy("scope", "target").agg(F.max("horizon").alias("max_horizon"))
     series = scope_series(kept, products, wanted)
     run = forecast_series(series, ["scope", "target"], 2, 12, "max_horizon", smoothing=None)
@@ -116,7 +126,7 @@ def run_scenario_requests(spark: SparkSession, data_dir: str, out_dir: str) -> s
     (tables ``answers`` and ``rejected``); returns the run folder."""
     run_id, run_dir = sinks.new_run_dir(out_dir)
     requests = read_table(spark, data_dir, "scenario_requests")
-    sinks.write_table(validate_requests(requests, _targets(spark, data_dir)), f"{run_dir}/_checked")
+    sinks.write_table(validate_requests(requests, request_targets(spark, data_dir)), f"{run_dir}/_checked")
     checked = spark.read.parquet(f"{run_dir}/_checked")
     sinks.write_table(checked.filter("not valid").select("request_id", "reason"), f"{run_dir}/rejected")
     kept = feed.kept_lines(read_table(spark, data_dir, "invoice_lines"), ("product_id", "outlet_id"))
