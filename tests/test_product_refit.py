@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
@@ -18,32 +19,35 @@ from tests.conftest import data_root
 
 
 def _days_that_change(rows) -> dict[int, tuple]:
-    """Per product, the last changing day and their number, by replaying the feed day by day."""
+    """Per product, the last changing day and their number, by replaying the feed line by line."""
     by_day: dict[dt.date, list] = {}
-    for r in rows:
-        by_day.setdefault(r.day, []).append(r)
-    lines, of_product, sales, result = {}, {}, {}, {}
+    for line_id, product, loaded, amount, day, t in map(tuple, rows):
+        by_day.setdefault(day, []).append((line_id, loaded, product, amount, t))
+    lines, n_lines, months, known, result = {}, Counter(), defaultdict(Counter), {}, {}
+
+    def count(version, sign):
+        _, product, amount, t = version
+        if amount is not None and t is not None:
+            n_lines[product] += sign
+            months[product][t] += sign * amount
+
     for day in sorted(by_day):
         touched = set()
-        for r in by_day[day]:
-            old = lines.get(r.line_id)
-            if old is None or r.loaded_ts > old.loaded_ts:
+        for line_id, *version in by_day[day]:
+            old = lines.get(line_id)
+            if old is None or version[0] > old[0]:
                 if old is not None:
-                    touched.add(old.product_id)
-                    del of_product[old.product_id][r.line_id]
-                touched.add(r.product_id)
-                lines[r.line_id] = of_product.setdefault(r.product_id, {})[r.line_id] = r
+                    count(old, -1)
+                    touched.add(old[1])
+                count(version, 1)
+                touched.add(version[1])
+                lines[line_id] = version
         for p in touched:
-            kept = [r for r in of_product[p].values() if r.t is not None and r.net_amount is not None]
-            months = {"any": True} if kept else None
-            for r in kept:
-                if 1 <= r.t <= 60:
-                    months[r.t] = months.get(r.t, Decimal(0)) + r.net_amount
-            months = months and {t: v for t, v in months.items() if v != 0}
-            if months != sales.get(p):
-                sales[p] = months
+            sales = {t: v for t, v in months[p].items() if v != 0 and 1 <= t <= 60} if n_lines[p] else None
+            if sales != known.get(p):
+                known[p] = sales
                 result[p] = (day, result.get(p, (None, 0))[1] + 1)
-    return {p: r for p, r in result.items() if sales[p]}
+    return {p: r for p, r in result.items() if known[p] is not None}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
