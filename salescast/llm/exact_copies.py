@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescast.llm.storage import numbered, saved
+from salescast.llm.storage import content_keyed, saved
 
 PRIME = (1 << 31) - 1
 POINTS = (1_103_515_245, 1_566_083_941)
@@ -122,7 +122,7 @@ def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     stays; different texts under one id all do.  A row without an id stays only
     if its group has no id.
     """
-    rows, number = numbered(docs)
-    keyed = rows.select(F.struct(F.col(id_column).alias("id"), F.col(number).alias("number")).alias("key"), F.col(text).alias("text"))
-    dropped = exact_copy_groups(keyed, "key", "text").filter("not kept").select(F.col("key")["number"].alias(number))
-    return rows.join(dropped, number, "left_anti").select(docs.columns)
+    rows, row = content_keyed(docs)
+    keyed = rows.select(F.struct(F.col(id_column).alias("id"), F.col(row).alias("row")).alias("key"), F.col(text).alias("text"))
+    kept = exact_copy_groups(keyed, "key", "text").filter("kept").select(F.col("key")["row"].alias(row)).distinct()
+    return rows.join(kept, row, "left_semi").dropDuplicates([row]).select(docs.columns)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescast.llm.storage import numbered, saved
+from salescast.llm.storage import content_keyed, saved
 
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -195,15 +195,16 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: i
     partition is a stretch of the mix, and so is each file when the rows are
     written.
     """
-    rows, row = numbered(docs)
-    sized = sized_rows(rows, F.col(row), text, source, id_column)
+    rows, key = content_keyed(docs)
+    sized = sized_rows(rows, F.struct(F.col(key).alias("key"), F.monotonically_increasing_id().alias("number")), text, source, id_column)
     mix, targets = mix_schedule(sized, weights, epochs)
     wordless = sized.filter("size = 0").select("row", (F.pmod("order", F.lit(1 << 20)) / (1 << 20)).alias("place"), F.lit(0).alias("start"))
     turns = mix.filter("first_word = 0").select("row", "place", "start").unionByName(wordless)
     words = int(targets.agg(F.sum("target")).first()[0] or 0)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(1, words // MAX_PART_WORDS, min(words // MIN_PART_WORDS, tasks))
-    turns = turns.select(F.col("row").alias(row), F.struct("place", "start", "row").alias(f"{row}_turn"))
-    part = F.least(F.floor(F.col(f"{row}_turn")["place"] * parts), F.lit(parts - 1)).cast("int")
-    return (rows.join(turns, row).repartitionById(parts, part).sortWithinPartitions(f"{row}_turn")
+    turns = turns.select(F.col("row")["key"].alias(key), F.struct("place", "start", "row").alias(f"{key}_turn"))
+    part = F.least(F.floor(F.col(f"{key}_turn")["place"] * parts), F.lit(parts - 1)).cast("int")
+    # one of several equal rows serves the turns of all
+    return (rows.dropDuplicates([key]).join(turns, key).repartitionById(parts, part).sortWithinPartitions(f"{key}_turn")
             .select(docs.columns))

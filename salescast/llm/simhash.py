@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.llm.components import connected_components, merge_links
-from salescast.llm.storage import numbered, saved
+from salescast.llm.storage import content_keyed, saved
 
 #: First bit and width of each segment.
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
@@ -167,8 +167,8 @@ def drop_near_copies(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS
     one stays; unlike texts under one id all do.  A row without an id stays
     only if its group has no id.
     """
-    rows, number = numbered(docs)
-    key = F.struct(F.col(id_column).isNull().alias("nameless"), F.col(id_column).alias("id"), F.col(number).alias("number"))
+    rows, row = content_keyed(docs)
+    key = F.struct(F.col(id_column).isNull().alias("nameless"), F.col(id_column).alias("id"), F.col(row).alias("row"))
     groups = near_copy_groups(rows.select(key.alias("key"), F.col(text).alias("text")), shingle, max_bits, "key", "text")
-    dropped = groups.filter("key != component_id").select(F.col("key")["number"].alias(number))
-    return rows.join(dropped, number, "left_anti").select(docs.columns)
+    kept = groups.filter("key = component_id").select(F.col("key")["row"].alias(row)).distinct()
+    return rows.join(kept, row, "left_semi").dropDuplicates([row]).select(docs.columns)

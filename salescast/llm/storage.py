@@ -19,9 +19,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame) -> tuple[DataFrame, str]:
-    """``df`` stored with a unique number for each row, and that column's name."""
-    name = "row_number"
+def content_keyed(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` with a key that equal rows share and others don't, and that column's name.
+
+    The key is 128 bits of hashes over all columns, so rows can be found again
+    without storing them with a number.  ``df`` must give the same rows each time
+    it is read, and can't have columns of type map.
+    """
+    name = "row_key"
     while any(column.lower().startswith(name) for column in df.columns):
         name = f"_{name}"
-    return saved(df.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+    # hashing skips nulls, so where they are counts too
+    values = [*(F.col(column).isNull() for column in df.columns), *df.columns]
+    return df.withColumn(name, F.struct(F.xxhash64(*values).alias("low"), F.xxhash64(F.lit(1), *values).alias("high"))), name

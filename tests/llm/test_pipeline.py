@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from salescast.llm.exact_copies import drop_exact_copies
+from salescast.llm.mixing import mix_documents
 from salescast.llm.simhash import drop_near_copies
+from salescast.session import checkpoint_root
 
 COLUMNS = "doc_id long, text string, source string, lang string, n_chars long"
 
@@ -25,6 +28,17 @@ def test_copies_are_dropped_by_row(spark):
     assert drop_exact_copies(docs.limit(0)).count() == drop_near_copies(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("stage", [drop_exact_copies, drop_near_copies, mix_documents])
+def test_stages_store_no_texts_of_their_own(spark, stage):
+    rng = random.Random(4)
+    rows = [(n, rng.randbytes(20_000).hex(), "ab"[n % 2]) for n in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    shared = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(shared.rglob("*.parquet"))
+    assert stage(docs).count() >= 100
+    assert sum(path.stat().st_size for path in set(shared.rglob("*.parquet")) - before if path.is_file()) < 1_000_000
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     """Documents 0 to 299 are clean; then come 30 toxic texts, 20 copies and 20 texts with one more word."""
