@@ -32,11 +32,13 @@ def past_errors(series: DataFrame, keys: list[str], first: int = FIRST_ORIGIN, l
     """``(*keys, lead, t, ratio)``: actual over forecast sales, from every month end ``first..last``.
 
     ``series`` has a row for every month; each forecast sees only those up to its
-    month end.
+    month end.  It is counted first, so it should be stored.
     """
     origins = F.sequence(F.greatest("t", F.lit(first)), F.lit(last))
-    seen = series.filter(F.col("t") <= last).withColumn("origin", F.explode(origins))
-    made = forecast_series(seen, [*keys, "origin"], smoothing=None).forecast.filter(F.col("forecast") >= LEAST_FORECAST)
+    known = series.filter(F.col("t") <= last)
+    n_seen = known.agg(F.sum(F.size(origins))).first()[0] or 0
+    seen = known.withColumn("origin", F.explode(origins))
+    made = forecast_series(seen, [*keys, "origin"], smoothing=None, n_rows=n_seen).forecast.filter(F.col("forecast") >= LEAST_FORECAST)
     actual = series.select(*[F.col(key).alias(f"_{key}") for key in keys], F.col("t").alias("_t"), "sales")
     same = F.col("t") == F.col("_t")
     for key in keys:
@@ -94,7 +96,7 @@ def run_forecast_ranges(spark: SparkSession, data_dir: str, out_dir: str) -> str
     series = stored(to_series(zero_fill(product_totals(spark, data_dir), keys, 1, HISTORY_MONTHS, ORIGIN_YEAR), keys), "_series")
     errors = stored(past_errors(series, keys).select("family", "lead", "t", "ratio"), "_errors")
     sketches = stored(error_sketches(errors), "_sketches")
-    forecasts = forecast_series(series, keys, smoothing=None).forecast
+    forecasts = forecast_series(series, keys, smoothing=None, n_rows=series.count()).forecast
     stored(with_ranges(forecasts, learned_ranges(sketches, ["family", "lead"])), "forecast")
     stored(range_trial(errors, sketches), "trial")
     sinks.commit_run(spark, out_dir, run_id)

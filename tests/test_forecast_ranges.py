@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescast.plans import forecast_ranges as ranges
+from salescast.plans import forecasting
 from salescast.plans.forecasting import forecast_series
 
 
@@ -62,3 +63,10 @@ def test_forecasts_without_errors_or_of_nothing_have_no_range(spark):
     got = {(r.family, r.forecast): (r.n_errors, r.low, r.high) for r in ranges.with_ranges(made, known).collect()}
     assert got == {("A", 10.0): (9, 5.0, 15.0), (None, 10.0): (3, 8.0, 11.0), ("A", 0.0): (9, None, None), ("A", None): (9, None, None),
                    ("B", 5.0): (0, None, None)}
+
+
+def test_tasks_follow_the_rows_of_all_past_forecasts(series, monkeypatch, capsys):
+    monkeypatch.setattr(forecasting, "TASK_ROWS", 500)
+    ranges.past_errors(series, ["product_id", "family"]).explain()
+    n_rows = 12 * sum(range(36, 60))
+    assert f", {1 + n_rows // 500}), REPARTITION_BY_NUM" in capsys.readouterr().out
