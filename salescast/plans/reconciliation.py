@@ -105,10 +105,10 @@ def reconciled(members: DataFrame) -> DataFrame:
     return out
 
 
-def level_forecasts(totals: DataFrame) -> DataFrame:
-    """Separate forecasts of all members of all levels, from monthly totals by family, product and outlet.
+def level_series(totals: DataFrame) -> DataFrame:
+    """Monthly sales of all members of all levels, from monthly totals by family, product and outlet.
 
-    Months without sales count as zero; a missing forecast counts as 0.
+    Months without sales count as zero.
     """
     types = dict(totals.dtypes)
     series = None
@@ -117,8 +117,16 @@ def level_forecasts(totals: DataFrame) -> DataFrame:
         absent = [F.lit(None).cast(types[key]).alias(key) if key not in keys else F.col(key) for key in MEMBER[1:]]
         part = grouped.select(F.lit(name).alias("level"), *absent, "year", "month", "t", "amount_sum", "n_lines")
         series = part if series is None else series.union(part)
-    filled = to_series(zero_fill(series, MEMBER, 1, feed.HISTORY_MONTHS, feed.ORIGIN_YEAR), MEMBER)
-    return forecast_series(filled, MEMBER, smoothing=None).forecast.select(*MEMBER, "t", F.coalesce("forecast", F.lit(0.0)).alias("base"))
+    return to_series(zero_fill(series, MEMBER, 1, feed.HISTORY_MONTHS, feed.ORIGIN_YEAR), MEMBER)
+
+
+def level_forecasts(series: DataFrame) -> DataFrame:
+    """Separate forecasts of all members; a missing forecast counts as 0.
+
+    ``series`` is counted first, so it should be stored.
+    """
+    made = forecast_series(series, MEMBER, smoothing=None, n_rows=series.count()).forecast
+    return made.select(*MEMBER, "t", F.coalesce("forecast", F.lit(0.0)).alias("base"))
 
 
 def run_reconciled_forecast(spark: SparkSession, data_dir: str, out_dir: str) -> str:
@@ -132,7 +140,8 @@ def run_reconciled_forecast(spark: SparkSession, data_dir: str, out_dir: str) ->
     kept = feed.kept_lines(read_table(spark, data_dir, "invoice_lines"), ("product_id", "outlet_id"))
     families = feed.product_family(read_table(spark, data_dir, "products"))
     totals = stored(feed.line_totals(kept, ["product_id", "outlet_id"]).join(families, "product_id", "left"), "_totals")
-    stored(reconciled(stored(level_forecasts(totals), "_separate")), "plan")
+    series = stored(level_series(totals), "_series")
+    stored(reconciled(stored(level_forecasts(series), "_separate")), "plan")
     sinks.commit_run(spark, out_dir, run_id)
     return run_dir
 

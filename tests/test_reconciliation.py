@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.plans import reconciliation
+from salescast.plans import forecasting, reconciliation
 
 SCHEMA = "level string, family string, product_id long, outlet_id long, t int, base double"
 
@@ -63,3 +63,13 @@ def test_job_covers_every_level(spark, sf0001):
     assert len(totals) == 12
     for row in totals:
         assert [row[name] for name in reconciliation.LEVELS] == pytest.approx([row["global"]] * 5, abs=1e-3)
+
+
+def test_tasks_follow_the_rows_of_all_levels(spark, monkeypatch, capsys):
+    monkeypatch.setattr(forecasting, "TASK_ROWS", 50)
+    totals = spark.createDataFrame([("A", 1, 7, 2021, 1, 1, 5, 1), ("B", 2, 7, 2021, 2, 2, 6, 1)], "family string, product_id long, outlet_id long, "
+                                   "year int, month int, t int, amount_sum long, n_lines long").withColumn("amount_sum", F.col("amount_sum").cast("decimal(18,2)"))
+    series = reconciliation.level_series(totals)
+    assert series.count() == 60 * 8  # company, two families, two products, an outlet and its two families
+    reconciliation.level_forecasts(series).explain()
+    assert f", {1 + 60 * 8 // 50}), REPARTITION_BY_NUM" in capsys.readouterr().out
