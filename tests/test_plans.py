@@ -82,3 +82,13 @@ def test_feed_is_scanned_once(spark, sf001, query):
     text = executed_plan(query(spark, sf001))
     scans = [line for line in text.splitlines() if "FileScan" in line and "invoice_lines" in line]
     assert len(scans) == 1
+
+
+def test_versions_are_counted_in_one_exchange_that_follows_the_feed(spark, monkeypatch):
+    monkeypatch.setattr(feed_queries.feed, "TASK_ROWS", 10)
+    lines = spark.createDataFrame([(n % 40, f"2025-01-0{1 + n % 3}", n % 3) for n in range(95)], "line_id long, loaded_ts string, net_amount int")
+    counted = feed_queries.feed.latest_versions(lines, ("net_amount",), stats=True)
+    text = plan_text(counted)
+    assert text.count("Exchange") == 1 and "10), REPARTITION_BY_NUM" in text
+    got = {row.line_id: (row.loaded_ts, row.net_amount, row.n_versions, row.n_rows) for row in counted.collect()}
+    assert got[0] == ("2025-01-03", 2, 3, 3) and got[39] == ("2025-01-02", 1, 2, 2) and len(got) == 40
