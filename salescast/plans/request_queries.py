@@ -95,9 +95,9 @@ def scope_series(kept: DataFrame, products: DataFrame, wanted: DataFrame) -> Dat
     return to_series(regroup_totals(spread, ["scope", "target"]), ["scope", "target"]).join(wanted, ["scope", "target"])
 
 
-def asked_scopes(valid: DataFrame) -> DataFrame:
-    """Valid requests with the ``scope`` and ``target`` of the series they ask for."""
-    return valid.select("request_id", "requested_at", F.col("scope_n").alias("scope"),
+def asked_scopes(valid: DataFrame, *carried: str) -> DataFrame:
+    """Valid requests with the ``scope`` and ``target`` of the series they ask for, and the ``carried`` columns."""
+    return valid.select("request_id", *carried, F.col("scope_n").alias("scope"),
                         F.coalesce("target", F.lit("")).alias("target"), F.col("method_n").alias("method"),
                         "pessimistic_pct", "optimistic_pct", "horizon")
 
@@ -108,7 +108,7 @@ def answer_requests(valid: DataFrame, kept: DataFrame, products: DataFrame) -> D
     Requests are spread over their months first, so each meets only the months
     it asks for and a popular scope is joined by scope and month.
     """
-    req = asked_scopes(valid).drop("requested_at")
+    req = asked_scopes(valid)
     wanted = req.groupBy("scope", "target").agg(F.max("horizon").alias("max_horizon"))
     series = scope_series(kept, products, wanted)
     run = forecast_series(series, ["scope", "target"], 2, 12, "max_horizon", smoothing=None)

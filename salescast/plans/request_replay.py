@@ -88,7 +88,7 @@ def replay_requests(valid: DataFrame, lines: DataFrame, products: DataFrame, fol
 
     ``folder`` takes the changes of the requested scopes, which several steps read.
     """
-    requests = asked_scopes(valid)
+    requests = asked_scopes(valid, "requested_at")
     asked = requests.groupBy(*SCOPE, "requested_at").agg(F.max("horizon").alias("max_horizon"))
     sinks.write_table(changes_between_requests(sales_changes(lines), products, asked), f"{folder}/changes")
     changes = lines.sparkSession.read.parquet(f"{folder}/changes")
