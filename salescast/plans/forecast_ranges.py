@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.operators.series import to_series, zero_fill
+from salescast.plans import forecasting
 from salescast.plans.forecasting import forecast_series
 from salescast.plans.planning_queries import FIRST_ORIGIN, LAST_ORIGIN, product_totals
 from salescast.session import work_dir
@@ -32,18 +33,21 @@ def past_errors(series: DataFrame, keys: list[str], first: int = FIRST_ORIGIN, l
     """``(*keys, lead, t, ratio)``: actual over forecast sales, from every month end ``first..last``.
 
     ``series`` has a row for every month; each forecast sees only those up to its
-    month end.  It is counted first, so it should be stored.
+    month end.  It is counted first, so it should be stored.  Products are dealt to
+    tasks before their months are repeated for every month end: no task sends the
+    repeated rows on, and their number decides how many products one task gets.
     """
     origins = F.sequence(F.greatest("t", F.lit(first)), F.lit(last))
     known = series.filter(F.col("t") <= last)
     n_seen = known.agg(F.sum(F.size(origins))).first()[0] or 0
-    seen = known.withColumn("origin", F.explode(origins))
-    made = forecast_series(seen, [*keys, "origin"], smoothing=None, n_rows=n_seen).forecast.filter(F.col("forecast") >= LEAST_FORECAST)
+    seen = known.repartition(1 + n_seen // forecasting.TASK_ROWS, *keys).withColumn("origin", F.explode(origins))
+    made = forecast_series(seen, [*keys, "origin"], smoothing=None, dealt=True).forecast.filter(F.col("forecast") >= LEAST_FORECAST)
     actual = series.select(*[F.col(key).alias(f"_{key}") for key in keys], F.col("t").alias("_t"), "sales")
     same = F.col("t") == F.col("_t")
     for key in keys:
         same &= F.col(key).eqNullSafe(F.col(f"_{key}"))
-    return made.join(actual, same).select(*keys, F.col("step").alias("lead"), "t", (F.col("sales") / F.col("forecast")).alias("ratio"))
+    # equal months make a small file, but a large table to broadcast
+    return made.join(actual.hint("merge"), same).select(*keys, F.col("step").alias("lead"), "t", (F.col("sales") / F.col("forecast")).alias("ratio"))
 
 
 def error_sketches(errors: DataFrame) -> DataFrame:
@@ -63,10 +67,11 @@ def range_trial(errors: DataFrame, sketches: DataFrame, last: int = LAST_ORIGIN)
     """How many sales fell inside ranges learned only from errors known when they were forecast.
 
     One row per family and lead: ``n_tested``, ``n_inside``, ``share_inside``.
-    Forecasts made before any error was known aren't tested.
+    Forecasts made before any error was known aren't tested.  The join keeps the few
+    ranges in memory, never the errors, however small their file is.
     """
     known = sketches.filter(F.col("t") <= last).withColumn("origin", F.explode(F.sequence("t", F.lit(last))))
-    ranges = learned_ranges(known, ["family", "lead", "origin"]).alias("r")
+    ranges = learned_ranges(known, ["family", "lead", "origin"]).hint("shuffle_hash").alias("r")
     tested = errors.withColumn("origin", F.col("t") - F.col("lead")).alias("e").join(
         ranges, F.expr("e.family <=> r.family and e.lead = r.lead and e.origin = r.origin"))
     inside = F.col("ratio").between(F.col("low_ratio"), F.col("high_ratio"))

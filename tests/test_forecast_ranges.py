@@ -70,3 +70,17 @@ def test_tasks_follow_the_rows_of_all_past_forecasts(series, monkeypatch, capsys
     ranges.past_errors(series, ["product_id", "family"]).explain()
     n_rows = 12 * sum(range(36, 60))
     assert f", {1 + n_rows // 500}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_repeated_months_are_not_sent_between_tasks(series, capsys):
+    ranges.past_errors(series, ["product_id", "family"], last=58).explain()
+    plan = capsys.readouterr().out
+    # products to their tasks, then forecasts and later sales to each other
+    assert plan.count(" Exchange ") == 3 and "Broadcast" not in plan
+    assert plan.index("explode(") < plan.index("REPARTITION_BY_NUM")
+
+
+def test_errors_are_never_gathered_in_one_task(errors, capsys):
+    ranges.range_trial(errors, ranges.error_sketches(errors)).explain()
+    plan = capsys.readouterr().out.split("InMemoryRelation")[0]
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Broadcast" not in plan
