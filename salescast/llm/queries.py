@@ -94,9 +94,14 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier one has, and what was cut."""
+    """Every document without the passages that an earlier one has, and what was cut.
+
+    ``repeated`` has these passages; ``known_lines`` also has greetings and other
+    short lines that occur earlier.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return remove_repeated_lines(docs).select("doc_id", "n_removed", "n_words_removed", "removed", "repeated", "text")
+    return remove_repeated_lines(docs).select("doc_id", "n_removed", "n_words_removed", "removed", F.col("passages").alias("repeated"), "text",
+                                              F.col("repeated").alias("known_lines"))
 
 
 def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:

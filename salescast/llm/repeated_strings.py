@@ -17,7 +17,7 @@ place, so no repeat is lost, and an anchor serves some thirty strings at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -122,7 +122,12 @@ def _column(group: pd.DataFrame, name: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(group[name]), kind)
 
 
-def splitters(docs: DataFrame, length: int) -> np.ndarray:
+def utf8(text: str) -> bytes:
+    """The bytes that are compared, unless a caller has others in mind."""
+    return text.encode()
+
+
+def splitters(docs: DataFrame, length: int, encode: Callable[[str], bytes] = utf8) -> np.ndarray:
     """Keys that cut the suffixes into ranges of about equal size."""
     size = docs.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("rows")).first()
     ranges = -(-(size["bytes"] or 0) // RANGE_BYTES)
@@ -130,24 +135,24 @@ def splitters(docs: DataFrame, length: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     every = max(1, size["rows"] // SAMPLED_DOCS)
     sample = docs.filter(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select(F.left("text", F.lit(SAMPLED_CHARS)))
-    keys = [found.key for (text,) in sample.limit(4 * SAMPLED_DOCS).collect() for found in anchors_in_pieces((text or "").encode(), length)]
+    keys = [found.key for (text,) in sample.limit(4 * SAMPLED_DOCS).collect() for found in anchors_in_pieces(encode(text or ""), length)]
     keys = np.sort(np.concatenate([*keys, np.zeros(1, np.uint64)]))
     return np.unique(keys[np.arange(1, ranges) * len(keys) // ranges])
 
 
-def _sorted_suffixes(docs: DataFrame, length: int) -> DataFrame:
+def _sorted_suffixes(docs: DataFrame, length: int, encode: Callable[[str], bytes]) -> DataFrame:
     """Step 1: repeats as a whole (``shares`` null) and suffixes that need a closer look.
 
     ``id``, ``at``, ``before``, ``after``, ``key`` and ``shares``, the number
     of different suffixes with the same leading bytes.
     """
-    bounds = splitters(docs, length)
+    bounds = splitters(docs, length, encode)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows, found = [], []
             for key, text in zip(batch["id"], batch["text"], strict=True):
-                for piece in anchors_in_pieces((text or "").encode(), length):
+                for piece in anchors_in_pieces(encode(text or ""), length):
                     rows.append(np.full(len(piece.at), key, np.int64))
                     found.append(piece)
             if found:
@@ -292,17 +297,33 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[new].tolist(), reached[np.concatenate([new[1:], [True]])].tolist(), strict=True))
 
 
-def _compressed(text: Column) -> Column:
-    """The UTF-8 bytes of a text, compressed for a shuffle."""
+def _compressed(text: Column, encode: Callable[[str], bytes]) -> Column:
+    """The bytes of a text, compressed for a shuffle."""
 
     @F.pandas_udf("binary")
     def pack(texts: pd.Series) -> pd.Series:
         packer = zstandard.ZstdCompressor(level=1)
-        return pd.Series([packer.compress(text.encode()) for text in texts], dtype=object)
+        return pd.Series([packer.compress(encode(text)) for text in texts], dtype=object)
 
     return pack(F.coalesce(text, F.lit("")))
 
 
+def repeated_spans(rows: DataFrame, length: int, encode: Callable[[str], bytes] = utf8) -> tuple[DataFrame, DataFrame]:
+    """The compressed texts of ``rows`` (``id``, ``text``), and where each repeats earlier bytes.
+
+    The latter has ``id``, ``starts`` and ``ends`` of spans that may overlap, for
+    texts with repeats only.  ``encode`` turns a text into the bytes that count.
+    """
+    if not GRAM + 1 <= length <= 255:
+        raise ValueError(f"length must lie between {GRAM + 1} and 255")
+    suffixes = saved(_sorted_suffixes(rows, length, encode), "repeated-suffixes")
+    packed = rows.select("id", _compressed(F.col("text"), encode).alias("data"))
+    shared = saved(_shared_strings(packed, suffixes, length), "shared-strings")
+    whole = suffixes.filter("shares is null").select("id", (F.col("at") - F.col("before")).alias("start"),
+                                                     (F.col("at") - F.col("after") + length).alias("end"))
+    return packed, whole.union(shared).groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+
+
 def remove_repeated_strings(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: id, ``n_bytes``, ``removed`` and ``kept``.
 
@@ -314,15 +335,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_column: str =
     as the empty text.  Ids are integers; rows that repeat an id must repeat
     its text and are one document.  Other columns are not read.
     """
-    if not GRAM + 1 <= length <= 255:
-        raise ValueError(f"length must lie between {GRAM + 1} and 255")
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
-    suffixes = saved(_sorted_suffixes(rows, length), "repeated-suffixes")
-    packed = rows.select("id", _compressed(F.col("text")).alias("data"))
-    shared = saved(_shared_strings(packed, suffixes, length), "shared-strings")
-    whole = suffixes.filter("shares is null").select("id", (F.col("at") - F.col("before")).alias("start"),
-                                                     (F.col("at") - F.col("after") + length).alias("end"))
-    spans = whole.union(shared).groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    packed, spans = repeated_spans(rows, length)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack = zstandard.ZstdDecompressor()

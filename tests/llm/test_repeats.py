@@ -134,3 +134,16 @@ def test_texts_that_share_an_id_keep_what_is_their_own(spark):
     long = " ".join(f"word{n}" for n in range(30))
     docs = spark.createDataFrame([(1, long), (2, f"new\n{long}"), (2, "something else\n" + long.upper())], "doc_id long, text string")
     assert sorted(row.text for row in remove_repeated_lines(docs).collect()) == ["new\n", "something else\n", long]
+
+
+def test_passages_are_cut_wherever_lines_break(spark):
+    words = lambda name, size: " ".join(f"{name}{n}" for n in range(size))
+    passage, wrapped = words("w", 51), words("w", 51).replace(" w30 ", "\nW30  ")
+    texts = {1: f"own start {passage} own end", 2: f"other words {wrapped} and more\nlast", 3: f"Dear all\nbegun {passage}\nlast",
+             4: f"Dear all\n{words('x', 60)}", 5: "a " * 49 + "b", 6: "c " + "a " * 49 + "b d", 7: None}
+    for ids in (int, str):
+        docs = spark.createDataFrame([(ids(key), text) for key, text in texts.items()], f"doc_id {'long' if ids is int else 'string'}, text string")
+        got = {int(row.doc_id): row for row in remove_repeated_lines(docs).collect()}
+        assert {key: row.text for key, row in got.items()} == texts | {2: "other words and more\nlast", 3: "Dear all\nbegun \nlast", 6: "c d"}
+        assert [texts[2][span.start:span.end] for span in got[2].passages] == [wrapped] and got[2].n_words_removed == 51
+        assert got[4].repeated and not got[4].passages
