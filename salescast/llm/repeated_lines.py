@@ -149,7 +149,7 @@ def _repeated_passages(rows: DataFrame) -> DataFrame:
     else:
         numbers = saved(keys.orderBy(F.col("key").asc_nulls_first(), "version").withColumn("number", F.monotonically_increasing_id()), "document-numbers")
         numbered = rows.alias("r").join(numbers.alias("n"), F.expr("r.key <=> n.key and r.version = n.version")).select("number", "text")
-    _, spans = repeated_spans(numbered.select(F.col("number").alias("id"), "text"), PASSAGE_BYTES, plain_bytes)
+    spans = repeated_spans(numbered.select(F.col("number").alias("id"), "text"), PASSAGE_BYTES, plain_bytes)
     return (spans.join(numbers, F.col("id") == F.col("number"))
             .select(F.col("key").alias("_id"), F.col("version").alias("_version"), F.col("starts").alias("_starts"), F.col("ends").alias("_ends")))
 

@@ -8,10 +8,11 @@ place, so no repeat is lost, and an anchor serves some thirty strings at once.
 
 1. Suffixes at anchors are dealt to tasks by ranges of their leading bytes,
    with splitters from a sample, and sorted there.  Neighbours that agree in
-   everything their strings cover are repeats as a whole.
+   everything their strings cover are repeats as a whole.  Leading bytes that
+   fill several ranges are dealt to these by the text that follows.
 2. Of the others, those that share their leading 24 bytes with another suffix
    are sent with the text around them, and their strings are compared one by
-   one.
+   one.  Where very many share them, the hashes of the strings are sent instead.
 3. The repeats found by both steps are cut from the texts.
 """
 
@@ -22,8 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.llm.storage import saved
@@ -31,12 +31,16 @@ from salescast.llm.storage import saved
 #: Bytes that are hashed to choose an anchor.
 GRAM = 24
 #: Bytes of text for each range of suffixes, and documents in the sample for the splitters.
-RANGE_BYTES, SAMPLED_DOCS, SAMPLED_CHARS = 32 << 20, 1_000, 20_000
+RANGE_BYTES, SAMPLED_DOCS, SAMPLED_CHARS = 8 << 20, 1_000, 20_000
 #: Bytes of text searched at once, and rows of text compared at once.
 SEARCHED_BYTES, COMPARED_ROWS = 1 << 19, 8_192
 #: Bytes of text around suffixes in one task, and rows of it that leave a task at once.
-AROUND_BYTES, SENT_ROWS = 16 << 20, 30_000
-#: Suffixes that share their leading bytes in one task; more are dealt to several.
+AROUND_BYTES, SENT_ROWS = 4 << 20, 30_000
+#: Suffixes that leave a task at once.
+SENT_SUFFIXES = 200_000
+#: Bytes in a row of a shuffle; Java's heap fills up with rows of half a megabyte and more.
+ROW_BYTES = 128 << 10
+#: Suffixes that share their leading bytes in one task; the strings of more are dealt to several.
 SHARED_SUFFIXES = 50_000
 #: Odd, so it has an inverse modulo 2**64.
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -109,13 +113,21 @@ def anchors_in_pieces(data: bytes, length: int) -> Iterator[Anchors]:
 
 
 def _batches_of(columns: dict[str, np.ndarray], part: np.ndarray) -> pd.DataFrame:
-    """One row per part with each column's values as bytes."""
+    """Each part's values as bytes, in rows of at most ``ROW_BYTES``."""
     order = np.argsort(part, kind="stable")
-    parts, starts = np.unique(part[order], return_index=True)
+    most = ROW_BYTES // (sum(values.nbytes for values in columns.values()) // len(part))
+    starts = np.union1d(np.flatnonzero(_changed(part[order])), np.arange(0, len(part), most))
     ends = [*starts[1:], len(part)]
     table = {name: [values[order[start:end]].tobytes() for start, end in zip(starts, ends, strict=True)]
              for name, values in columns.items()}
-    return pd.DataFrame({"part": parts.astype(np.int64)} | table)
+    return pd.DataFrame({"part": part[order[starts]].astype(np.int64)} | table)
+
+
+def _changed(values: np.ndarray) -> np.ndarray:
+    """Whether a value differs from the one before; the first does."""
+    changed = np.ones(len(values), bool)
+    changed[1:] = values[1:] != values[:-1]
+    return changed
 
 
 def _column(group: pd.DataFrame, name: str, kind: str) -> np.ndarray:
@@ -128,7 +140,10 @@ def utf8(text: str) -> bytes:
 
 
 def splitters(docs: DataFrame, length: int, encode: Callable[[str], bytes] = utf8) -> np.ndarray:
-    """Keys that cut the suffixes into ranges of about equal size."""
+    """Keys that cut the suffixes into ranges of about equal size.
+
+    A key that fills several ranges comes several times.
+    """
     size = docs.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("rows")).first()
     ranges = -(-(size["bytes"] or 0) // RANGE_BYTES)
     if ranges <= 1:
@@ -137,49 +152,86 @@ def splitters(docs: DataFrame, length: int, encode: Callable[[str], bytes] = utf
     sample = docs.filter(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select(F.left("text", F.lit(SAMPLED_CHARS)))
     keys = [found.key for (text,) in sample.limit(4 * SAMPLED_DOCS).collect() for found in anchors_in_pieces(encode(text or ""), length)]
     keys = np.sort(np.concatenate([*keys, np.zeros(1, np.uint64)]))
-    return np.unique(keys[np.arange(1, ranges) * len(keys) // ranges])
+    return keys[np.arange(1, ranges) * len(keys) // ranges]
+
+
+def ranges_of(bounds: np.ndarray, key: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    """Each suffix's range; equal texts share one, and a key has as many as it has splitters."""
+    last = np.searchsorted(bounds, key, side="right")
+    several = np.maximum(last - np.searchsorted(bounds, key), 1)
+    return last - (prints % several.astype(np.uint64)).astype(np.int64)
+
+
+def _copies(ids: np.ndarray, at: np.ndarray, key: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of suffixes by text and place, and which of them then begin a text or repeat one."""
+    order = np.lexsort((at, ids, prints, key))
+    ids, at = ids[order], at[order]
+    first = _changed(key[order]) | _changed(prints[order])
+    leader = np.maximum.accumulate(np.where(first, np.arange(len(ids)), 0))
+    return order, first, (ids != ids[leader]) | (at != at[leader])
 
 
 def _sorted_suffixes(docs: DataFrame, length: int, encode: Callable[[str], bytes]) -> DataFrame:
     """Step 1: repeats as a whole (``shares`` null) and suffixes that need a closer look.
 
     ``id``, ``at``, ``before``, ``after``, ``key`` and ``shares``, the number
-    of different suffixes with the same leading bytes.
+    of different suffixes with the same leading bytes, or 0 if these fill
+    several ranges.
     """
     bounds = splitters(docs, length, encode)
+    several = np.unique(bounds[1:][bounds[1:] == bounds[:-1]])
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids, at, key = _column(group, "ids", "i8"), _column(group, "at", "u4"), _column(group, "key", "u8")
+        before, after = _column(group, "before", "u1"), _column(group, "after", "u1")
+        if group["part"].iloc[0] > len(bounds):
+            order, repeat = np.arange(len(ids)), np.ones(len(ids), bool)
+            told, shares = repeat, np.zeros(len(ids), np.int64)
+        else:
+            order, first, repeat = _copies(ids, at, key, _column(group, "print", "u8"))
+            number = np.cumsum(_changed(key[order])) - 1
+            shares = np.bincount(number, weights=first)[number].astype(np.int64)
+            shares[np.isin(key[order], several)] = 0
+            told = repeat | first & (shares != 1)
+        rows = order[told]
+        return pd.DataFrame({"id": ids[rows], "at": at[rows].astype(np.int64), "before": before[rows].astype(np.int32),
+                             "after": after[rows].astype(np.int32), "key": key[rows].view(np.int64),
+                             "shares": pd.Series(shares[told]).mask(repeat[told]).astype("Int64")})
+
+    return (_dealt_suffixes(docs, bounds, length, encode).groupBy("part")
+            .applyInPandas(compare, "id long, at long, before int, after int, key long, shares long"))
+
+
+def _dealt_suffixes(docs: DataFrame, bounds: np.ndarray, length: int, encode: Callable[[str], bytes]) -> DataFrame:
+    """The suffixes at anchors by range, many in a row.
+
+    Those that repeat one sent with them need no range.  They go to parts
+    above all ranges, so a passage with very many copies crowds none.
+    """
+    def deal(ids: list, found: list) -> pd.DataFrame:
+        ids, (at, key, before, after, prints) = np.concatenate(ids), (np.concatenate(column) for column in zip(*found, strict=True))
+        part = ranges_of(bounds, key, prints)
+        order, _, repeat = _copies(ids, at, key, prints)
+        known = order[repeat]
+        part[known] = len(bounds) + 1 + ids[known] % (len(bounds) + 1)
+        return _batches_of({"ids": ids, "at": at.astype(np.uint32), "key": key, "print": prints,
+                            "before": before.astype(np.uint8), "after": after.astype(np.uint8)}, part)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, found, suffixes = [], [], 0
         for batch in batches:
-            rows, found = [], []
             for key, text in zip(batch["id"], batch["text"], strict=True):
                 for piece in anchors_in_pieces(encode(text or ""), length):
-                    rows.append(np.full(len(piece.at), key, np.int64))
+                    ids.append(np.full(len(piece.at), key, np.int64))
                     found.append(piece)
-            if found:
-                at, key, before, after, prints = (np.concatenate(column) for column in zip(*found, strict=True))
-                yield _batches_of({"ids": np.concatenate(rows), "at": at.astype(np.uint32), "key": key, "print": prints,
-                                   "before": before.astype(np.uint8), "after": after.astype(np.uint8)},
-                                  np.searchsorted(bounds, key, side="right"))
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        ids, at, key = _column(group, "ids", "i8"), _column(group, "at", "u4"), _column(group, "key", "u8")
-        prints = _column(group, "print", "u8")
-        order = np.lexsort((at, ids, prints, key))
-        ids, at, key, prints = ids[order], at[order], key[order], prints[order]
-        changed = lambda values: np.concatenate([[True], values[1:] != values[:-1]])
-        new_key = changed(key)
-        first = new_key | changed(prints)
-        leader = np.maximum.accumulate(np.where(first, np.arange(len(ids)), 0))
-        repeat = (ids != ids[leader]) | (at != at[leader])
-        number = np.cumsum(new_key) - 1
-        shares = np.bincount(number, weights=first)[number].astype(np.int64)
-        told = repeat | first & (shares > 1)
-        return pd.DataFrame({"id": ids[told], "at": at[told].astype(np.int64), "before": _column(group, "before", "u1")[order][told].astype(np.int32),
-                             "after": _column(group, "after", "u1")[order][told].astype(np.int32), "key": key[told].view(np.int64),
-                             "shares": pd.Series(shares[told]).mask(repeat[told]).astype("Int64")})
+                    suffixes += len(piece.at)
+                    if suffixes >= SENT_SUFFIXES:
+                        yield deal(ids, found)
+                        ids, found, suffixes = [], [], 0
+        if found:
+            yield deal(ids, found)
 
-    packed = docs.mapInPandas(place, "part long, ids binary, at binary, key binary, print binary, before binary, after binary")
-    return packed.groupBy("part").applyInPandas(compare, "id long, at long, before int, after int, key long, shares long")
+    return docs.mapInPandas(place, "part long, ids binary, at binary, key binary, print binary, before binary, after binary")
 
 
 def _texts_around(text: bytes, marks: np.ndarray, length: int) -> np.ndarray:
@@ -206,84 +258,80 @@ def _served(before: np.ndarray, after: np.ndarray, reach: int) -> np.ndarray:
     return (back <= before[:, None]) & (back >= after[:, None])
 
 
-def _dealt(around: np.ndarray, key: np.ndarray, before: np.ndarray, after: np.ndarray, tasks: np.ndarray,
-           length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and tasks: a row of a crowded key goes to each task that compares one of its strings."""
-    alone, crowded = np.flatnonzero(tasks == 1), np.flatnonzero(tasks > 1)
-    rows, numbers = [alone], [np.zeros(len(alone), np.int64)]
-    for at in range(0, len(crowded), COMPARED_ROWS):
-        some = crowded[at:at + COMPARED_ROWS]
-        row, column = np.nonzero(_served(before[some], after[some], length - GRAM))
-        task = _string_hashes(around[some], key[some], length)[row, column] % tasks[some][row].astype(np.uint64)
-        pairs = np.unique(np.stack([some[row], task.astype(np.int64)]), axis=1)
-        rows.append(pairs[0])
-        numbers.append(pairs[1])
-    return np.concatenate(rows), np.concatenate(numbers)
-
-
-def _shared_strings(packed: DataFrame, suffixes: DataFrame, length: int) -> DataFrame:
+def _shared_strings(docs: DataFrame, suffixes: DataFrame, length: int, encode: Callable[[str], bytes]) -> DataFrame:
     """Step 2: ``id``, ``start``, ``end`` of repeats among suffixes with common leading bytes."""
     reach = length - GRAM
     shared = suffixes.filter("shares is not null")
-    parts = shared.count() * (reach + length) // AROUND_BYTES + 1
+    # few keys fill several ranges; each of their texts has one row here
+    several = shared.filter("shares = 0").groupBy("key").agg(F.count("*").alias("texts"))
+    shared = (shared.join(F.broadcast(several), "key", "left")
+              .withColumn("shares", F.coalesce("texts", "shares")).filter("shares > 1"))
+    sent = F.when(F.col("shares") > SHARED_SUFFIXES, (F.col("before") - F.col("after") + 1) * 22).otherwise(reach + length + 22)
+    parts = (shared.agg(F.sum(sent)).first()[0] or 0) // AROUND_BYTES + 1
     fields = ("at", "before", "after", "key", "shares")
     marks = (shared.groupBy("id").agg(F.collect_list(F.struct(*fields)).alias("marks"))
              .select("id", *(F.col(f"marks.{field}").alias(field) for field in fields)))
 
-    def deal(ids: list, marked: list, tables: list) -> pd.DataFrame:
-        (at, before, after, key, shares), around = np.concatenate(marked).T, np.concatenate(tables)
-        key, tasks = key.astype(np.uint64), -(-shares // SHARED_SUFFIXES)
-        row, task = _dealt(around, key, before, after, tasks, length)
-        part = _mixed(key[row] + task.astype(np.uint64) * BASE) % np.uint64(parts)
-        return _batches_of({"ids": np.concatenate(ids)[row], "at": at[row].astype(np.uint32), "key": key[row],
-                            "before": before[row].astype(np.uint8), "after": after[row].astype(np.uint8),
-                            "task": task.astype(np.uint32), "tasks": tasks[row].astype(np.uint32), "around": around[row]}, part)
+    def rows_of(ids: np.ndarray, at: np.ndarray, key: np.ndarray, before: np.ndarray, after: np.ndarray, around: np.ndarray) -> pd.DataFrame:
+        return _batches_of({"ids": ids, "at": at.astype(np.uint32), "key": key, "before": before.astype(np.uint8),
+                            "after": after.astype(np.uint8), "around": around}, _mixed(key) % np.uint64(parts))
+
+    def deal(ids: list, marked: list, tables: list) -> Iterator[pd.DataFrame]:
+        ids, (at, before, after, key, shares), around = np.concatenate(ids), np.concatenate(marked).T, np.concatenate(tables)
+        key, crowded = key.astype(np.uint64), np.flatnonzero(shares > SHARED_SUFFIXES)
+        if len(crowded) < len(ids):
+            alone = shares <= SHARED_SUFFIXES
+            yield rows_of(ids[alone], at[alone], key[alone], before[alone], after[alone], around[alone]).assign(hashed=False)
+        for start in range(0, len(crowded), COMPARED_ROWS):
+            some = crowded[start:start + COMPARED_ROWS]
+            row, column = np.nonzero(_served(before[some], after[some], reach))
+            hashes, back = _string_hashes(around[some], key[some], length)[row, column], reach - column
+            yield rows_of(ids[some][row], at[some][row], hashes, back, back, np.zeros((len(row), 0), np.uint8)).assign(hashed=True)
 
     def surround(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unpack, waiting, rows = zstandard.ZstdDecompressor(), ([], [], []), 0
+        waiting, rows = ([], [], []), 0
         for batch in batches:
-            for key, data, *found in batch.itertuples(index=False):
+            for key, text, *found in batch.itertuples(index=False):
                 marks = np.stack(found, axis=1).astype(np.int64)
                 for part, value in zip(waiting, (np.full(len(marks), key, np.int64), marks,
-                                                 _texts_around(unpack.decompress(data), marks, length)), strict=True):
+                                                 _texts_around(encode(text), marks, length)), strict=True):
                     part.append(value)
                 rows += len(marks)
                 if rows >= SENT_ROWS:
-                    yield deal(*waiting)
+                    yield from deal(*waiting)
                     waiting, rows = ([], [], []), 0
         if rows:
-            yield deal(*waiting)
+            yield from deal(*waiting)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("hashed", kind="stable")
         ids, at, key = _column(group, "ids", "i8"), _column(group, "at", "u4").astype(np.int64), _column(group, "key", "u8")
         before, after = _column(group, "before", "u1"), _column(group, "after", "u1")
-        task, tasks = _column(group, "task", "u4"), _column(group, "tasks", "u4")
-        around = _column(group, "around", "u1").reshape(len(ids), -1)
-        order, strings = np.lexsort((at, ids)), []
-        for start in range(0, len(order), COMPARED_ROWS):
-            some = order[start:start + COMPARED_ROWS]
-            hashes = _string_hashes(around[some], key[some], length)
-            mine = _served(before[some], after[some], reach) & (hashes % tasks[some][:, None] == task[some][:, None])
-            row, column = np.nonzero(mine)
-            strings.append((hashes[row, column], some[row].astype(np.uint32), column.astype(np.uint8)))
+        around = _column(group, "around", "u1").reshape(-1, reach + length)
+        order, rank = np.lexsort((at, ids)), np.empty(len(ids), np.uint32)
+        rank[order] = np.arange(len(ids))
+        with_text = order[order < len(around)]
+        strings = [(key[len(around):], rank[len(around):], reach - before[len(around):])]
+        for start in range(0, len(with_text), COMPARED_ROWS):
+            some = with_text[start:start + COMPARED_ROWS]
+            row, column = np.nonzero(_served(before[some], after[some], reach))
+            strings.append((_string_hashes(around[some], key[some], length)[row, column], rank[some][row], column.astype(np.uint8)))
         hashes, row, column = (np.concatenate(part) for part in zip(*strings, strict=True))
         # equal strings side by side, the earliest first
-        ranked = np.argsort(hashes, kind="stable")
-        hashes, row, column = hashes[ranked], row[ranked], column[ranked].astype(np.int64)
-        first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+        ranked = np.lexsort((row, hashes)) if len(around) < len(ids) else np.argsort(hashes, kind="stable")
+        row, column, first = order[row[ranked]], column[ranked], _changed(hashes[ranked])
         leader = row[np.maximum.accumulate(np.where(first, np.arange(len(row)), 0))]
         again = (ids[row] != ids[leader]) | (at[row] != at[leader])
-        row, column = row[again], column[again]
-        ranked = np.lexsort((column, row))
-        row, column = row[ranked], column[ranked]
-        new = np.ones(len(row), bool)
-        new[1:] = (row[1:] != row[:-1]) | (column[1:] != column[:-1] + 1)
-        last = np.append(new[1:], True)[:len(row)]
-        starts = at[row] - reach + column
-        return pd.DataFrame({"id": ids[row[new]], "start": starts[new], "end": starts[last] + length})
-
-    columns = ", ".join(f"{name} binary" for name in ("ids", "at", "key", "before", "after", "task", "tasks", "around"))
-    around = packed.join(marks, "id").mapInPandas(surround, f"part long, {columns}")
+        ids, starts = ids[row[again]], at[row[again]] - reach + column[again]
+        ranked = np.lexsort((starts, ids))
+        ids, starts = ids[ranked], starts[ranked]
+        new = _changed(ids)
+        new[1:] |= starts[1:] > starts[:-1] + length
+        last = np.append(new[1:], True)[:len(ids)]
+        return pd.DataFrame({"id": ids[new], "start": starts[new], "end": starts[last] + length})
+
+    columns = ", ".join(f"{name} binary" for name in ("ids", "at", "key", "before", "after", "around"))
+    around = docs.join(marks, "id").select("id", "text", *fields).mapInPandas(surround, f"part long, {columns}, hashed boolean")
     return around.groupBy("part").applyInPandas(compare, "id long, start long, end long")
 
 
@@ -297,31 +345,19 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[new].tolist(), reached[np.concatenate([new[1:], [True]])].tolist(), strict=True))
 
 
-def _compressed(text: Column, encode: Callable[[str], bytes]) -> Column:
-    """The bytes of a text, compressed for a shuffle."""
-
-    @F.pandas_udf("binary")
-    def pack(texts: pd.Series) -> pd.Series:
-        packer = zstandard.ZstdCompressor(level=1)
-        return pd.Series([packer.compress(encode(text)) for text in texts], dtype=object)
-
-    return pack(F.coalesce(text, F.lit("")))
-
-
-def repeated_spans(rows: DataFrame, length: int, encode: Callable[[str], bytes] = utf8) -> tuple[DataFrame, DataFrame]:
-    """The compressed texts of ``rows`` (``id``, ``text``), and where each repeats earlier bytes.
+def repeated_spans(rows: DataFrame, length: int, encode: Callable[[str], bytes] = utf8) -> DataFrame:
+    """Where each text of ``rows`` (``id``, ``text``) repeats earlier bytes.
 
-    The latter has ``id``, ``starts`` and ``ends`` of spans that may overlap, for
-    texts with repeats only.  ``encode`` turns a text into the bytes that count.
+    ``id``, ``starts`` and ``ends`` of spans that may overlap, for texts with
+    repeats only.  ``encode`` turns a text into the bytes that count.
     """
     if not GRAM + 1 <= length <= 255:
         raise ValueError(f"length must lie between {GRAM + 1} and 255")
     suffixes = saved(_sorted_suffixes(rows, length, encode), "repeated-suffixes")
-    packed = rows.select("id", _compressed(F.col("text"), encode).alias("data"))
-    shared = saved(_shared_strings(packed, suffixes, length), "shared-strings")
+    shared = saved(_shared_strings(rows, suffixes, length, encode), "shared-strings")
     whole = suffixes.filter("shares is null").select("id", (F.col("at") - F.col("before")).alias("start"),
                                                      (F.col("at") - F.col("after") + length).alias("end"))
-    return packed, whole.union(shared).groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    return whole.union(shared).groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -336,21 +372,20 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_column: str =
     its text and are one document.  Other columns are not read.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
-    packed, spans = repeated_spans(rows, length)
+    spans = repeated_spans(rows, length)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unpack = zstandard.ZstdDecompressor()
         for batch in batches:
             result = []
-            for key, packed_text, starts, ends in batch.itertuples(index=False):
-                data = unpack.decompress(packed_text)
+            for key, value, starts, ends in batch.itertuples(index=False):
+                data = utf8(value or "")
                 runs = merged(np.asarray(starts), np.asarray(ends)) if starts is not None else []
                 edges = [0, *(edge for run in runs for edge in run), len(data)]
                 kept = b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
                 result.append((key, len(data), [{"start": start, "end": end} for start, end in runs], kept))
             yield pd.DataFrame(result, columns=["id", "n_bytes", "removed", "kept"])
 
-    return (packed.join(spans, "id", "left").select("id", "data", "starts", "ends")
+    return (rows.join(spans, "id", "left").select("id", "text", "starts", "ends")
             .mapInPandas(cut, "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
             .withColumnRenamed("id", id_column))
 

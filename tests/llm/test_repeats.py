@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from salescast.llm import repeated_strings
 from salescast.llm.repeated_lines import normalised, remove_repeated_lines
 from salescast.llm.repeated_strings import remove_repeated_strings
@@ -64,6 +67,27 @@ def test_many_ranges_pieces_and_crowded_prefixes(spark, monkeypatch):
     check(spark, made_up_texts())
 
 
+def test_crowded_prefixes_and_copies_are_dealt_to_many_tasks_in_small_rows(spark, monkeypatch):
+    # made-up texts: one beginning that different endings follow, and one passage with many copies
+    rng = random.Random(7)
+    ending = lambda: "".join(rng.choice("bcdefgh") for _ in range(76))
+    texts = {key: "a" * 60 + ending() if key % 3 else "the same passage in many texts, " * 4 for key in range(3_000)}
+    docs = spark.createDataFrame(list(texts.items()), "id long, text string").coalesce(1)
+    monkeypatch.setattr(repeated_strings, "RANGE_BYTES", 20_000)
+    bounds = repeated_strings.splitters(docs, 100)
+    dealt = repeated_strings._dealt_suffixes(docs, bounds, 100, repeated_strings.utf8)
+    suffixes = {row.part: row.n for row in dealt.groupBy("part").agg(F.sum(F.octet_length("at") / 4).alias("n")).collect()}
+    assert max(suffixes.values()) < sum(suffixes.values()) / 8
+    values = np.arange(100_000)
+    rows = repeated_strings._batches_of({"one": values, "two": values.astype(np.uint8)}, values % 2)
+    assert (rows["one"].str.len() + rows["two"].str.len()).max() <= repeated_strings.ROW_BYTES
+    for part in (0, 1):
+        assert b"".join(rows["one"][rows["part"] == part]) == values[part::2].tobytes()
+    monkeypatch.setattr(repeated_strings, "SHARED_SUFFIXES", 50)
+    monkeypatch.setattr(repeated_strings, "AROUND_BYTES", 20_000)
+    check(spark, texts)
+
+
 def test_no_rows_and_repeated_rows(spark):
     text = "a passage that is long enough to count " * 4
     docs = spark.createDataFrame([(1, text), (1, text), (2, "short")], "doc_id long, text string")
