@@ -15,13 +15,14 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 from typing import Any, NamedTuple
 
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from salescast.llm.tokenizers_cache import PartCache, bare_words
+from salescast.llm.tokenizers_cache import WordCache
 
 PIECES = ("{id} {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, "
           "offset long")
@@ -158,7 +159,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     columns = [name.split()[0] for name in PIECES.split(", ")][1:]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of = PartCache(tokenizer_file, bare_words)
+        words = WordCache(tokenizer_file)
         end = array("I", [end_id]).tobytes()
         bins = HarmonicBins(capacity, TaskContext.get().partitionId() << 40)
 
@@ -168,8 +169,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
             return frame
 
         for batch in batches:
-            for key, text_value in zip(batch.iloc[:, 0], batch.iloc[:, 1], strict=True):
-                ids = b"".join([*(part for piece in text_slices(text_value or "") for part in ids_of(piece)), end])
+            texts = [text_value or "" for text_value in batch.iloc[:, 1]]
+            slice_ids = words.each(piece for text_value in texts for piece in text_slices(text_value))
+            for key, text_value in zip(batch.iloc[:, 0], texts, strict=True):
+                slices = sum(1 for _ in text_slices(text_value))
+                ids = b"".join([*islice(slice_ids, slices), end])
                 bins.add(Piece(key, 0, ids, len(ids) // ID_BYTES))
                 if len(bins.placed) >= BATCH_PIECES:
                     yield table()

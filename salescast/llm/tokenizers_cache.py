@@ -12,13 +12,19 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import Any
 
-#: Parts in each of the two generations of a Python worker's cache, about 50 MB.
+import pyarrow as pa
+import pyarrow.compute as pc
+
+#: Texts in each of the two generations of a cache, about 50 MB.
 CACHE_PARTS = 300_000
 #: Longer parts are unlikely to come again and would fill the cache.
 CACHE_CHARS = 48
+#: Characters of the texts whose words are told apart at once.
+BLOCK_CHARS = 1 << 24
 
 #: A space between two white-space characters, or a second one at the end:
 #: the split pattern takes such a run as one piece, so no cut there is safe.
@@ -27,6 +33,8 @@ _SPACE_RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Latin letters, and what follows them from an ASCII mark on: another piece always.
 _WORD = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([!-/:-@\[-^`{-~\n].*)?\Z", re.DOTALL)
+#: What such a word may consist of.
+_LETTERS = [" ", *filter(_WORD.match, map(chr, range(0x250)))]
 
 
 def load_tokenizer(path: str) -> Any:
@@ -61,6 +69,29 @@ def bare_words(text: str) -> list[str] | None:
     return None if _SEPARATORS.search(text) else text.split()
 
 
+class Remembered(dict[str, bytes]):
+    """Results of ``compute`` by text, worked out when first asked for.
+
+    A full cache becomes the older generation, from which texts that come again
+    are taken over.
+    """
+
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.compute, self.older = compute, {}
+
+    def __missing__(self, text: str) -> bytes:
+        value = self.older.pop(text, None)
+        if value is None:
+            value = self.compute(text)
+        if len(text) <= CACHE_CHARS:
+            if len(self) >= CACHE_PARTS:
+                self.older = dict(self)
+                self.clear()
+            self[text] = value
+        return value
+
+
 class PartCache:
     """Ids of texts, put together from the ids of their parts.
 
@@ -70,58 +101,60 @@ class PartCache:
 
     def __init__(self, path: str, cut: Callable[[str], list[str] | None]) -> None:
         self.tokenizer, self.cut = load_tokenizer(path), cut
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.letters: dict[str, str] = {}
         normalizer = self.tokenizer.normalizer
-        self._normal = normalizer.normalize_str if normalizer else str
-        self._split, self._merge = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
+        normal = normalizer.normalize_str if normalizer else str
+        split, self._merge = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
+        # Latin letters are normalised one by one, so that step is a table.
+        self.letters = {ord(letter): "".join(piece for piece, _ in split(normal(letter))) for letter in _LETTERS}
+        self.parts, self.words, self.others = map(Remembered, (self._part, self._word, self._whole))
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a word of Latin letters by the library's own steps.  Such
-        letters are normalised one by one, so that step is remembered too."""
-        letters = self.letters
-        try:
-            piece = "".join([letters[letter] for letter in word])
-        except KeyError:
-            for letter in set(word):
-                letters[letter] = "".join(piece for piece, _ in self._split(self._normal(letter)))
-            piece = "".join([letters[letter] for letter in word])
-        return array("I", [token.id for token in self._merge(piece)]).tobytes()
-
-    def _learn(self, parts: set[str]) -> dict[str, bytes]:
-        """Ids of parts that the cache lacks.  A full cache becomes the older
-        generation, from which parts that come again are taken over."""
-        found = {part: self.older.pop(part) for part in parts if part in self.older}
-        split = {}
-        for part in parts:
-            if part in found:
-                continue
-            word = _WORD.match(part)
-            if word:
-                split[part] = word[1], word[2] or ""
-            else:
-                found[part] = self._whole(part)
-        ids = {word: self._word(word) for word in {word for word, _ in split.values() if word not in self.known}}
-        ids |= {rest: self._whole(rest) for rest in {rest for _, rest in split.values() if rest not in self.known}}
-        for part, (word, rest) in split.items():
-            found[part] = (ids.get(word) or self.known[word]) + (ids.get(rest) or self.known.get(rest, b""))
-        if len(self.known) >= CACHE_PARTS:
-            self.known, self.older = {}, self.known
-        self.known.update((part, value) for part, value in (ids | found).items() if len(part) <= CACHE_CHARS)
-        return found
+    def _word(self, normalised: str) -> bytes:
+        """Ids of a normalised word by the library's own last step."""
+        return array("I", [token.id for token in self._merge(normalised)]).tobytes()
+
+    def _part(self, part: str) -> bytes:
+        """Ids of a part.  A word has the same ids in any case and before any
+        mark that normalise alike, so it is looked up without them."""
+        if part.isascii() and part.isalpha():
+            return self.words[part.translate(self.letters)]
+        match = _WORD.match(part)
+        if not match:
+            return self.others[part]
+        word, rest = match.groups()
+        ids = self.words[word.translate(self.letters)]
+        return ids + self.others[rest] if rest else ids
 
     def __call__(self, text: str) -> list[bytes]:
         """The ids of the text's parts, in order."""
         parts = self.cut(text)
-        if parts is None:
-            return [self._whole(text)]
-        known = self.known
-        missing = {part for part in parts if part not in known}
-        if not missing:
-            return [*map(known.__getitem__, parts)]
-        found = self._learn(missing)
-        return [found[part] if part in found else known[part] for part in parts]
+        return [self._whole(text)] if parts is None else [*map(self.parts.__getitem__, parts)]
+
+
+class WordCache(PartCache):
+    """The same for tokenizers that drop white space, also for many texts at once."""
+
+    def __init__(self, path: str) -> None:
+        super().__init__(path, bare_words)
+
+    def _block(self, texts: list[str]) -> Iterator[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = words.flatten().dictionary_encode()
+        ids = [*map(self._part, coded.dictionary.to_numpy(zero_copy_only=False).tolist())]
+        codes = coded.indices.to_numpy()
+        for start, end in pairwise(words.offsets.to_pylist()):
+            yield b"".join([*map(ids.__getitem__, codes[start:end].tolist())])
+
+    def each(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text, in order.  A word that occurs often in a block
+        of texts is looked up once."""
+        block, chars = [], 0
+        for text in texts:
+            block.append(text)
+            chars += len(text)
+            if chars >= BLOCK_CHARS:
+                yield from self._block(block)
+                block, chars = [], 0
+        yield from self._block(block)

@@ -8,9 +8,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from salescast.llm import tokenizers_cache
 from salescast.llm.packing import HarmonicBins, Piece, pack_documents, text_slices
 from salescast.llm.token_counts import count_by_chunks, with_token_counts
-from salescast.llm.tokenizers_cache import PartCache, bare_words, load_tokenizer, spaced_parts
+from salescast.llm.tokenizers_cache import PartCache, WordCache, bare_words, load_tokenizer, spaced_parts
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -32,6 +33,23 @@ def test_cached_parts_give_the_ids_of_the_whole_text(path, cut):
         assert np.frombuffer(b"".join(cache(text)), "<u4").tolist() == ids(path, text), text[:40]
 
 
+@pytest.mark.parametrize("block", [1, 300, 1 << 24])
+def test_many_texts_have_the_ids_of_each(monkeypatch, block):
+    monkeypatch.setattr(tokenizers_cache, "BLOCK_CHARS", block)
+    found = list(WordCache(WORDS).each(ODD + ODD))
+    assert [np.frombuffer(text_ids, "<u4").tolist() for text_ids in found] == [ids(WORDS, text) for text in ODD + ODD]
+    assert list(WordCache(WORDS).each([])) == []
+
+
+def test_a_word_is_tokenised_once_in_any_case_and_before_any_mark():
+    cache, tokenised = PartCache(WORDS, bare_words), []
+    merge = cache._merge
+    cache._merge = lambda word: tokenised.append(word) or merge(word)
+    for text in ["Été the", "The THE, the. (the) été!", "the tHe; ÉTÉ"]:
+        assert np.frombuffer(b"".join(cache(text)), "<u4").tolist() == ids(WORDS, text)
+    assert len(tokenised) == 2
+
+
 @pytest.mark.parametrize("chunk, overlap", [(7, 2), (60, 3), (1000, 20)])
 def test_overlapping_chunks_count_as_the_whole_text(chunk, overlap):
     def starts(text):
